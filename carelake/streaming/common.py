@@ -16,8 +16,9 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_
     as new micro-batches.
     """
     path = source_dir.rstrip("/")
-    schema = spark.read.parquet(f"{path}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
