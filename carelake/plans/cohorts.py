@@ -8,7 +8,7 @@ from carelake.operators import cohorts as co
 from carelake.operators.genomics import pathogenic_patients
 from carelake.operators.labs import high_hba1c_patients
 from carelake.operators.patients import known_patient_ids
-from carelake.plans.patients import clean_and_merge_patients, refined_rows
+from carelake.plans.patients import PATIENT_SEX_CTE, REFINED_PATIENTS_CTE, clean_and_merge_patients, refined_rows
 from carelake.sources.payloads import parse_medication_payloads
 from carelake.sources.tables import Tables
 
@@ -76,3 +76,84 @@ def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each job's result.
+
+_PATHOGENIC_REF_SQL = (
+    "coalesce(lower(regexp_replace(clinical_significance, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
+    " IN ('pathogenic', 'likely pathogenic'), false)"
+)
+_HIGH_RISK_CTE = f"""cohort AS (
+    SELECT DISTINCT patient_id FROM refined
+    WHERE patient_id IN (SELECT patient_ref FROM lab_results
+                         WHERE lower(test_name) = 'hba1c' AND test_value > 7.0 AND NOT isnan(test_value))
+      AND patient_id IN (SELECT patient_ref FROM genomic_variants WHERE {_PATHOGENIC_REF_SQL})
+)"""
+_MEDICATIONS_CTE = """parsed_medications AS (
+    SELECT record_id,
+           CASE WHEN json_valid(payload) THEN json_type(payload) END AS kind,
+           CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.patient_id') END AS patient_id
+    FROM medication_records
+), medications AS (
+    SELECT record_id, patient_id FROM parsed_medications WHERE kind = 'OBJECT'
+)"""
+_COUNTS_CTE = f"""{_MEDICATIONS_CTE}, per_patient AS (
+    SELECT p.patient_id, p.patient_rows,
+           coalesce(d.n, 0) AS diagnosis_rows, coalesce(m.n, 0) AS medication_rows,
+           coalesce(v.n, 0) AS variant_rows, coalesce(l.n, 0) AS lab_rows
+    FROM (SELECT patient_id, count(*) AS patient_rows FROM refined GROUP BY 1) p
+    LEFT JOIN (SELECT patient_id, count(*) AS n FROM diagnoses WHERE patient_id IS NOT NULL GROUP BY 1) d
+           ON p.patient_id = d.patient_id
+    LEFT JOIN (SELECT patient_id, count(*) AS n FROM medications WHERE patient_id IS NOT NULL GROUP BY 1) m
+           ON p.patient_id = m.patient_id
+    LEFT JOIN (SELECT patient_ref, count(*) AS n FROM genomic_variants WHERE patient_ref IS NOT NULL GROUP BY 1) v
+           ON p.patient_id = v.patient_ref
+    LEFT JOIN (SELECT patient_ref, count(*) AS n FROM lab_results WHERE patient_ref IS NOT NULL GROUP BY 1) l
+           ON p.patient_id = l.patient_ref
+)"""
+
+HIGH_RISK_PATIENTS_SQL = f"WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE} SELECT patient_id FROM cohort"
+
+UNIFIED_ROWS_PER_PATIENT_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_COUNTS_CTE}
+SELECT patient_id, CAST(patient_rows AS BIGINT) AS patient_rows, CAST(diagnosis_rows AS BIGINT) AS diagnosis_rows,
+       CAST(medication_rows AS BIGINT) AS medication_rows, CAST(variant_rows AS BIGINT) AS variant_rows,
+       CAST(lab_rows AS BIGINT) AS lab_rows,
+       CAST(CAST(patient_rows AS DECIMAL(38,0)) * greatest(diagnosis_rows, 1) * greatest(medication_rows, 1)
+            * greatest(variant_rows, 1) * greatest(lab_rows, 1) AS DECIMAL(38,0)) AS unified_rows
+FROM per_patient"""
+
+CHART_HIGH_RISK_SUMMARY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE}, {_COUNTS_CTE}, weighted AS (
+    SELECT r.sex, r.site,
+           CAST(greatest(p.diagnosis_rows, 1) AS DECIMAL(38,0)) * greatest(p.medication_rows, 1)
+           * greatest(p.variant_rows, 1) * greatest(p.lab_rows, 1) AS w
+    FROM refined r JOIN per_patient p ON r.patient_id = p.patient_id
+    WHERE r.patient_id IN (SELECT patient_id FROM cohort)
+)
+SELECT 'sex' AS type, sex AS category, CAST(sum(w) AS DECIMAL(38,0)) AS count FROM weighted GROUP BY sex
+UNION ALL
+SELECT * FROM (SELECT 'site', site, CAST(sum(w) AS DECIMAL(38,0)) AS c FROM weighted GROUP BY site
+               ORDER BY c DESC, site LIMIT 10)
+UNION ALL
+SELECT 'patients', 'all', CAST(count(*) AS DECIMAL(38,0)) FROM cohort"""
+
+HIGH_RISK_BY_SITE_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE}, members AS (
+    SELECT * FROM refined WHERE patient_id IN (SELECT patient_id FROM cohort)
+), {PATIENT_SEX_CTE.replace("FROM refined", "FROM members")}
+SELECT 'site' AS type, site AS category, count(DISTINCT patient_id) AS patient_count FROM members GROUP BY site
+UNION ALL
+SELECT 'sex', coalesce(sex, 'Unknown'), count(*) FROM patient_sex GROUP BY 2"""
+
+ORPHAN_CHILD_ROWS_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_MEDICATIONS_CTE}, known AS (SELECT DISTINCT patient_id FROM refined),
+children AS (
+    SELECT 'diagnoses' AS child_table, patient_id AS k FROM diagnoses
+    UNION ALL SELECT 'medications', patient_id FROM medications
+    UNION ALL SELECT 'genomic_variants', patient_ref FROM genomic_variants
+    UNION ALL SELECT 'lab_results', patient_ref FROM lab_results
+), marked AS (
+    SELECT c.child_table, c.k, c.k IS NOT NULL AND kn.patient_id IS NULL AS orphan
+    FROM children c LEFT JOIN known kn ON c.k = kn.patient_id
+)
+SELECT child_table, count(*) AS rows, count(*) FILTER (WHERE k IS NULL) AS null_key_rows,
+       count(*) FILTER (WHERE orphan) AS orphan_rows, count(DISTINCT k) FILTER (WHERE orphan) AS orphan_patients
+FROM marked GROUP BY child_table"""

@@ -9,7 +9,7 @@ from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.operators import diagnoses as dx
 from carelake.operators.demographics import with_age
 from carelake.operators.patients import known_patient_ids
-from carelake.plans.patients import refined_rows
+from carelake.plans.patients import AGE_BAND_SQL, AGE_SQL, REFINED_PATIENTS_CTE, refined_rows
 from carelake.sources.tables import Tables
 
 
@@ -66,3 +66,40 @@ def chapters_by_age_group(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFA
         .groupBy("chapter_name", "age_group")
         .agg(F.count(F.lit(1)).alias("patient_count"))
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each job's result.
+
+_CHAPTERS_CTE = """chapters AS (
+    SELECT trim(split_part(code_range, '-', 1)) AS range_start, trim(split_part(code_range, '-', 2)) AS range_end,
+           chapter_name, row_number() OVER () AS ordinal
+    FROM icd_chapters
+), mapped AS (
+    SELECT d.diagnosis_id, d.patient_id,
+           coalesce(arg_min(c.chapter_name, c.ordinal), 'Unknown') AS chapter_name
+    FROM diagnoses d LEFT JOIN chapters c ON d.icd10_code >= c.range_start AND d.icd10_code <= c.range_end
+    GROUP BY d.diagnosis_id, d.patient_id
+)"""
+_PAIRS_CTE = """pairs AS (
+    SELECT DISTINCT patient_id, chapter_name FROM mapped
+    WHERE diagnosis_id IS NOT NULL AND patient_id IN (SELECT patient_id FROM refined)
+), top AS (
+    SELECT chapter_name, count(*) AS patient_count FROM pairs GROUP BY 1
+    ORDER BY patient_count DESC, chapter_name LIMIT 15
+)"""
+
+MAP_ICD_CHAPTER_SQL = f"WITH {_CHAPTERS_CTE} SELECT diagnosis_id, chapter_name FROM mapped"
+
+DIAGNOSIS_FREQUENCY_SQL = f"WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE} SELECT * FROM top"
+
+CHART_DIAGNOSIS_FREQUENCY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY patient_count ASC, chapter_name DESC) AS INTEGER) AS position,
+       chapter_name, patient_count
+FROM top"""
+
+CHAPTERS_BY_AGE_GROUP_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE}, bands AS (
+    SELECT DISTINCT patient_id, {AGE_BAND_SQL} AS age_group
+    FROM (SELECT patient_id, {AGE_SQL} AS age FROM refined)
+)
+SELECT p.chapter_name, b.age_group, count(*) AS patient_count
+FROM pairs p JOIN bands b ON p.patient_id = b.patient_id GROUP BY 1, 2"""

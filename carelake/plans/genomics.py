@@ -54,3 +54,68 @@ def chart_variant_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
 def patient_variant_burden(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient: confident pathogenic variant rows and the distinct genes they fall in."""
     return gx.variant_burden(filter_genomics_variants(spark, source_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each job's result.
+
+_PATHOGENIC_SQL = (
+    "lower(regexp_replace(clinical_significance, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
+    " IN ('pathogenic', 'likely pathogenic')"
+)
+_FILTERED_CTE = f"""filtered AS (
+    SELECT DISTINCT * FROM genomic_variants
+    WHERE coalesce({_PATHOGENIC_SQL}, false)
+      AND allele_frequency > 0.70 AND NOT isnan(allele_frequency)
+      AND read_depth > 100
+)"""
+
+FILTER_GENOMICS_VARIANTS_SQL = f"WITH {_FILTERED_CTE} SELECT * FROM filtered"
+
+TOP_PATHOGENIC_GENES_SQL = f"""
+SELECT gene, row_count, CAST(row_number() OVER (ORDER BY row_count DESC, gene) AS INTEGER) AS rank
+FROM (SELECT gene, count(*) AS row_count FROM genomic_variants
+      WHERE coalesce({_PATHOGENIC_SQL}, false) AND gene IS NOT NULL GROUP BY gene
+      ORDER BY row_count DESC, gene LIMIT 5)
+"""
+
+PATHOGENIC_CARRIERS_PER_GENE_SQL = f"""
+SELECT gene, count(DISTINCT patient_ref) AS carrier_count, count(*) AS row_count
+FROM genomic_variants WHERE coalesce({_PATHOGENIC_SQL}, false) AND gene IS NOT NULL GROUP BY gene
+"""
+
+_STATS_SELECT = """
+SELECT gene, count(*) AS variant_count, avg(af) AS mean_allele_frequency,
+       quantile_cont(af, 0.25) AS p25, quantile_cont(af, 0.75) AS p75
+FROM (SELECT gene, allele_frequency AS af FROM {source}
+      WHERE gene IS NOT NULL AND allele_frequency IS NOT NULL AND NOT isnan(allele_frequency))
+GROUP BY gene
+"""
+
+ALLELE_FREQUENCY_BY_GENE_SQL = f"WITH {_FILTERED_CTE} " + _STATS_SELECT.format(source="filtered")
+
+VARIANT_HOTSPOTS_SQL = (
+    f"WITH {_FILTERED_CTE}, top AS (SELECT gene FROM filtered WHERE gene IS NOT NULL GROUP BY gene "
+    "ORDER BY count(*) DESC, gene LIMIT 5) "
+    + _STATS_SELECT.format(source="(SELECT * FROM filtered WHERE gene IN (SELECT gene FROM top))")
+)
+
+CHART_VARIANT_SCATTER_SQL = f"""
+WITH {_FILTERED_CTE}, labelled AS (
+    SELECT read_depth, allele_frequency,
+           lower(regexp_replace(clinical_significance, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS label
+    FROM filtered)
+SELECT read_depth, allele_frequency,
+       CASE label WHEN 'pathogenic' THEN 'Pathogenic' WHEN 'likely pathogenic' THEN 'Likely Pathogenic'
+                  WHEN 'uncertain significance' THEN 'Uncertain Significance' WHEN 'benign' THEN 'Benign' END
+           AS significance
+FROM labelled
+WHERE read_depth IS NOT NULL AND allele_frequency IS NOT NULL AND NOT isnan(allele_frequency)
+  AND label IN ('pathogenic', 'likely pathogenic', 'uncertain significance', 'benign')
+"""
+
+PATIENT_VARIANT_BURDEN_SQL = f"""
+WITH {_FILTERED_CTE}
+SELECT patient_ref, count(*) AS variant_rows, count(DISTINCT gene) AS gene_count,
+       coalesce(list_sort(list(DISTINCT gene) FILTER (WHERE gene IS NOT NULL)), []) AS genes
+FROM filtered WHERE patient_ref IS NOT NULL GROUP BY patient_ref
+"""

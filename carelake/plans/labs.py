@@ -52,3 +52,87 @@ def lab_flag_rates_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
 def critical_results_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient: critical, abnormal, normal and unranged lab rows."""
     return lb.results_per_patient(lab_flagged_data(spark, source_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each job's result.
+
+_VALUE_SQL = "CASE WHEN isnan(test_value) THEN NULL ELSE test_value END"
+_COLLECTION_TIME_SQL = """coalesce(
+    CASE WHEN regexp_full_match(collection_date, '\\d{4}-\\d{2}-\\d{2}')
+         THEN try_strptime(collection_date, '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(collection_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+         THEN try_strptime(collection_date, '%Y-%m-%d %H:%M:%S') END,
+    CASE WHEN regexp_full_match(collection_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}')
+         THEN try_strptime(collection_date, '%Y-%m-%dT%H:%M:%S') END,
+    CASE WHEN regexp_full_match(collection_date, '\\d{2}/\\d{2}/\\d{4}')
+         THEN try_strptime(collection_date, '%m/%d/%Y') END)"""
+_FLAGGED_CTE = f"""flagged AS (
+    SELECT l.lab_id, l.patient_ref, l.test_name, {_VALUE_SQL} AS test_value, l.unit,
+           {_COLLECTION_TIME_SQL} AS collection_date, l.site, l.received_at,
+           CASE WHEN r.test_name IS NULL THEN 'unknown'
+                WHEN {_VALUE_SQL} < r.critical_low OR {_VALUE_SQL} > r.critical_high THEN 'critical'
+                WHEN {_VALUE_SQL} < r.normal_low OR {_VALUE_SQL} > r.normal_high THEN 'abnormal'
+                ELSE 'normal' END AS flag
+    FROM lab_results l LEFT JOIN lab_ranges r ON l.test_name = r.test_name
+)"""
+
+LAB_FLAGGED_DATA_SQL = f"WITH {_FLAGGED_CTE} SELECT * FROM flagged"
+
+LAB_STATISTICS_SQL = f"""
+SELECT test_name, avg(v) AS mean, median(v) AS median, stddev_samp(v) AS std
+FROM (SELECT test_name, {_VALUE_SQL} AS v FROM lab_results WHERE test_name IS NOT NULL)
+GROUP BY test_name
+"""
+
+_TRENDS_CTE = f"""ordered AS (
+    SELECT patient_ref, test_name, {_VALUE_SQL} AS v,
+           row_number() OVER (PARTITION BY patient_ref, test_name
+                              ORDER BY {_COLLECTION_TIME_SQL} ASC NULLS LAST, lab_id, received_at) AS rn_first,
+           row_number() OVER (PARTITION BY patient_ref, test_name
+                              ORDER BY {_COLLECTION_TIME_SQL} DESC NULLS FIRST, lab_id DESC, received_at DESC) AS rn_last,
+           count(*) OVER (PARTITION BY patient_ref, test_name) AS n
+    FROM lab_results WHERE patient_ref IS NOT NULL AND test_name IS NOT NULL
+), trends AS (
+    SELECT patient_ref, test_name,
+           CASE WHEN max(n) < 2 THEN 'insufficient_data'
+                WHEN max(v) FILTER (WHERE rn_last = 1) > max(v) FILTER (WHERE rn_first = 1) THEN 'worsening'
+                WHEN max(v) FILTER (WHERE rn_last = 1) < max(v) FILTER (WHERE rn_first = 1) THEN 'improving'
+                ELSE 'stable' END AS trend
+    FROM ordered GROUP BY patient_ref, test_name
+)"""
+
+LAB_TRENDS_SQL = f"WITH {_TRENDS_CTE} SELECT * FROM trends"
+
+LAB_TREND_SUMMARY_SQL = f"WITH {_TRENDS_CTE} SELECT test_name, trend, count(*) AS series_count FROM trends GROUP BY ALL"
+
+CHART_LAB_SERIES_SQL = f"""
+SELECT lower(test_name) AS test_name, {_COLLECTION_TIME_SQL} AS collection_date, avg({_VALUE_SQL}) AS mean_value,
+       count(*) AS rows
+FROM lab_results
+WHERE lower(test_name) IN ('hba1c', 'creatinine') AND {_COLLECTION_TIME_SQL} IS NOT NULL
+GROUP BY ALL
+"""
+
+LATEST_LAB_RESULTS_SQL = """
+SELECT lab_id, patient_ref, test_name, test_value, unit, collection_date, site, received_at, comment
+FROM (SELECT *, row_number() OVER (PARTITION BY lab_id ORDER BY received_at DESC) AS rn FROM lab_results)
+WHERE rn = 1
+"""
+
+LAB_FLAG_RATES_BY_SITE_SQL = f"""
+WITH {_FLAGGED_CTE}, c AS (
+    SELECT site, test_name, flag, count(*) AS row_count FROM flagged WHERE test_name IS NOT NULL GROUP BY ALL)
+SELECT site, test_name, flag, row_count, row_count / sum(row_count) OVER (PARTITION BY site, test_name) AS share
+FROM c
+"""
+
+CRITICAL_RESULTS_PER_PATIENT_SQL = f"""
+WITH {_FLAGGED_CTE}
+SELECT patient_ref,
+       count(*) FILTER (WHERE flag = 'critical') AS critical_count,
+       count(*) FILTER (WHERE flag = 'abnormal') AS abnormal_count,
+       count(*) FILTER (WHERE flag = 'normal') AS normal_count,
+       count(*) FILTER (WHERE flag = 'unknown') AS unknown_count,
+       count(*) AS total_count
+FROM flagged WHERE patient_ref IS NOT NULL GROUP BY patient_ref
+"""

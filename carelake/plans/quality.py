@@ -9,7 +9,7 @@ from carelake.operators import quality as qa
 from carelake.operators.demographics import with_age
 from carelake.operators.labs import negative_value_count
 
-from carelake.plans.patients import clean_and_merge_patients, site_quality_report
+from carelake.plans.patients import AGE_SQL, REFINED_PATIENTS_CTE, clean_and_merge_patients, site_quality_report
 from carelake.sources.tables import Tables
 
 RAW_CLINICAL_TABLES = ("site_patients", "nested_patients", "lab_results", "diagnoses", "genomic_variants")
@@ -37,3 +37,10 @@ def detect_anomalies(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT)
 def chart_data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicates removed and nulls handled per patient dataset, for the quality chart."""
     return qa.quality_chart_rows(site_quality_report(spark, source_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating the job's result.
+
+DETECT_ANOMALIES_SQL = f"""WITH {REFINED_PATIENTS_CTE}
+SELECT (SELECT count(*) FROM (SELECT {AGE_SQL} AS age FROM refined) WHERE age < 0 OR age > 120) AS invalid_age,
+       (SELECT count(*) FROM lab_results WHERE test_value < 0 AND NOT isnan(test_value)) AS negative_lab_values"""
