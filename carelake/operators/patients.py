@@ -13,34 +13,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import NULL_TOKENS, dataset_name, null_if_token
-from carelake.sources.nested import flatten_patient_records
+from carelake.sources.nested import NESTED_PATIENT_PATHS
 from carelake.sources.tables import PATIENT_COLUMNS
 
 FILL_VALUE = "unknown"
 
 
-def site_patient_lines(site_patients: DataFrame) -> DataFrame:
-    """Site CSV lines as ``(dataset, line_no, <11 columns>)``."""
+def _cell(c, tokens):
+    return null_if_token(c, tokens) if tokens else c
+
+
+def site_patient_lines(site_patients: DataFrame, tokens=None) -> DataFrame:
+    """Site CSV lines as ``(dataset, line_no, <11 columns>)``; ``tokens`` become null if given."""
     return site_patients.select(
         dataset_name(F.col("source_file")).alias("dataset"),
         F.col("line_id").alias("line_no"),
-        *[F.col(c) for c in PATIENT_COLUMNS],
+        *[_cell(F.col(c), tokens).alias(c) for c in PATIENT_COLUMNS],
     )
 
 
-def nested_patient_lines(nested_patients: DataFrame) -> DataFrame:
-    """Nested export records as ``(dataset, line_no, <11 columns>)``."""
-    flat = flatten_patient_records(nested_patients)
-    return flat.select(
+def nested_patient_lines(nested_patients: DataFrame, tokens=None) -> DataFrame:
+    """Nested export records as ``(dataset, line_no, <11 columns>)``; ``tokens`` become null if given."""
+    paths = dict(NESTED_PATIENT_PATHS)
+    return nested_patients.select(
         dataset_name(F.col("source_file")).alias("dataset"),
         F.col("record_no").alias("line_no"),
-        *[F.col(c) for c in PATIENT_COLUMNS],
+        *[_cell(F.col(paths[c]).cast("string"), tokens).alias(c) for c in PATIENT_COLUMNS],
     )
 
 
-def patient_lines(site_patients: DataFrame, nested_patients: DataFrame) -> DataFrame:
-    """All raw patient rows of both sources, aligned by column name."""
-    return site_patient_lines(site_patients).unionByName(nested_patient_lines(nested_patients))
+def patient_lines(site_patients: DataFrame, nested_patients: DataFrame, tokens=None) -> DataFrame:
+    """All patient rows of both sources, aligned by column name, null tokens nulled if given."""
+    return site_patient_lines(site_patients, tokens).unionByName(nested_patient_lines(nested_patients, tokens))
+
+
+def cleaned_lines(site_patients: DataFrame, nested_patients: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+    """All patient rows with null tokens nulled, in one projection per source."""
+    return patient_lines(site_patients, nested_patients, tokens)
 
 
 def nullify_tokens(df: DataFrame, columns=PATIENT_COLUMNS, tokens=NULL_TOKENS) -> DataFrame:
@@ -75,9 +84,10 @@ def refined_patient_rows(site_patients: DataFrame, nested_patients: DataFrame) -
     Null tokens nulled, exact repeats per dataset removed (first line kept),
     gaps filled with 'unknown'.
     """
-    lines = nullify_tokens(patient_lines(site_patients, nested_patients))
-    kept = distinct_patient_rows(lines)
-    return fill_unknown(kept).select("dataset", "line_no", *PATIENT_COLUMNS)
+    kept = distinct_patient_rows(cleaned_lines(site_patients, nested_patients))
+    return kept.select(
+        "dataset", "line_no", *[F.coalesce(F.col(c), F.lit(FILL_VALUE)).alias(c) for c in PATIENT_COLUMNS]
+    )
 
 
 def clean_and_merge(site_patients: DataFrame, nested_patients: DataFrame) -> DataFrame:

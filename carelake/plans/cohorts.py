@@ -5,72 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import cohorts as co
-from carelake.operators.genomics import pathogenic_patients
-from carelake.operators.labs import high_hba1c_patients
-from carelake.operators.patients import known_patient_ids
-from carelake.plans.patients import PATIENT_SEX_CTE, REFINED_PATIENTS_CTE, clean_and_merge_patients, refined_rows
-from carelake.sources.payloads import parse_medication_payloads
-from carelake.sources.tables import Tables
+from carelake.plans.inputs import JobInputs
+from carelake.plans.patients import PATIENT_SEX_CTE, REFINED_PATIENTS_CTE
 
 
 def medication_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Medication log elements that are JSON objects, one column per known key."""
-    return parse_medication_payloads(Tables(spark, source_dir).medication_records)
+    return JobInputs(spark, source_dir).medications
 
 
 def high_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known patients with any HbA1c above 7.0 and any pathogenic variant."""
-    t = Tables(spark, source_dir)
-    known = known_patient_ids(refined_rows(spark, source_dir))
-    return co.high_risk(known, high_hba1c_patients(t.lab_results), pathogenic_patients(t.genomic_variants))
+    return JobInputs(spark, source_dir).high_risk
 
 
 def unified_rows_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient id: child row counts and the unified rows they produce, without the join."""
-    t = Tables(spark, source_dir)
-    return co.unified_rows_per_patient(
-        clean_and_merge_patients(spark, source_dir),
-        t.diagnoses,
-        medication_rows(spark, source_dir),
-        t.genomic_variants,
-        t.lab_results,
-    )
+    return JobInputs(spark, source_dir).unified_counts
 
 
 def unify_patient_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide unified record of every refined patient row and its child rows."""
-    t = Tables(spark, source_dir)
-    return co.unify_records(
-        clean_and_merge_patients(spark, source_dir),
-        t.diagnoses,
-        medication_rows(spark, source_dir),
-        t.genomic_variants,
-        t.lab_results,
-    )
+    i = JobInputs(spark, source_dir)
+    t = i.tables
+    return co.unify_records(i.refined, t.diagnoses, i.medications, t.genomic_variants, t.lab_results)
 
 
 def chart_high_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk cohort counts in unified rows by stored sex and top sites, plus patients."""
-    refined = clean_and_merge_patients(spark, source_dir)
-    cohort = high_risk_patients(spark, source_dir)
-    per_patient = unified_rows_per_patient(spark, source_dir).join(cohort, "patient_id", "left_semi")
-    return co.cohort_summary(cohort, refined, per_patient)
+    i = JobInputs(spark, source_dir)
+    per_patient = i.unified_counts.join(i.high_risk, "patient_id", "left_semi")
+    return co.cohort_summary(i.high_risk, i.refined, per_patient)
 
 
 def high_risk_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct high-risk patients per site and per consistent sex."""
-    return co.cohort_by_site_and_sex(high_risk_patients(spark, source_dir), refined_rows(spark, source_dir))
+    i = JobInputs(spark, source_dir)
+    return co.cohort_by_site_and_sex(i.high_risk, i.refined_rows)
 
 
 def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per child table: rows, rows without a key, and rows/patients unknown to the patient table."""
-    t = Tables(spark, source_dir)
-    known = known_patient_ids(refined_rows(spark, source_dir))
+    i = JobInputs(spark, source_dir)
+    t = i.tables
     parts = [
-        co.orphan_rows("diagnoses", t.diagnoses, "patient_id", known),
-        co.orphan_rows("medications", medication_rows(spark, source_dir), "patient_id", known),
-        co.orphan_rows("genomic_variants", t.genomic_variants, "patient_ref", known),
-        co.orphan_rows("lab_results", t.lab_results, "patient_ref", known),
+        co.orphan_rows("diagnoses", t.diagnoses, "patient_id", i.known_ids),
+        co.orphan_rows("medications", i.medications, "patient_id", i.known_ids),
+        co.orphan_rows("genomic_variants", t.genomic_variants, "patient_ref", i.known_ids),
+        co.orphan_rows("lab_results", t.lab_results, "patient_ref", i.known_ids),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.operators import diagnoses as dx
 from carelake.operators.demographics import with_age
-from carelake.operators.patients import known_patient_ids
-from carelake.plans.patients import AGE_BAND_SQL, AGE_SQL, REFINED_PATIENTS_CTE, refined_rows
+from carelake.plans.inputs import JobInputs
+from carelake.plans.patients import AGE_BAND_SQL, AGE_SQL, REFINED_PATIENTS_CTE
 from carelake.sources.tables import Tables
 
 
@@ -21,15 +21,13 @@ def map_icd_chapter(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = Tables(spark, source_dir)
-    known = known_patient_ids(refined_rows(spark, source_dir))
-    return dx.patient_chapters(t.diagnoses, t.icd_chapters, known)
+def _pairs(i: JobInputs) -> DataFrame:
+    return dx.patient_chapters(i.tables.diagnoses, i.tables.icd_chapters, i.known_ids)
 
 
 def diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 15 chapters with the most distinct known patients."""
-    return dx.top_chapters(dx.patients_per_chapter(_pairs(spark, source_dir)))
+    return dx.top_chapters(dx.patients_per_chapter(_pairs(JobInputs(spark, source_dir))))
 
 
 def chart_diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,21 +41,22 @@ def approx_patients_per_chapter(spark: SparkSession, source_dir: str) -> DataFra
     Rows go straight from the semi-join into per-chapter sketches: no exact
     distinct (patient, chapter) shuffle is needed.
     """
-    t = Tables(spark, source_dir)
-    known = known_patient_ids(refined_rows(spark, source_dir))
+    i = JobInputs(spark, source_dir)
+    t = i.tables
     rows = dx.map_chapters(
         t.diagnoses.filter(F.col("diagnosis_id").isNotNull() & F.col("patient_id").isNotNull()).select(
             "diagnosis_id", "patient_id", "icd10_code"
         ),
         t.icd_chapters,
-    ).join(known, "patient_id", "left_semi")
+    ).join(i.known_ids, "patient_id", "left_semi")
     return dx.approx_patients_per_chapter(rows)
 
 
 def chapters_by_age_group(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     """Distinct known patients per (chapter, age band); a patient counts in each of its bands."""
-    pairs = _pairs(spark, source_dir)
-    bands = with_age(refined_rows(spark, source_dir).select("patient_id", "date_of_birth"), as_of).select(
+    i = JobInputs(spark, source_dir)
+    pairs = _pairs(i)
+    bands = with_age(i.refined_rows.select("patient_id", "date_of_birth"), as_of).select(
         "patient_id", "age_group"
     ).distinct()
     # Both sides are distinct per patient (at most one row per chapter, one per band).

@@ -87,9 +87,9 @@ def refresh(
     written.append(("raw", "landing_files", lake.raw("landing_files")))
 
     # Refined patients: dedup once, then every patient output reads the written table.
-    lines = pt.nullify_tokens(pt.patient_lines(t.site_patients, t.nested_patients))
+    lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
     kept = pt.distinct_patient_rows(lines)
-    refined = pt.fill_unknown(kept).select("dataset", "line_no", *[c for c in kept.columns if c not in ("dataset", "copies", "line_no")])
+    refined = pt.fill_unknown(kept).drop("copies")
     _write(refined, lake.refined("patients"), written, "refined", "patients", partition_by="dataset")
     patients = spark.read.parquet(lake.refined("patients"))
     report = pt.quality_report(pt.quality_counters(lines), utc_now_text())

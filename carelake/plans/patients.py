@@ -12,13 +12,13 @@ from carelake.functions.text import null_if_token, source_system
 from carelake.operators import demographics as demo
 from carelake.operators import patients as pt
 from carelake.sources.nested import flatten_patient_records
+from carelake.plans.inputs import JobInputs
 from carelake.sources.tables import Tables
 
 
 def refined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refined patient rows with file position ``line_no`` (used by several reports)."""
-    t = Tables(spark, source_dir)
-    return pt.refined_patient_rows(t.site_patients, t.nested_patients)
+    return JobInputs(spark, source_dir).refined_rows
 
 
 def clean_and_merge_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def clean_and_merge_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 def site_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset: rows in/out, repeats removed, null cells handled, encoding fallback."""
     t = Tables(spark, source_dir)
-    lines = pt.nullify_tokens(pt.patient_lines(t.site_patients, t.nested_patients))
+    lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
     return pt.quality_report(pt.quality_counters(lines), utc_now_text())
 
 

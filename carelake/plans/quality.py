@@ -9,7 +9,8 @@ from carelake.operators import quality as qa
 from carelake.operators.demographics import with_age
 from carelake.operators.labs import negative_value_count
 
-from carelake.plans.patients import AGE_SQL, REFINED_PATIENTS_CTE, clean_and_merge_patients, site_quality_report
+from carelake.plans.inputs import JobInputs
+from carelake.plans.patients import AGE_SQL, REFINED_PATIENTS_CTE, site_quality_report
 from carelake.sources.tables import Tables
 
 RAW_CLINICAL_TABLES = ("site_patients", "nested_patients", "lab_results", "diagnoses", "genomic_variants")
@@ -27,8 +28,9 @@ def null_cells_per_column(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     """One row: implausible ages among refined patient rows and negative lab values."""
-    aged = with_age(clean_and_merge_patients(spark, source_dir).select("date_of_birth"), as_of)
-    labs = Tables(spark, source_dir).lab_results
+    i = JobInputs(spark, source_dir)
+    aged = with_age(i.refined_rows.select("date_of_birth"), as_of)
+    labs = i.tables.lab_results
     return qa.combine_single_rows(
         [(qa.invalid_age_count(aged), "invalid_age"), (negative_value_count(labs), "negative_lab_values")]
     )

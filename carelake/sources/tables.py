@@ -33,16 +33,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one source folder."""
+    """Lazy accessors for the tables of one source folder.
+
+    Each table is opened once per instance, so a job that uses a table in
+    several branches lists its files and reads its footers only once.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.source_dir, name)
+        return self._opened[name]
 
     def path(self, name: str) -> str:
         return table_path(self.source_dir, name)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.patients import fill_unknown, null_cell_count, nullify_tokens, site_patient_lines
+from carelake.functions.text import NULL_TOKENS
+from carelake.operators.patients import fill_unknown, null_cell_count, site_patient_lines
 from carelake.sources.tables import PATIENT_COLUMNS
 from carelake.streaming.common import read_epochs, row_key, run_available, write_epoch
 
@@ -17,7 +18,7 @@ def run_site_quality(site_stream: DataFrame, refined: str, counters: str, receiv
     dataset, in this or any earlier batch, is removed. Dedup state is a digest
     per distinct (dataset, row). A second stateless query counts lines received.
     """
-    lines = nullify_tokens(site_patient_lines(site_stream))
+    lines = site_patient_lines(site_stream, NULL_TOKENS)
     keyed = lines.withColumn("_key", row_key(F.col("dataset"), *[F.col(c) for c in PATIENT_COLUMNS]))
     distinct = keyed.dropDuplicates(["_key"]).drop("_key")
 
