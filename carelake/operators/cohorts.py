@@ -74,19 +74,58 @@ def unify_records(
     medications: DataFrame,
     variants: DataFrame,
     labs: DataFrame,
+    rows_per_task: int = 20_000_000,
+    max_salts: int = 4096,
 ) -> DataFrame:
     """The wide unified record: refined patient rows left-joined to each child table.
 
     Keys match as exact text and null never matches. The lab ``site`` column is
-    renamed ``site_diag`` to avoid the clash with the patient ``site``. All four
-    joins share the key, so the patient side is shuffled once and stays put.
+    renamed ``site_diag`` to avoid the clash with the patient ``site``.
+
+    A patient's rows are the product of its child rows, so one heavily tested
+    patient can produce far more rows than a task can hold. Each patient gets
+    ``salts`` = ceil(unified rows / ``rows_per_task``), capped by its lab count
+    and ``max_salts``. Its lab rows are spread over the salts by hash; its
+    patient, diagnosis, medication and variant rows (small per patient) are
+    copied to every salt. All joins are keyed by (patient_id, salt), so the
+    product of a hot patient is built by many tasks. Empty salts of a patient
+    with labs would add spurious lab-less rows; they are dropped. Ordinary
+    patients have one salt and follow the plain left joins.
     """
+    counts = unified_rows_per_patient(refined, diagnoses, medications, variants, labs)
+    wanted = F.ceil(F.col("unified_rows") / F.lit(rows_per_task)).cast("bigint")
+    salts = counts.select(
+        "patient_id",
+        F.least(F.greatest(wanted, F.lit(1)), F.greatest(F.col("lab_rows"), F.lit(1)), F.lit(max_salts))
+        .cast("int")
+        .alias("_salts"),
+    )
+
+    def copied(df: DataFrame) -> DataFrame:
+        # One row per patient in ``salts``: the join multiplies nothing.
+        return df.join(salts, "patient_id").select(
+            "*", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+        ).drop("_salts")
+
     v = variants.withColumnRenamed("patient_ref", "patient_id")
     lab = labs.withColumnRenamed("patient_ref", "patient_id").withColumnRenamed("site", "site_diag")
-    out = refined
+    lab_cols = [c for c in lab.columns if c != "patient_id"]
+    spread = (
+        lab.filter(F.col("patient_id").isNotNull())
+        .join(salts, "patient_id")
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lab_cols]), F.col("_salts")).cast("int"))
+        .withColumn("_lab_hit", F.lit(True))
+        .drop("_salts")
+    )
+    out = copied(refined).join(salts, "patient_id")
+    for child in (diagnoses, medications, v):
+        out = out.join(copied(child.filter(F.col("patient_id").isNotNull())), ["patient_id", "_salt"], "left")
+    out = out.join(spread, ["patient_id", "_salt"], "left")
+    out = out.filter(F.col("_lab_hit") | (F.col("_salts") == 1))
+    columns = list(refined.columns)
     for child in (diagnoses, medications, v, lab):
-        out = out.join(child.filter(F.col("patient_id").isNotNull()), "patient_id", "left")
-    return out
+        columns += [c for c in child.columns if c != "patient_id"]
+    return out.select(*columns)
 
 
 def cohort_summary(
