@@ -60,17 +60,18 @@ def patient_sex(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chart_age_distribution(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
-    """Age band counts for the age chart: the five bands, empty ones with 0."""
-    summary = patient_summary(spark, source_dir, as_of)
-    return summary.filter((F.col("type") == "age_group") & F.col("category").isNotNull()).select("category", "count")
+    """Age band counts for the age chart: the summary's five bands, empty ones with 0.
+
+    Only the age part of the summary is computed; its rows are the summary's
+    'age_group' rows without the no-band row.
+    """
+    return age_distribution(spark, source_dir, as_of).filter(F.col("category").isNotNull())
 
 
 def chart_gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned sex counts for the gender chart, a null category shown as 'Unknown'."""
-    summary = patient_summary(spark, source_dir)
-    return summary.filter(F.col("type") == "gender").select(
-        F.coalesce(F.col("category"), F.lit(demo.UNKNOWN)).alias("category"), "count"
-    )
+    """Cleaned sex counts for the gender chart: the summary's 'gender' rows, null as 'Unknown'."""
+    dist = gender_distribution(spark, source_dir)
+    return dist.select(F.coalesce(F.col("category"), F.lit(demo.UNKNOWN)).alias("category"), "count")
 
 
 def normalize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
