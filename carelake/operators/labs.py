@@ -205,3 +205,45 @@ def high_hba1c_patients(labs: DataFrame, test: str = "hba1c", above: float = 7.0
 def negative_value_count(labs: DataFrame) -> DataFrame:
     """One row: lab rows with a value below zero (null and NaN excluded)."""
     return labs.agg(F.count_if(nan_to_null(F.col("test_value")) < 0).alias("negative_lab_values"))
+
+
+def result_corrections(labs: DataFrame) -> DataFrame:
+    """Per lab accession received in more than one version: versions, delay and value change.
+
+    Exact re-sends (same accession and receive time) are one version. One
+    aggregation per accession finds the first and last version with
+    ``min_by``/``max_by``, so no accession is sorted.
+    """
+    value = nan_to_null(F.col("test_value"))
+    versions = labs.groupBy("lab_id", "received_at").agg(F.first(value, ignorenulls=True).alias("v"))
+    per = versions.groupBy("lab_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.min_by("v", "received_at").alias("first_value"),
+        F.max_by("v", "received_at").alias("last_value"),
+    )
+    changed = ~F.col("first_value").eqNullSafe(F.col("last_value"))
+    delay = (F.unix_timestamp("last_received_at") - F.unix_timestamp("first_received_at")) / F.lit(86400.0)
+    return per.filter(F.col("versions") > 1).select(
+        "lab_id", "versions", "first_received_at", "last_received_at", "first_value", "last_value",
+        changed.alias("value_changed"), delay.alias("correction_delay_days"),
+    )
+
+
+def late_arrivals(labs: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per performing site and collection month: rows and rows received more than N days after collection.
+
+    Rows without a parseable collection time are left out.
+    """
+    collected = parse_collection_time(F.col("collection_date"))
+    received = F.to_timestamp(F.col("received_at")).cast("timestamp_ntz")
+    rows = labs.select(
+        "site",
+        F.date_trunc("month", collected).cast("date").alias("collection_month"),
+        (F.unix_timestamp(received) - F.unix_timestamp(collected)).alias("_lag"),
+    ).filter(F.col("collection_month").isNotNull())
+    return rows.groupBy("site", "collection_month").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("_lag") > F.lit(late_after_days * 86400)).alias("late_rows"),
+    ).withColumn("late_share", F.col("late_rows") / F.col("row_count"))

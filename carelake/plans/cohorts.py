@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import cohorts as co
+from carelake.operators import medications as med
 from carelake.plans.inputs import JobInputs
 from carelake.plans.patients import PATIENT_SEX_CTE, REFINED_PATIENTS_CTE
 
@@ -139,3 +140,8 @@ children AS (
 SELECT child_table, count(*) AS rows, count(*) FILTER (WHERE k IS NULL) AS null_key_rows,
        count(*) FILTER (WHERE orphan) AS orphan_rows, count(DISTINCT k) FILTER (WHERE orphan) AS orphan_patients
 FROM marked GROUP BY child_table"""
+
+
+def medication_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient and drug: entries, first start date and numeric doses from the medication logs."""
+    return med.exposure(JobInputs(spark, source_dir).medications)

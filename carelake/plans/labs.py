@@ -136,3 +136,13 @@ SELECT patient_ref,
        count(*) AS total_count
 FROM flagged WHERE patient_ref IS NOT NULL GROUP BY patient_ref
 """
+
+
+def lab_result_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab accessions received in several versions, with delay and whether the value changed."""
+    return lb.result_corrections(Tables(spark, source_dir).lab_results)
+
+
+def late_lab_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per site and collection month: lab rows received more than 30 days after collection."""
+    return lb.late_arrivals(Tables(spark, source_dir).lab_results)
