@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.text import PATHOGENIC_LABELS, is_pathogenic, normalize_significance
+from carelake.operators.quantiles import exact_quantiles
 
 MIN_ALLELE_FREQUENCY = 0.70
 MIN_READ_DEPTH = 100
@@ -106,27 +107,25 @@ def top_genes(variants: DataFrame, k: int = TOP_GENES) -> DataFrame:
 def frequency_stats(variants: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Per non-null gene: count, mean and 25th/75th percentiles of non-null, non-NaN frequencies.
 
-    Exact percentiles interpolate linearly between closest ranks; with
-    ``approx_accuracy`` they come from a fixed-size sketch and are values of the data.
+    Exact percentiles interpolate linearly between closest ranks and come from a
+    distributed rank selection, so a gene with most of the rows is never
+    gathered in one task. With ``approx_accuracy`` they come from a fixed-size
+    sketch instead and are values of the data.
     """
     af = nan_to_null(F.col("allele_frequency"))
     rows = variants.filter(F.col("gene").isNotNull()).select("gene", af.alias("af")).filter(F.col("af").isNotNull())
-    if approx_accuracy is None:
-        q = F.percentile("af", F.array(F.lit(0.25), F.lit(0.75)))
-    else:
+    if approx_accuracy is not None:
         q = F.percentile_approx("af", F.array(F.lit(0.25), F.lit(0.75)), approx_accuracy)
-    stats = rows.groupBy("gene").agg(
-        F.count(F.lit(1)).alias("variant_count"),
-        F.avg("af").alias("mean_allele_frequency"),
-        q.alias("_q"),
-    )
-    return stats.select(
-        "gene",
-        "variant_count",
-        "mean_allele_frequency",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p75"),
-    )
+        stats = rows.groupBy("gene").agg(
+            F.count(F.lit(1)).alias("variant_count"), F.avg("af").alias("mean_allele_frequency"), q.alias("_q")
+        )
+        return stats.select(
+            "gene", "variant_count", "mean_allele_frequency", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p75")
+        )
+    stats = rows.groupBy("gene").agg(F.count(F.lit(1)).alias("variant_count"), F.avg("af").alias("mean_allele_frequency"))
+    quartiles = exact_quantiles(rows, "gene", "af", [0.25, 0.75], ["p25", "p75"]).drop("n")
+    # Both sides hold one row per gene.
+    return stats.join(quartiles, "gene").select("gene", "variant_count", "mean_allele_frequency", "p25", "p75")
 
 
 def hotspots(filtered: DataFrame, k: int = TOP_GENES, approx_accuracy: int | None = None) -> DataFrame:

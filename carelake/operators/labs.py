@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.dates import parse_collection_time
 from carelake.operators.lookups import sized_broadcast
+from carelake.operators.quantiles import exact_quantiles
 
 FLAGS = ("critical", "abnormal", "normal", "unknown")
 TREND_TESTS = ("hba1c", "creatinine")
@@ -74,21 +75,17 @@ def flag_labs(labs: DataFrame, ranges: DataFrame) -> DataFrame:
 def lab_statistics(labs: DataFrame) -> DataFrame:
     """Per exact test name: mean, exact median and sample standard deviation.
 
-    NaN counts as null and nulls are skipped. The exact median keeps a
-    value -> count map per test (bounded by distinct values, not rows);
-    ``approx_lab_medians`` is the fixed-memory alternative.
+    NaN counts as null and nulls are skipped. The median is an exact,
+    interpolated rank selection spread over range partitions, so a test holding
+    most of the rows is never gathered in one task; ``approx_lab_medians`` is
+    the cheaper fixed-memory alternative.
     """
     value = nan_to_null(F.col("test_value"))
-    return (
-        labs.filter(F.col("test_name").isNotNull())
-        .select("test_name", value.alias("v"))
-        .groupBy("test_name")
-        .agg(
-            F.avg("v").alias("mean"),
-            F.median("v").alias("median"),
-            F.stddev_samp("v").alias("std"),
-        )
-    )
+    rows = labs.filter(F.col("test_name").isNotNull()).select("test_name", value.alias("v"))
+    stats = rows.groupBy("test_name").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
+    medians = exact_quantiles(rows, "test_name", "v", [0.5], ["median"]).drop("n")
+    # One row per test on each side; tests without any value keep a null median.
+    return stats.join(medians, "test_name", "left").select("test_name", "mean", "median", "std")
 
 
 def approx_lab_medians(labs: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -97,3 +97,23 @@ def test_funnel_law_on_tables(spark, sf0001):
     i = f.issues_found
     assert f.rows_in - i.duplicates_removed - i.non_pathogenic_removed - i.low_confidence_removed - i.low_depth_removed == f.rows_out
     assert filter_genomics_variants(spark, sf0001).count() == f.rows_out
+
+
+def test_exact_quantiles_spread_a_hot_group(spark):
+    import random
+
+    import numpy as np
+
+    from carelake.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(7)
+    rows = [("hot", rnd.randint(0, 3000) / 100) for _ in range(5000)] + [("one", 5.0), ("none", None)]
+    rows += [("same", 2.0)] * 5 + [("pair", 1.0), ("pair", 4.0)]
+    got = {r.g: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v",
+                                            [0.1, 0.5, 0.75], ["a", "b", "c"], partitions=6).collect()}
+    assert set(got) == {"hot", "one", "same", "pair"}
+    for g in got:
+        values = [v for k, v in rows if k == g and v is not None]
+        expected = np.quantile(values, [0.1, 0.5, 0.75])
+        assert got[g].n == len(values)
+        assert np.allclose([got[g].a, got[g].b, got[g].c], expected)
