@@ -30,6 +30,11 @@ def diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     return dx.top_chapters(dx.patients_per_chapter(_pairs(JobInputs(spark, source_dir))))
 
 
+def patients_per_chapter_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct known patients for every chapter that occurs."""
+    return dx.patients_per_chapter(_pairs(JobInputs(spark, source_dir)))
+
+
 def chart_diagnosis_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top chapters ascending by patient count, with chart positions."""
     return dx.chart_order(diagnosis_frequency(spark, source_dir))
