@@ -119,3 +119,17 @@ SELECT patient_ref, count(*) AS variant_rows, count(DISTINCT gene) AS gene_count
        coalesce(list_sort(list(DISTINCT gene) FILTER (WHERE gene IS NOT NULL)), []) AS genes
 FROM filtered WHERE patient_ref IS NOT NULL GROUP BY patient_ref
 """
+
+VARIANT_FILTER_FUNNEL_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM genomic_variants GROUP BY ALL),
+     f AS (SELECT copies, coalesce({_PATHOGENIC_SQL}, false) AS sig,
+                  coalesce(allele_frequency > 0.70 AND NOT isnan(allele_frequency), false) AS af,
+                  coalesce(read_depth > 100, false) AS depth FROM d)
+SELECT 'genomics_variants' AS dataset, CAST(sum(copies) AS BIGINT) AS rows_in,
+       struct_pack(duplicates_removed := CAST(sum(copies - 1) AS BIGINT),
+                   low_confidence_removed := CAST(count(*) FILTER (WHERE sig AND NOT af) AS BIGINT),
+                   non_pathogenic_removed := CAST(count(*) FILTER (WHERE NOT sig) AS BIGINT),
+                   low_depth_removed := CAST(count(*) FILTER (WHERE sig AND af AND NOT depth) AS BIGINT)) AS issues_found,
+       CAST(count(*) FILTER (WHERE sig AND af AND depth) AS BIGINT) AS rows_out
+FROM f
+"""

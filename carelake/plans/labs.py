@@ -146,3 +146,18 @@ def lab_result_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_lab_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per site and collection month: lab rows received more than 30 days after collection."""
     return lb.late_arrivals(Tables(spark, source_dir).lab_results)
+
+LAB_RESULT_CORRECTIONS_SQL = f"""
+WITH versions AS (
+    SELECT lab_id, received_at, first({_VALUE_SQL} ORDER BY {_VALUE_SQL} NULLS LAST) AS v
+    FROM lab_results GROUP BY lab_id, received_at
+), per AS (
+    SELECT lab_id, count(*) AS versions, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+           arg_min_null(v, received_at) AS first_value, arg_max_null(v, received_at) AS last_value
+    FROM versions GROUP BY lab_id
+)
+SELECT lab_id, versions, first_received_at, last_received_at, first_value, last_value,
+       first_value IS DISTINCT FROM last_value AS value_changed,
+       (epoch(last_received_at) - epoch(first_received_at)) / 86400.0 AS correction_delay_days
+FROM per WHERE versions > 1
+"""
