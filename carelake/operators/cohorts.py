@@ -11,13 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from carelake.operators.demographics import UNKNOWN, patient_sex
 
 COUNT_TYPE = "decimal(38,0)"
-# Child tables of the unified record: name -> (patient key, output name of its count).
-CHILD_TABLES = ("diagnoses", "medications", "genomic_variants", "lab_results")
 
 
 def high_risk(known_ids: DataFrame, high_lab_ids: DataFrame, pathogenic_ids: DataFrame) -> DataFrame:
