@@ -86,13 +86,20 @@ def refresh(
     land_raw(t.landing_files, lake.raw("landing_files"))
     written.append(("raw", "landing_files", lake.raw("landing_files")))
 
-    # Refined patients: dedup once, then every patient output reads the written table.
+    # Refined patients: dedup once. Each refined row keeps its lineage (first
+    # source line, source lines collapsed into it, cells filled), so the
+    # quality report is an aggregate of the written table.
     lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
-    kept = pt.distinct_patient_rows(lines)
-    refined = pt.fill_unknown(kept).drop("copies")
+    kept = pt.distinct_patient_rows(lines).withColumn("null_cells", pt.null_cell_count())
+    refined = pt.fill_unknown(kept).withColumnRenamed("copies", "source_lines")
     _write(refined, lake.refined("patients"), written, "refined", "patients", partition_by="dataset")
-    patients = spark.read.parquet(lake.refined("patients"))
-    report = pt.quality_report(pt.quality_counters(lines), utc_now_text())
+    patients = spark.read.parquet(lake.refined("patients")).drop("source_lines", "null_cells")
+    counters = spark.read.parquet(lake.refined("patients")).groupBy("dataset").agg(
+        F.sum("source_lines").cast("bigint").alias("rows_in"),
+        F.count(F.lit(1)).cast("bigint").alias("rows_out"),
+        F.sum("null_cells").cast("bigint").alias("nulls_handled"),
+    ).withColumn("encoding_fixed", F.lit(0))
+    report = pt.quality_report(counters, utc_now_text())
     fl.write_json_lines(report.coalesce(1), f"{lake.root}/data_quality_report")
     append_manifest(dataset_manifest(spark, lake.refined("patients")), lake.manifests("refined"))
 
@@ -145,7 +152,7 @@ def refresh(
         "chart_high_risk_summary": co.cohort_summary(
             cohort, patients, per_patient.join(cohort, "patient_id", "left_semi")
         ),
-        "chart_data_quality": qa.quality_chart_rows(report),
+        "chart_data_quality": qa.quality_chart_rows(spark.read.json(f"{lake.root}/data_quality_report")),
         "lab_flag_rates_by_site": lb.flag_rates_by_site(flagged),
     }
     for name, df in reports.items():

@@ -73,7 +73,11 @@ def stream_high_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame
     """The high-risk cohort maintained as lab results and variant calls arrive."""
     root = run_folder(spark, "stream_high_risk_patients")
     sink = f"{root}/consumption/high_risk_patients"
-    known = known_patient_ids(refined_rows(spark, source_dir))
+    # The refined patients are fixed for the stream: write their ids once, so
+    # no micro-batch repeats the patient cleaning.
+    known_path = f"{root}/refined/known_patient_ids"
+    known_patient_ids(refined_rows(spark, source_dir)).write.mode("overwrite").parquet(known_path)
+    known = spark.read.parquet(known_path)
     sc.run_high_risk(
         table_stream(spark, source_dir, "lab_results"),
         table_stream(spark, source_dir, "genomic_variants"),

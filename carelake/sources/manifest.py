@@ -23,7 +23,8 @@ def dataset_manifest(spark: SparkSession, dataset_path: str, created_at: str | N
     data = spark.read.parquet(dataset_path)
     schema_map = F.create_map(*[x for name, dtype in data.dtypes for x in (F.lit(name), F.lit(dtype))])
     n_cols = len(data.columns)
-    rows = data.select(F.col("_metadata.file_path").alias("path")).groupBy("path").agg(
+    # The scan's file paths are URL-encoded; the binary listing's are not.
+    rows = data.select(F.url_decode(F.col("_metadata.file_path")).alias("path")).groupBy("path").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
     sums = read_binary_files(spark, dataset_path, "*.parquet").select(
