@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.demographics import UNKNOWN, patient_sex
+from carelake.operators.joins import suffix_renames
 
 COUNT_TYPE = "decimal(38,0)"
+# Suffixes for clashing column names, per child join in order (left side, new side):
+# diagnoses, medications, variants, labs.
+UNIFIED_SUFFIXES = (("_x", "_y"), (None, "_med"), (None, "_genom"), (None, "_diag"))
 
 
 def high_risk(known_ids: DataFrame, high_lab_ids: DataFrame, pathogenic_ids: DataFrame) -> DataFrame:
@@ -76,8 +80,10 @@ def unify_records(
 ) -> DataFrame:
     """The wide unified record: refined patient rows left-joined to each child table.
 
-    Keys match as exact text and null never matches. The lab ``site`` column is
-    renamed ``site_diag`` to avoid the clash with the patient ``site``.
+    Keys match as exact text and null never matches. Clashing column names
+    are kept apart with suffixes: the diagnoses join renames both sides
+    (``_x``, ``_y``); the medication, variant and lab joins rename the new side
+    (``_med``, ``_genom``, ``_diag``), so the lab ``site`` becomes ``site_diag``.
 
     A patient's rows are the product of its child rows, so one heavily tested
     patient can produce far more rows than a task can hold. Each patient gets
@@ -98,31 +104,46 @@ def unify_records(
         .alias("_salts"),
     )
 
+    # Clashing names: the first join suffixes both sides, later joins the new side only.
+    left = refined
+    left_cols = list(refined.columns)
+    children = []
+    raw_children = (
+        diagnoses,
+        medications,
+        variants.withColumnRenamed("patient_ref", "patient_id"),
+        labs.withColumnRenamed("patient_ref", "patient_id"),
+    )
+    for child, (left_suffix, right_suffix) in zip(raw_children, UNIFIED_SUFFIXES):
+        right_renames = suffix_renames(left_cols, child.columns, "patient_id", right_suffix)
+        if left_suffix:
+            renames = suffix_renames(child.columns, left_cols, "patient_id", left_suffix)
+            left = left.withColumnsRenamed(renames)
+            left_cols = [renames.get(c, c) for c in left_cols]
+        child = child.withColumnsRenamed(right_renames)
+        children.append(child.filter(F.col("patient_id").isNotNull()))
+        left_cols += [c for c in child.columns if c != "patient_id"]
+
     def copied(df: DataFrame) -> DataFrame:
         # One row per patient in ``salts``: the join multiplies nothing.
         return df.join(salts, "patient_id").select(
             "*", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
         ).drop("_salts")
 
-    v = variants.withColumnRenamed("patient_ref", "patient_id")
-    lab = labs.withColumnRenamed("patient_ref", "patient_id").withColumnRenamed("site", "site_diag")
+    *others, lab = children
     lab_cols = [c for c in lab.columns if c != "patient_id"]
     spread = (
-        lab.filter(F.col("patient_id").isNotNull())
-        .join(salts, "patient_id")
+        lab.join(salts, "patient_id")
         .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lab_cols]), F.col("_salts")).cast("int"))
         .withColumn("_lab_hit", F.lit(True))
         .drop("_salts")
     )
-    out = copied(refined).join(salts, "patient_id")
-    for child in (diagnoses, medications, v):
-        out = out.join(copied(child.filter(F.col("patient_id").isNotNull())), ["patient_id", "_salt"], "left")
+    out = copied(left).join(salts, "patient_id")
+    for child in others:
+        out = out.join(copied(child), ["patient_id", "_salt"], "left")
     out = out.join(spread, ["patient_id", "_salt"], "left")
     out = out.filter(F.col("_lab_hit") | (F.col("_salts") == 1))
-    columns = list(refined.columns)
-    for child in (diagnoses, medications, v, lab):
-        columns += [c for c in child.columns if c != "patient_id"]
-    return out.select(*columns)
+    return out.select(*left_cols)
 
 
 def cohort_summary(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.sources.landing import header_columns, parse_csv, with_encoding
+
 # ISO 8601 with microseconds and a UTC designator, e.g. 2024-01-31T08:00:00.000000Z.
 ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -73,3 +75,101 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
+
+
+# Distinct keys of JSON records or CSV headers collected to build a column list.
+MAX_DISCOVERED_COLUMNS = 10_000
+
+
+def read_csv_files(
+    spark: SparkSession,
+    path: str,
+    columns=None,
+    types: dict | None = None,
+    glob: str = "*.csv",
+) -> DataFrame:
+    """Headed CSV files under ``path`` as rows aligned by header name, with the encoding fallback.
+
+    Each file is decoded as UTF-8, or wholly as Latin-1 when it is not valid
+    UTF-8, and its own header decides the column order, so files with
+    reordered or extra columns line up. ``columns`` defaults to the sorted union
+    of all header names. Cells are text with null tokens as null; ``types``
+    maps columns to Spark types applied with ``try_cast``. A missing ``path``
+    raises. Adds ``path``, ``line_number`` and ``encoding_fixed``.
+    """
+    files = read_binary_files(spark, path, glob).select("path", "content")
+    if columns is None:
+        names = (
+            header_columns(files).select(F.explode("header").alias("c")).distinct().limit(MAX_DISCOVERED_COLUMNS + 1)
+            .collect()
+        )
+        if len(names) > MAX_DISCOVERED_COLUMNS:
+            raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} distinct header names under {path}")
+        columns = sorted(r["c"] for r in names)
+    rows = parse_csv(files, columns)
+    encodings = with_encoding(files).select("path", "encoding_fixed")
+    # One encoding row per file: the join is keyed by path, never by a data value.
+    out = rows.join(encodings, "path")
+    if types:
+        out = out.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+    return out
+
+
+def read_json_array_files(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+    """Elements of JSON files under ``path`` as ``(path, element, payload, payload_kind)``.
+
+    A file holds an array of records or one record. ``payload`` is each element's
+    JSON text; ``payload_kind`` is 'object', 'other' or 'invalid' (the whole file
+    does not parse). Invalid files keep one row with a null element index.
+    """
+    files = read_binary_files(spark, path, glob).select("path", F.decode("content", "UTF-8").alias("text"))
+    v = F.try_parse_json("text")
+    kind = F.schema_of_variant(v)
+    items = F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>")).when(
+        v.isNotNull(), F.array(v)
+    )
+    parsed = files.select("path", "text", items.alias("items"))
+    good = parsed.filter(F.col("items").isNotNull()).select(
+        "path", F.posexplode("items").alias("element", "item")
+    ).select(
+        "path",
+        F.col("element").cast("bigint").alias("element"),
+        F.to_json("item").alias("payload"),
+        F.when(F.schema_of_variant("item").startswith("OBJECT"), "object").otherwise("other").alias("payload_kind"),
+    )
+    bad = parsed.filter(F.col("items").isNull()).select(
+        "path", F.lit(None).cast("bigint").alias("element"), F.col("text").alias("payload"), F.lit("invalid").alias("payload_kind")
+    )
+    return good.unionByName(bad)
+
+
+def json_objects_to_columns(elements: DataFrame, payload: str = "payload", keep=("path", "element")) -> DataFrame:
+    """Object payloads as one text column per key, columns in sorted key order.
+
+    Keys are discovered with one aggregation over the data (at most
+    ``MAX_DISCOVERED_COLUMNS``). Absent keys give null; nested values are JSON text.
+    """
+    objects = elements.filter(F.col("payload_kind") == "object") if "payload_kind" in elements.columns else elements
+    m = F.from_json(F.col(payload), "map<string,string>")
+    keys = (
+        objects.select(F.explode(F.map_keys(m)).alias("k")).distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()
+    )
+    if len(keys) > MAX_DISCOVERED_COLUMNS:
+        raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} distinct keys")
+    names = sorted(r["k"] for r in keys)
+    kept = [c for c in keep if c in objects.columns]
+    return objects.select(*kept, *[F.try_element_at(m, F.lit(k)).alias(k) for k in names])
+
+
+def convert_json_to_csv(spark: SparkSession, source: str, target: str, glob: str = "*.json") -> DataFrame:
+    """Write the object records of JSON files as one headed CSV table, columns in sorted key order."""
+    table = json_objects_to_columns(read_json_array_files(spark, source, glob), keep=())
+    write_csv(table, target)
+    return table
+
+
+def read_keyed_json(spark: SparkSession, path: str, value_schema: str, key: str = "key") -> DataFrame:
+    """A ``{key: {fields}}`` JSON document as a lookup table: one row per key with its fields."""
+    doc = spark.read.text(path, wholetext=True)
+    entries = doc.select(F.explode(F.from_json("value", f"map<string, {value_schema}>")).alias(key, "_v"))
+    return entries.select(key, "_v.*")

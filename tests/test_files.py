@@ -105,3 +105,63 @@ def test_manifest_rows_add_up(spark, scratch_dir):
     m = dataset_manifest(spark, path).collect()
     assert sum(r.rows for r in m) == 100 and all(r.columns == 2 for r in m)
     assert all(r.schema == {"a": "string", "b": "string"} and len(r.checksum) == 32 for r in m)
+
+
+def test_csv_files_on_disk_align_by_header(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    # Made-up rows: one UTF-8 file, one Latin-1 file with reordered columns and an extra one.
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write("id,name,phone\n1,Ana,007\n2,NULL,\n".encode())
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write("phone,id,name,notes\r\n0123,3,Jos\xe9,x\r\n".encode("latin-1"))
+    df = fl.read_csv_files(spark, folder, types={"id": "bigint"})
+    assert sorted(df.columns) == sorted(["path", "line_number", "id", "name", "notes", "phone", "encoding_fixed"])
+    got = {r.id: (r.name, r.phone, r.encoding_fixed) for r in df.collect()}
+    assert got == {1: ("Ana", "007", 0), 2: (None, None, 0), 3: ("José", "0123", 1)}
+    with pytest.raises(Exception):
+        fl.read_csv_files(spark, os.path.join(folder, "missing")).collect()
+
+
+def test_json_array_files_and_conversion(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "json")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('[{"b": 1}, 3, {"a": 2, "n": {"x": 1}}, "s", null]')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"a": 5}')
+    with open(os.path.join(folder, "c.json"), "w") as f:
+        f.write('[{"a": ')
+    elements = fl.read_json_array_files(spark, folder)
+    kinds = sorted((os.path.basename(r.path), r.element, r.payload_kind) for r in elements.collect())
+    assert kinds == [("a.json", 0, "object"), ("a.json", 1, "other"), ("a.json", 2, "object"), ("a.json", 3, "other"),
+                     ("a.json", 4, "other"), ("b.json", 0, "object"), ("c.json", None, "invalid")]
+    table = fl.convert_json_to_csv(spark, folder, os.path.join(scratch_dir, "out"))
+    assert table.columns == ["a", "b", "n"]
+    back = fl.read_csv_as_text(spark, os.path.join(scratch_dir, "out"), table.columns).collect()
+    want = [(None, "1", None), ("2", None, '{"x":1}'), ("5", None, None)]
+    assert sorted((tuple(r) for r in back), key=str) == sorted(want, key=str)
+
+
+def test_keyed_json_lookup(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "ranges.json")
+    with open(path, "w") as f:
+        f.write('{\n "hba1c": {"unit": "%", "normal_low": 4.0},\n "ldl": {"unit": "mg/dL", "normal_low": 0}\n}\n')
+    got = {r.test_name: (r.unit, r.normal_low) for r in
+           fl.read_keyed_json(spark, path, "struct<unit:string, normal_low:double>", key="test_name").collect()}
+    assert got == {"hba1c": ("%", 4.0), "ldl": ("mg/dL", 0.0)}
+
+
+def test_suffix_join(spark):
+    from carelake.operators.joins import join_with_suffixes
+
+    left = spark.createDataFrame([("P1", "a", "x")], "patient_id string, note string, status string")
+    right = spark.createDataFrame([("P1", "b", "y")], "patient_id string, note string, status string")
+    out = join_with_suffixes(left, right, "patient_id", right_suffix="_y", left_suffix="_x")
+    assert out.columns == ["patient_id", "note_x", "status_x", "note_y", "status_y"]
