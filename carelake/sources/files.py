@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.sources.landing import header_columns, parse_csv, with_encoding
+from carelake.sources.landing import header_columns, parse_csv
 
 # ISO 8601 with microseconds and a UTC designator, e.g. 2024-01-31T08:00:00.000000Z.
 ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -106,10 +106,7 @@ def read_csv_files(
         if len(names) > MAX_DISCOVERED_COLUMNS:
             raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} distinct header names under {path}")
         columns = sorted(r["c"] for r in names)
-    rows = parse_csv(files, columns)
-    encodings = with_encoding(files).select("path", "encoding_fixed")
-    # One encoding row per file: the join is keyed by path, never by a data value.
-    out = rows.join(encodings, "path")
+    out = parse_csv(files, columns, with_encoding_flag=True)
     if types:
         out = out.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
     return out
