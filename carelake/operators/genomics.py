@@ -26,13 +26,27 @@ def passes_significance(labels=PATHOGENIC_LABELS):
     return is_pathogenic(F.col("clinical_significance"), labels)
 
 
+def frequency_predicate(min_af: float = MIN_ALLELE_FREQUENCY):
+    """Filter form: ``allele_frequency > min_af`` reaches the parquet scan; NaN is excluded after it.
+
+    NaN is missing and must fail, but Spark orders NaN above every number.
+    """
+    af = F.col("allele_frequency")
+    return (af > F.lit(min_af)) & ~F.isnan(af)
+
+
+def depth_predicate(min_depth: int = MIN_READ_DEPTH):
+    """Filter form of the read-depth rule; pushed down to the parquet scan."""
+    return F.col("read_depth") > F.lit(min_depth)
+
+
 def passes_frequency(min_af: float = MIN_ALLELE_FREQUENCY):
-    # NaN is missing and must fail: in Spark NaN compares greater than any number.
-    return F.coalesce(nan_to_null(F.col("allele_frequency")) > F.lit(min_af), F.lit(False))
+    """Never-null form for counting: null and NaN frequencies fail."""
+    return F.coalesce(frequency_predicate(min_af), F.lit(False))
 
 
 def passes_depth(min_depth: int = MIN_READ_DEPTH):
-    return F.coalesce(F.col("read_depth") > F.lit(min_depth), F.lit(False))
+    return F.coalesce(depth_predicate(min_depth), F.lit(False))
 
 
 def filter_variants(
@@ -46,12 +60,14 @@ def filter_variants(
     Rules whose column is absent are skipped. Columns and spelling are unchanged.
     """
     out = variants.dropDuplicates()
-    if "clinical_significance" in variants.columns:
-        out = out.filter(passes_significance(labels))
+    # Null predicate results drop rows in a filter, so the plain comparisons are
+    # exact here and Catalyst can push them below the dedup into the scan.
     if "allele_frequency" in variants.columns:
-        out = out.filter(passes_frequency(min_af))
+        out = out.filter(frequency_predicate(min_af))
     if "read_depth" in variants.columns:
-        out = out.filter(passes_depth(min_depth))
+        out = out.filter(depth_predicate(min_depth))
+    if "clinical_significance" in variants.columns:
+        out = out.filter(passes_significance(labels))
     return out
 
 

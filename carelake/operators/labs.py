@@ -191,9 +191,11 @@ def results_per_patient(flagged: DataFrame) -> DataFrame:
 
 def high_hba1c_patients(labs: DataFrame, test: str = "hba1c", above: float = 7.0) -> DataFrame:
     """Distinct patient_ref with a lower-cased ``test`` value strictly above ``above``."""
-    value = nan_to_null(F.col("test_value"))
+    value = F.col("test_value")
     return (
-        labs.filter((F.lower(F.col("test_name")) == test) & (value > above) & F.col("patient_ref").isNotNull())
+        labs.filter(
+            (value > above) & ~F.isnan(value) & (F.lower(F.col("test_name")) == test) & F.col("patient_ref").isNotNull()
+        )
         .select(F.col("patient_ref").alias("patient_id"))
         .distinct()
     )
