@@ -1,16 +1,16 @@
 """End-to-end lake refresh: source tables to raw, refined and consumption zones.
 
-Order of work:
-
-1. raw: byte-identical copies of every landed file.
-2. refined: cleaned patients (one folder per dataset, together the merged
-   table), the data-quality report, filtered variants and their funnel log,
-   latest lab versions, parsed medications (plus a quarantine of invalid
-   payloads and a CSV copy), flattened nested patients as CSV, rewritten
-   birth dates, and a manifest entry per refined table.
-3. consumption: the reports and the tables behind every chart, computed from
-   the refined tables just written, so each report starts from a short
-   lineage instead of re-running the cleaning.
+Zones:
+
+* raw: byte-identical copies of every landed file.
+* refined: cleaned patients (one folder per dataset, together the merged
+  table), the data-quality report, filtered variants and their funnel log,
+  latest lab versions, parsed medications (plus a quarantine of invalid
+  payloads and a CSV copy), flattened nested patients as CSV, rewritten
+  birth dates, and a manifest entry per refined table.
+* consumption: the reports and the tables behind every chart, computed from
+  the refined tables once they are written, so each report starts from a
+  short lineage instead of re-running the cleaning.
 
 The unified patient record is written only when asked for: one patient with
 many child rows multiplies into a very large number of rows.
@@ -18,6 +18,8 @@ many child rows multiplies into a very large number of rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,105 +68,157 @@ def _write(df: DataFrame, path: str, written: list, zone: str, name: str, partit
     written.append((zone, name, path))
 
 
+def _run_wave(tasks, workers: int) -> None:
+    """Run independent output steps as concurrent Spark jobs; re-raise the first failure.
+
+    Each step is small next to the cluster, so several in flight keep the
+    executors busy; steps of one wave never read each other's output.
+    """
+    if workers <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
     root: str | None = None,
     as_of=AS_OF_DEFAULT,
     write_unified: bool = False,
+    parallel_writes: int = 4,
 ) -> DataFrame:
     """Rebuild every zone of the lake at ``root`` (default: the session's lake root).
 
-    Returns one row per written parquet table: ``(zone, table_name, path, rows)``.
-    Reruns replace earlier outputs; manifests are appended.
+    Outputs are written in three waves: tables read straight from the sources,
+    then tables built from the first wave's refined outputs, then charts built
+    from the second wave's reports. Within a wave up to ``parallel_writes``
+    writes run at once. Returns one row per written parquet table:
+    ``(zone, table_name, path, rows)``. Reruns replace earlier outputs;
+    manifests are appended.
     """
     lake = Lake(root or lake_root(spark))
     t = Tables(spark, source_dir)
     written: list = []
+    labs = t.lab_results
+
+    def write(df_fn, zone, name, path, partition_by=None):
+        return lambda: _write(df_fn(), path, written, zone, name, partition_by)
+
+    def refined_patients():
+        # Each refined row keeps its lineage (first source line, source lines
+        # collapsed into it, cells filled), so the quality report is an
+        # aggregate of the written table.
+        lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
+        kept = pt.distinct_patient_rows(lines).withColumn("null_cells", pt.null_cell_count())
+        return pt.fill_unknown(kept).withColumnRenamed("copies", "source_lines")
+
+    # Wave 1: everything read straight from the sources.
+    _run_wave(
+        [
+            lambda: (land_raw(t.landing_files, lake.raw("landing_files")),
+                     written.append(("raw", "landing_files", lake.raw("landing_files")))),
+            write(refined_patients, "refined", "patients", lake.refined("patients"), partition_by="dataset"),
+            lambda: fl.write_csv(flatten_patient_records(t.nested_patients, keep=("record_no",)),
+                                 lake.refined("nested_patients_csv")),
+            write(lambda: normalize_dates(spark, source_dir), "refined", "site_patient_dates",
+                  lake.refined("site_patient_dates")),
+            write(lambda: gx.filter_variants(t.genomic_variants), "refined", "genomics_filtered",
+                  lake.refined("genomics_filtered")),
+            lambda: fl.write_json_lines(gx.filter_funnel(t.genomic_variants), lake.refined("genomics_filter_log")),
+            write(lambda: lb.latest_versions(labs), "refined", "lab_results", lake.refined("lab_results")),
+            write(lambda: parse_medication_payloads(t.medication_records), "refined", "medications",
+                  lake.refined("medications")),
+            write(lambda: quarantined_payloads(t.medication_records), "refined", "medications_quarantine",
+                  lake.refined("_quarantine/medications")),
+            write(lambda: lb.flag_labs(labs, t.lab_ranges), "consumption", "lab_flagged_data",
+                  lake.consumption("lab_flagged_data")),
+            write(lambda: lb.lab_statistics(labs), "consumption", "lab_statistics", lake.consumption("lab_statistics")),
+            write(lambda: lb.lab_trends(labs), "consumption", "lab_trends", lake.consumption("lab_trends")),
+            write(lambda: lb.lab_series(labs), "consumption", "chart_lab_series", lake.consumption("chart_lab_series")),
+        ],
+        parallel_writes,
+    )
 
-    # Raw zone.
-    land_raw(t.landing_files, lake.raw("landing_files"))
-    written.append(("raw", "landing_files", lake.raw("landing_files")))
-
-    # Refined patients: dedup once. Each refined row keeps its lineage (first
-    # source line, source lines collapsed into it, cells filled), so the
-    # quality report is an aggregate of the written table.
-    lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
-    kept = pt.distinct_patient_rows(lines).withColumn("null_cells", pt.null_cell_count())
-    refined = pt.fill_unknown(kept).withColumnRenamed("copies", "source_lines")
-    _write(refined, lake.refined("patients"), written, "refined", "patients", partition_by="dataset")
     patients = spark.read.parquet(lake.refined("patients")).drop("source_lines", "null_cells")
-    counters = spark.read.parquet(lake.refined("patients")).groupBy("dataset").agg(
-        F.sum("source_lines").cast("bigint").alias("rows_in"),
-        F.count(F.lit(1)).cast("bigint").alias("rows_out"),
-        F.sum("null_cells").cast("bigint").alias("nulls_handled"),
-    ).withColumn("encoding_fixed", F.lit(0))
-    report = pt.quality_report(counters, utc_now_text())
-    fl.write_json_lines(report.coalesce(1), f"{lake.root}/data_quality_report")
-    append_manifest(dataset_manifest(spark, lake.refined("patients")), lake.manifests("refined"))
-
-    fl.write_csv(flatten_patient_records(t.nested_patients, keep=("record_no",)), lake.refined("nested_patients_csv"))
-    _write(normalize_dates(spark, source_dir), lake.refined("site_patient_dates"), written, "refined", "site_patient_dates")
-
-    # Refined variants with their funnel log.
-    _write(gx.filter_variants(t.genomic_variants), lake.refined("genomics_filtered"), written, "refined", "genomics_filtered")
-    fl.write_json_lines(gx.filter_funnel(t.genomic_variants), lake.refined("genomics_filter_log"))
-    append_manifest(dataset_manifest(spark, lake.refined("genomics_filtered")), lake.manifests("refined"))
     filtered = spark.read.parquet(lake.refined("genomics_filtered"))
-
-    # Refined labs (latest version per accession) and medications.
-    _write(lb.latest_versions(t.lab_results), lake.refined("lab_results"), written, "refined", "lab_results")
-    _write(parse_medication_payloads(t.medication_records), lake.refined("medications"), written, "refined", "medications")
-    _write(quarantined_payloads(t.medication_records), lake.refined("_quarantine/medications"), written, "refined",
-           "medications_quarantine")
     medications = spark.read.parquet(lake.refined("medications"))
-    fl.write_csv(medications_as_csv_frame(medications), lake.refined("medications_csv"), fail_on_empty=False)
-
-    # Consumption: reports from the refined tables and the raw lab/variant tables.
-    labs = t.lab_results
-    flagged_path = lake.consumption("lab_flagged_data")
-    _write(lb.flag_labs(labs, t.lab_ranges), flagged_path, written, "consumption", "lab_flagged_data")
-    flagged = spark.read.parquet(flagged_path)
+    flagged = spark.read.parquet(lake.consumption("lab_flagged_data"))
     known = pt.known_patient_ids(patients)
-    pairs = dx.patient_chapters(t.diagnoses, t.icd_chapters, known)
-    top = dx.top_chapters(dx.patients_per_chapter(pairs))
-    cohort = co.high_risk(known, lb.high_hba1c_patients(labs), gx.pathogenic_patients(t.genomic_variants))
-    _write(cohort, lake.consumption("high_risk_patients"), written, "consumption", "high_risk_patients")
-    cohort = spark.read.parquet(lake.consumption("high_risk_patients"))
-    per_patient = co.unified_rows_per_patient(patients, t.diagnoses, medications, t.genomic_variants, labs)
-    summary = demo.patient_summary(patients, as_of)
-    _write(summary, lake.consumption("patient_summary"), written, "consumption", "patient_summary")
-    summary = spark.read.parquet(lake.consumption("patient_summary"))
-    reports = {
-        "lab_statistics": lb.lab_statistics(labs),
-        "lab_trends": lb.lab_trends(labs),
-        "diagnosis_frequency": top,
-        "variant_hotspots": gx.hotspots(filtered),
-        "unified_rows_per_patient": per_patient,
-        "chart_age_distribution": summary.filter((F.col("type") == "age_group") & F.col("category").isNotNull())
-        .select("category", "count"),
-        "chart_gender_distribution": summary.filter(F.col("type") == "gender").select(
-            F.coalesce("category", F.lit(demo.UNKNOWN)).alias("category"), "count"
-        ),
-        "chart_diagnosis_frequency": dx.chart_order(top),
-        "chart_lab_series": lb.lab_series(labs),
-        "chart_variant_scatter": gx.scatter_points(filtered),
-        "chart_high_risk_summary": co.cohort_summary(
-            cohort, patients, per_patient.join(cohort, "patient_id", "left_semi")
-        ),
-        "chart_data_quality": qa.quality_chart_rows(spark.read.json(f"{lake.root}/data_quality_report")),
-        "lab_flag_rates_by_site": lb.flag_rates_by_site(flagged),
-    }
-    for name, df in reports.items():
-        _write(df, lake.consumption(name), written, "consumption", name)
-    fl.write_json_lines(summary, lake.consumption("patient_summary_json"))
 
+    def quality_report():
+        counters = spark.read.parquet(lake.refined("patients")).groupBy("dataset").agg(
+            F.sum("source_lines").cast("bigint").alias("rows_in"),
+            F.count(F.lit(1)).cast("bigint").alias("rows_out"),
+            F.sum("null_cells").cast("bigint").alias("nulls_handled"),
+        ).withColumn("encoding_fixed", F.lit(0))
+        report = pt.quality_report(counters, utc_now_text())
+        fl.write_json_lines(report.coalesce(1), f"{lake.root}/data_quality_report")
+
+    def top_chapters():
+        return dx.top_chapters(dx.patients_per_chapter(dx.patient_chapters(t.diagnoses, t.icd_chapters, known)))
+
+    # Wave 2: built from the refined tables of wave 1.
+    _run_wave(
+        [
+            quality_report,
+            # One append per history folder: concurrent writes to one folder would share its commit area.
+            lambda: append_manifest(
+                dataset_manifest(spark, lake.refined("patients")).unionByName(
+                    dataset_manifest(spark, lake.refined("genomics_filtered"))
+                ),
+                lake.manifests("refined"),
+            ),
+            lambda: fl.write_csv(medications_as_csv_frame(medications), lake.refined("medications_csv"),
+                                 fail_on_empty=False),
+            write(lambda: co.high_risk(known, lb.high_hba1c_patients(labs), gx.pathogenic_patients(t.genomic_variants)),
+                  "consumption", "high_risk_patients", lake.consumption("high_risk_patients")),
+            write(lambda: demo.patient_summary(patients, as_of), "consumption", "patient_summary",
+                  lake.consumption("patient_summary")),
+            write(top_chapters, "consumption", "diagnosis_frequency", lake.consumption("diagnosis_frequency")),
+            write(lambda: gx.hotspots(filtered), "consumption", "variant_hotspots", lake.consumption("variant_hotspots")),
+            write(lambda: gx.scatter_points(filtered), "consumption", "chart_variant_scatter",
+                  lake.consumption("chart_variant_scatter")),
+            write(lambda: co.unified_rows_per_patient(patients, t.diagnoses, medications, t.genomic_variants, labs),
+                  "consumption", "unified_rows_per_patient", lake.consumption("unified_rows_per_patient")),
+            write(lambda: lb.flag_rates_by_site(flagged), "consumption", "lab_flag_rates_by_site",
+                  lake.consumption("lab_flag_rates_by_site")),
+        ],
+        parallel_writes,
+    )
+
+    summary = spark.read.parquet(lake.consumption("patient_summary"))
+    cohort = spark.read.parquet(lake.consumption("high_risk_patients"))
+    per_patient = spark.read.parquet(lake.consumption("unified_rows_per_patient"))
+    top = spark.read.parquet(lake.consumption("diagnosis_frequency"))
+
+    # Wave 3: charts from the reports of wave 2.
+    wave3 = [
+        write(lambda: summary.filter((F.col("type") == "age_group") & F.col("category").isNotNull())
+              .select("category", "count"), "consumption", "chart_age_distribution",
+              lake.consumption("chart_age_distribution")),
+        write(lambda: summary.filter(F.col("type") == "gender").select(
+            F.coalesce("category", F.lit(demo.UNKNOWN)).alias("category"), "count"),
+            "consumption", "chart_gender_distribution", lake.consumption("chart_gender_distribution")),
+        write(lambda: dx.chart_order(top), "consumption", "chart_diagnosis_frequency",
+              lake.consumption("chart_diagnosis_frequency")),
+        write(lambda: co.cohort_summary(cohort, patients, per_patient.join(cohort, "patient_id", "left_semi")),
+              "consumption", "chart_high_risk_summary", lake.consumption("chart_high_risk_summary")),
+        write(lambda: qa.quality_chart_rows(spark.read.json(f"{lake.root}/data_quality_report")),
+              "consumption", "chart_data_quality", lake.consumption("chart_data_quality")),
+        lambda: fl.write_json_lines(summary, lake.consumption("patient_summary_json")),
+    ]
     if write_unified:
-        unified = co.unify_records(patients.drop("line_no"), t.diagnoses, medications, t.genomic_variants, labs)
-        _write(unified, lake.refined("unified_patient_records"), written, "refined", "unified_patient_records")
+        wave3.append(write(
+            lambda: co.unify_records(patients.drop("line_no"), t.diagnoses, medications, t.genomic_variants, labs),
+            "refined", "unified_patient_records", lake.refined("unified_patient_records")))
+    _run_wave(wave3, parallel_writes)
 
     counts = None
-    for zone, name, path in written:
+    for zone, name, path in sorted(written):
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows"
         )
