@@ -1,7 +1,8 @@
 """Strict date and timestamp parsing.
 
-Each accepted layout is a regular expression with fixed-width numeric fields.
-Parts are assembled with ``try_make_timestamp_ntz``, which yields null for
+Each accepted layout is fixed width: one regular expression checks the shape,
+then the numeric fields are plain substrings. Parts are assembled with
+``try_make_timestamp_ntz``, which yields null for
 impossible calendar values (31 February, month 13), so bad text never raises
 under ANSI mode and never rolls over into a neighbouring date.
 """
@@ -11,15 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout name -> (regex, order of the captured year/month/day/hour/minute/second groups).
+# Layout name -> (regex, {field: (1-based start, length)}). Layouts are fixed
+# width, so one regular-expression check per layout guards plain substrings.
+_YMD = {"y": (1, 4), "m": (6, 2), "d": (9, 2)}
+_MDY = {"m": (1, 2), "d": (4, 2), "y": (7, 4)}
+_DMY = {"d": (1, 2), "m": (4, 2), "y": (7, 4)}
+_YMDHIS = {**_YMD, "h": (12, 2), "i": (15, 2), "s": (18, 2)}
 _LAYOUTS = {
-    "YYYY-MM-DD": (r"^(\d{4})-(\d{2})-(\d{2})$", "ymd"),
-    "MM/DD/YYYY": (r"^(\d{2})/(\d{2})/(\d{4})$", "mdy"),
-    "MM-DD-YYYY": (r"^(\d{2})-(\d{2})-(\d{4})$", "mdy"),
-    "DD-MM-YYYY": (r"^(\d{2})-(\d{2})-(\d{4})$", "dmy"),
-    "DD/MM/YYYY": (r"^(\d{2})/(\d{2})/(\d{4})$", "dmy"),
-    "YYYY-MM-DD HH:MM:SS": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", "ymdhis"),
-    "YYYY-MM-DDTHH:MM:SS": (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", "ymdhis"),
+    "YYYY-MM-DD": (r"^\d{4}-\d{2}-\d{2}\z", _YMD),
+    "MM/DD/YYYY": (r"^\d{2}/\d{2}/\d{4}\z", _MDY),
+    "MM-DD-YYYY": (r"^\d{2}-\d{2}-\d{4}\z", _MDY),
+    "DD-MM-YYYY": (r"^\d{2}-\d{2}-\d{4}\z", _DMY),
+    "DD/MM/YYYY": (r"^\d{2}/\d{2}/\d{4}\z", _DMY),
+    "YYYY-MM-DD HH:MM:SS": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", _YMDHIS),
+    "YYYY-MM-DDTHH:MM:SS": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", _YMDHIS),
 }
 
 # Birth-date layouts of the demographic reports: ISO first, then month-first.
@@ -31,10 +37,8 @@ COLLECTION_TIME_FORMATS = ("YYYY-MM-DD", "YYYY-MM-DD HH:MM:SS", "YYYY-MM-DDTHH:M
 
 
 def _parse_layout(c: Column, layout: str) -> Column:
-    pattern, order = _LAYOUTS[layout]
-    parts = {}
-    for i, key in enumerate(order, start=1):
-        parts[key] = F.regexp_extract(c, pattern, i).try_cast("int")
+    pattern, fields = _LAYOUTS[layout]
+    parts = {k: F.substring(c, pos, length).try_cast("int") for k, (pos, length) in fields.items()}
     hour = parts.get("h", F.lit(0))
     minute = parts.get("i", F.lit(0))
     second = parts.get("s", F.lit(0))
@@ -42,8 +46,7 @@ def _parse_layout(c: Column, layout: str) -> Column:
         parts["y"], parts["m"], parts["d"], hour, minute, second.cast("decimal(16,6)")
     )
     # A year of 0 and a second of 60 are not valid calendar values.
-    valid = c.rlike(pattern) & (parts["y"] >= 1) & (second < 60)
-    return F.when(valid, ts)
+    return F.when(c.rlike(pattern), F.when((parts["y"] >= 1) & (second < 60), ts))
 
 
 def parse_timestamp(c: Column, layouts) -> Column:

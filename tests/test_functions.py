@@ -92,3 +92,8 @@ def test_age_bands_are_right_closed(spark):
     ages = [0, 1, 18, 19, 60, 61, 100, 101, None]
     out = one_col(spark, ages, "int").select(age_band(F.col("v")).alias("o"))
     assert [r.o for r in out.collect()] == [None, "0-18", "0-18", "19-30", "46-60", "60+", "60+", None, None]
+
+
+def test_dates_reject_trailing_line_breaks(spark):
+    out = one_col(spark, ["2024-01-01\n", "2024-01-01"]).select(parse_date(F.col("v")).alias("o"))
+    assert [r.o for r in out.collect()] == [None, dt.date(2024, 1, 1)]
