@@ -44,9 +44,18 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP_PATTERN, "")
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def token_array(tokens=NULL_TOKENS) -> Column:
+    """``tokens`` as one array literal, parsed by Spark in a single call."""
+    return F.expr("array(" + ", ".join(_sql_string(t) for t in tokens) + ")")
+
+
 def null_if_token(c: Column, tokens=NULL_TOKENS) -> Column:
     """Whole-cell, case-sensitive match against ``tokens`` becomes null; other values pass."""
-    return F.when(~c.isin(list(tokens)), c)
+    return F.when(~F.array_contains(token_array(tokens), c), c)
 
 
 def normalize_sex(c: Column) -> Column:

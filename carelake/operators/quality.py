@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from carelake.functions.text import NULL_TOKENS
+from carelake.functions.text import NULL_TOKENS, token_array
 
 MIN_AGE = 0
 MAX_AGE = 120
@@ -20,11 +20,12 @@ def null_cells_per_column(df: DataFrame, table_name: str, tokens=NULL_TOKENS) ->
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
+    token_set = token_array(tokens)
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, StringType):
-            aggs.append(F.count_if(c.isin(list(tokens))).alias(f"t{i}"))
+            aggs.append(F.count_if(F.array_contains(token_set, c)).alias(f"t{i}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"t{i}"))
         if isinstance(field.dataType, (DoubleType, FloatType)):
