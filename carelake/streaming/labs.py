@@ -11,6 +11,8 @@ from carelake.operators.labs import flag_labs, latest_versions
 from carelake.streaming.common import read_epochs, read_parquet_or_none, run_available, write_epoch
 
 # Buckets of the refined lab table; a batch rewrites only the buckets it touches.
+# Size it so one bucket holds about a gigabyte of the table (for instance 100,000
+# buckets for 100 TB).
 LAB_BUCKETS = 64
 
 
@@ -44,7 +46,8 @@ def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: i
         current = existing.filter(F.col("bucket").isin(touched)).drop("bucket")
         merged = latest_versions(current.unionByName(incoming.drop("bucket"))).withColumn("bucket", bucket)
     stage = f"{staging}/epoch={epoch_id}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+    # One task writes each bucket, so a bucket is one file, not one per task.
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")
@@ -54,11 +57,13 @@ def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: i
     )
 
 
-def run_latest_lab_results(labs_stream: DataFrame, target: str, staging: str, checkpoint: str):
+def run_latest_lab_results(
+    labs_stream: DataFrame, target: str, staging: str, checkpoint: str, buckets: int = LAB_BUCKETS
+):
     """Keep ``target`` holding one current row per lab accession as batches arrive."""
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, target, staging, epoch_id)
+        merge_latest(batch.sparkSession, batch, target, staging, epoch_id, buckets)
 
     return run_available(labs_stream.writeStream.foreachBatch(upsert), checkpoint)
 
