@@ -49,7 +49,11 @@ def main(argv=None) -> int:
     if args.command == "list":
         print("\n".join(sorted(jobs())))
         return 0
-    spark = SparkSession.builder.appName(f"carelake-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"carelake-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "run":
         known = jobs()
         if args.job not in known:
