@@ -148,10 +148,18 @@ def hotspots(filtered: DataFrame, k: int = TOP_GENES, approx_accuracy: int | Non
     """Frequency statistics for the ``k`` genes with most filtered variant rows.
 
     The top-k gene list has at most ``k`` rows, a proven bound, so it is broadcast
-    to the semi-join and only those genes' values are aggregated.
+    to the semi-join and only those genes' values are aggregated. A top gene
+    without any usable frequency still gets a row, with count 0 and null statistics.
     """
     genes = F.broadcast(top_genes(filtered, k).select("gene"))
-    return frequency_stats(filtered.join(genes, "gene", "left_semi"), approx_accuracy)
+    stats = frequency_stats(filtered.join(genes, "gene", "left_semi"), approx_accuracy)
+    return genes.join(stats, "gene", "left").select(
+        "gene",
+        F.coalesce(F.col("variant_count"), F.lit(0)).cast("bigint").alias("variant_count"),
+        "mean_allele_frequency",
+        "p25",
+        "p75",
+    )
 
 
 def pathogenic_carriers(variants: DataFrame) -> DataFrame:

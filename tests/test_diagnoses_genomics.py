@@ -117,3 +117,12 @@ def test_exact_quantiles_spread_a_hot_group(spark):
         expected = np.quantile(values, [0.1, 0.5, 0.75])
         assert got[g].n == len(values)
         assert np.allclose([got[g].a, got[g].b, got[g].c], expected)
+
+
+def test_hotspot_gene_without_frequencies_is_kept(spark):
+    rows = [variant("P", "A", "Pathogenic", float("nan"), 200, i) for i in range(3)]
+    rows += [variant("P", "B", "Pathogenic", 0.8, 200, 10 + i) for i in range(2)]
+    got = {r.gene: r for r in gx.hotspots(spark.createDataFrame(rows, VARIANT_SCHEMA), 5).collect()}
+    assert set(got) == {"A", "B"}
+    assert got["A"].variant_count == 0 and got["A"].mean_allele_frequency is None and got["A"].p25 is None
+    assert got["B"].variant_count == 2
