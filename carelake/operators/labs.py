@@ -236,11 +236,12 @@ def late_arrivals(labs: DataFrame, late_after_days: int = 30) -> DataFrame:
     Rows without a parseable collection time are left out.
     """
     collected = parse_collection_time(F.col("collection_date"))
-    received = F.to_timestamp(F.col("received_at")).cast("timestamp_ntz")
+    # Receive times are instants; collection times carry no zone and are read as UTC,
+    # so the lag does not depend on the session time zone.
     rows = labs.select(
         "site",
         F.date_trunc("month", collected).cast("date").alias("collection_month"),
-        (F.unix_timestamp(received) - F.unix_timestamp(collected)).alias("_lag"),
+        (F.unix_timestamp(F.col("received_at")) - F.unix_timestamp(collected)).alias("_lag"),
     ).filter(F.col("collection_month").isNotNull())
     return rows.groupBy("site", "collection_month").agg(
         F.count(F.lit(1)).alias("row_count"),

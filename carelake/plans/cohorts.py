@@ -145,3 +145,23 @@ FROM marked GROUP BY child_table"""
 def medication_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient and drug: entries, first start date and numeric doses from the medication logs."""
     return med.exposure(JobInputs(spark, source_dir).medications)
+
+MEDICATION_EXPOSURE_SQL = """
+WITH parsed AS (
+    SELECT CASE WHEN json_valid(payload) THEN json_type(payload) END AS kind,
+           CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.patient_id') END AS patient_id,
+           CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.drug') END AS drug,
+           CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.dose_mg') END AS dose_mg,
+           CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.start_date') END AS start_date
+    FROM medication_records
+), rows AS (
+    SELECT patient_id, drug,
+           CASE WHEN regexp_full_match(dose_mg, '-?\\d+(\\.\\d+)?') THEN TRY_CAST(dose_mg AS DOUBLE) END AS dose,
+           CASE WHEN regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}')
+                THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS start
+    FROM parsed WHERE kind = 'OBJECT' AND patient_id IS NOT NULL AND drug IS NOT NULL
+)
+SELECT patient_id, drug, count(*) AS entries, min(start) AS first_start_date, count(dose) AS numeric_dose_entries,
+       max(dose) AS max_dose_mg
+FROM rows GROUP BY patient_id, drug
+"""

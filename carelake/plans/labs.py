@@ -161,3 +161,14 @@ SELECT lab_id, versions, first_received_at, last_received_at, first_value, last_
        (epoch(last_received_at) - epoch(first_received_at)) / 86400.0 AS correction_delay_days
 FROM per WHERE versions > 1
 """
+
+LATE_LAB_ARRIVALS_SQL = f"""
+WITH t AS (
+    SELECT site, CAST(date_trunc('month', {_COLLECTION_TIME_SQL}) AS DATE) AS collection_month,
+           epoch(received_at) - epoch({_COLLECTION_TIME_SQL}) AS lag
+    FROM lab_results
+)
+SELECT site, collection_month, count(*) AS row_count, count(*) FILTER (WHERE lag > 30 * 86400) AS late_rows,
+       count(*) FILTER (WHERE lag > 30 * 86400) / count(*) AS late_share
+FROM t WHERE collection_month IS NOT NULL GROUP BY site, collection_month
+"""

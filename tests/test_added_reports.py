@@ -55,3 +55,17 @@ def test_exposure(spark):
     d = got[("P1", "D")]
     assert (d.entries, d.first_start_date, d.numeric_dose_entries, d.max_dose_mg) == (3, dt.date(2023, 12, 31), 2, 500.0)
     assert got[("7", "E")].entries == 1 and got[("7", "E")].numeric_dose_entries == 0
+
+
+def test_late_arrivals_do_not_depend_on_session_zone(spark, sf0001):
+    from carelake.plans.labs import late_lab_arrivals
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in late_lab_arrivals(spark, sf0001).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(tuple(r) for r in late_lab_arrivals(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
