@@ -53,6 +53,7 @@ def test_strict_merge_names_first_mismatching_file(spark):
 
 
 def test_medication_payloads(spark):
+    # Made-up medication log elements, including non-objects and one truncated element.
     payloads = ['{"b": 1, "patient_id": 12}', "3", '{"a": 2, "dose_mg": "5 mg", "prescriber": {"id": 7}}',
                 '"x"', "null", '{"patient_id": "P1", "dose_mg": ', "[1, 2]"]
     rec = spark.createDataFrame([(i, "log.json", p) for i, p in enumerate(payloads)],

@@ -38,6 +38,7 @@ def test_fill_unknown_and_values_unchanged(spark):
 
 
 def test_flatten_nested_null_struct_gives_nulls(spark):
+    # A made-up nested patient record without encounter and contact parts.
     nested = spark.createDataFrame(
         [(1, "site_beta/e.json", "P9", ("Ana", "Lee"), "1990-01-01", "F", "A+", None, None)], NESTED_SCHEMA
     )
