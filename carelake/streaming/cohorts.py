@@ -16,6 +16,7 @@ def run_high_risk(
     known_ids: DataFrame,
     sink: str,
     checkpoint: str,
+    trigger: dict | None = None,
 ):
     """Append each known patient once, as soon as a high HbA1c and a pathogenic variant were seen.
 
@@ -25,12 +26,18 @@ def run_high_risk(
     appended unless an earlier batch already did.
     """
     high_lab = labs_stream.filter(
-        (F.lower(F.col("test_name")) == "hba1c") & (nan_to_null(F.col("test_value")) > 7.0) & F.col("patient_ref").isNotNull()
+        (F.lower(F.col("test_name")) == "hba1c")
+        & (nan_to_null(F.col("test_value")) > 7.0)
+        & F.col("patient_ref").isNotNull()
     ).select(F.col("patient_ref").alias("patient_id"), F.lit(1).alias("lab"), F.lit(0).alias("variant"))
     pathogenic = variants_stream.filter(passes_significance() & F.col("patient_ref").isNotNull()).select(
         F.col("patient_ref").alias("patient_id"), F.lit(0).alias("lab"), F.lit(1).alias("variant")
     )
-    seen = high_lab.unionByName(pathogenic).groupBy("patient_id").agg(F.max("lab").alias("lab"), F.max("variant").alias("variant"))
+    seen = (
+        high_lab.unionByName(pathogenic)
+        .groupBy("patient_id")
+        .agg(F.max("lab").alias("lab"), F.max("variant").alias("variant"))
+    )
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -41,4 +48,4 @@ def run_high_risk(
             ready = ready.join(earlier.select("patient_id"), "patient_id", "left_anti")
         write_epoch(ready, sink, epoch_id)
 
-    return run_available(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return run_available(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 EPOCH_COL = "epoch"
 
 
-def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream the parquet files of table ``name`` in ``source_dir`` (``<name>.parquet``).
 
     New files landing in the folder under the same name pattern are picked up
@@ -64,8 +66,20 @@ def row_key(*cols: Column) -> Column:
     return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
-def run_available(stream_writer, checkpoint: str):
-    """Start a query that processes everything available now, then wait for it."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(
+    stream_writer,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Start a streaming query with its checkpoint.
+
+    Without ``trigger`` it processes everything available now and returns once
+    done. With a trigger such as ``{"processingTime": "1 minute"}`` it keeps
+    running and the started query is returned for the caller to manage.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -21,6 +21,7 @@ def run_variant_filter(
     received: str,
     checkpoint: str,
     watermark: str | None = None,
+    trigger: dict | None = None,
 ):
     """Append distinct confident pathogenic variants and per-batch funnel counters.
 
@@ -55,8 +56,8 @@ def run_variant_filter(
     def count_in(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.agg(F.count(F.lit(1)).alias("rows_in")), received, epoch_id)
 
-    main = run_available(distinct.writeStream.foreachBatch(handle), f"{checkpoint}/filter")
-    counts = run_available(variants_stream.writeStream.foreachBatch(count_in), f"{checkpoint}/received")
+    main = run_available(distinct.writeStream.foreachBatch(handle), f"{checkpoint}/filter", trigger)
+    counts = run_available(variants_stream.writeStream.foreachBatch(count_in), f"{checkpoint}/received", trigger)
     return main, counts
 
 
@@ -66,8 +67,8 @@ def funnel_from_counters(spark, counters: str, received: str, dataset: str = "ge
     r = read_epochs(spark, received)
     if c is None or r is None:
         raise ValueError("no variant batches processed yet")
-    totals = c.agg(*[F.sum(n).cast("bigint").alias(n) for n in
-                     ("distinct_rows", "non_pathogenic_removed", "low_confidence_removed", "low_depth_removed", "rows_out")])
+    names = ("distinct_rows", "non_pathogenic_removed", "low_confidence_removed", "low_depth_removed", "rows_out")
+    totals = c.agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
     rows_in = r.agg(F.sum("rows_in").cast("bigint").alias("rows_in"))
     # Two single-row aggregates become one row through a keyed join on a constant.
     both = totals.withColumn("_k", F.lit(1)).join(rows_in.withColumn("_k", F.lit(1)), "_k")

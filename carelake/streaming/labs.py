@@ -16,14 +16,21 @@ from carelake.streaming.common import read_epochs, read_parquet_or_none, run_ava
 LAB_BUCKETS = 64
 
 
-def run_lab_flags(labs_stream: DataFrame, ranges: DataFrame, sink: str, checkpoint: str):
+def run_lab_flags(
+    labs_stream: DataFrame,
+    ranges: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Append every received lab row, flagged, to ``sink`` exactly once.
 
     The flag is a stream-static join against the broadcast range table; the
     file sink and checkpoint together make restarts lose and repeat nothing.
     """
     flagged = flag_labs(labs_stream, ranges)
-    return run_available(flagged.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    writer = flagged.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return run_available(writer, checkpoint, trigger)
 
 
 def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: int, buckets: int = LAB_BUCKETS) -> None:
@@ -58,17 +65,28 @@ def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: i
 
 
 def run_latest_lab_results(
-    labs_stream: DataFrame, target: str, staging: str, checkpoint: str, buckets: int = LAB_BUCKETS
+    labs_stream: DataFrame,
+    target: str,
+    staging: str,
+    checkpoint: str,
+    buckets: int = LAB_BUCKETS,
+    trigger: dict | None = None,
 ):
     """Keep ``target`` holding one current row per lab accession as batches arrive."""
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         merge_latest(batch.sparkSession, batch, target, staging, epoch_id, buckets)
 
-    return run_available(labs_stream.writeStream.foreachBatch(upsert), checkpoint)
+    return run_available(labs_stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
-def run_critical_alerts(labs_stream: DataFrame, ranges: DataFrame, sink: str, checkpoint: str):
+def run_critical_alerts(
+    labs_stream: DataFrame,
+    ranges: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """One alert per lab_id: its earliest-received critical version, raised once.
 
     Within a batch the earliest critical version per lab_id is found by
@@ -87,10 +105,15 @@ def run_critical_alerts(labs_stream: DataFrame, ranges: DataFrame, sink: str, ch
             first = first.join(earlier.select("lab_id"), "lab_id", "left_anti")
         write_epoch(first, sink, epoch_id)
 
-    return run_available(critical.writeStream.foreachBatch(emit), checkpoint)
+    return run_available(critical.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
-def run_daily_lab_volume(labs_stream: DataFrame, target: str, checkpoint: str):
+def run_daily_lab_volume(
+    labs_stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Running rows, value count and value sum per (collection day, test).
 
     No watermark: late rows received months after collection must still update
@@ -114,4 +137,4 @@ def run_daily_lab_volume(labs_stream: DataFrame, target: str, checkpoint: str):
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return run_available(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return run_available(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)

@@ -11,7 +11,13 @@ from carelake.streaming.common import run_available, write_epoch
 SITE_CSV_KIND = "site_patients_csv"
 
 
-def run_landing_ingest(landing_stream: DataFrame, rows_sink: str, encodings_sink: str, checkpoint: str):
+def run_landing_ingest(
+    landing_stream: DataFrame,
+    rows_sink: str,
+    encodings_sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Parse newly landed site CSV files and append their rows; record each file's encoding.
 
     A file is new when its path has not been processed: the path set is kept
@@ -25,4 +31,4 @@ def run_landing_ingest(landing_stream: DataFrame, rows_sink: str, encodings_sink
         write_epoch(with_encoding(files).select("path", "encoding", "encoding_fixed"), encodings_sink, epoch_id)
         files.unpersist()
 
-    return run_available(new_files.writeStream.foreachBatch(ingest), checkpoint)
+    return run_available(new_files.writeStream.foreachBatch(ingest), checkpoint, trigger)

@@ -11,7 +11,14 @@ from carelake.sources.tables import PATIENT_COLUMNS
 from carelake.streaming.common import read_epochs, row_key, run_available, write_epoch
 
 
-def run_site_quality(site_stream: DataFrame, refined: str, counters: str, received: str, checkpoint: str):
+def run_site_quality(
+    site_stream: DataFrame,
+    refined: str,
+    counters: str,
+    received: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
     """Clean arriving site lines, append them to the refined table and count per dataset.
 
     A line equal (all eleven columns, nulls equal) to one seen earlier in its
@@ -35,8 +42,8 @@ def run_site_quality(site_stream: DataFrame, refined: str, counters: str, receiv
     def count_in(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows_in")), received, epoch_id)
 
-    main = run_available(distinct.writeStream.foreachBatch(handle), f"{checkpoint}/clean")
-    counts = run_available(lines.writeStream.foreachBatch(count_in), f"{checkpoint}/received")
+    main = run_available(distinct.writeStream.foreachBatch(handle), f"{checkpoint}/clean", trigger)
+    counts = run_available(lines.writeStream.foreachBatch(count_in), f"{checkpoint}/received", trigger)
     return main, counts
 
 

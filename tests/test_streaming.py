@@ -164,3 +164,22 @@ def test_landing_ingest_each_file_once(spark, sf0001, scratch_dir):
     files = spark.read.parquet(os.path.join(sf0001, "landing_files.parquet")).filter(F.col("kind") == "site_patients_csv")
     cols = ["path", "line_number", "patient_id", "site"]
     assert rows_set(read_epochs(spark, rows).drop(EPOCH_COL), cols) == rows_set(parse_patient_csv(files), cols)
+
+
+def test_lab_flags_run_continuously_with_a_trigger(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    parts = split_table(sf0001, "lab_results", "received_at", scratch_dir, parts=2)
+    ranges = spark.read.parquet(os.path.join(sf0001, "lab_ranges.parquet"))
+    sink, ckpt = f"{scratch_dir}/flags", f"{scratch_dir}/ckpt"
+    land(parts, src, 1)
+    query = sl.run_lab_flags(table_stream(spark, src, "lab_results"), ranges, sink, ckpt,
+                             trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        land(parts, src, 2, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    labs = spark.read.parquet(os.path.join(sf0001, "lab_results.parquet"))
+    assert spark.read.parquet(sink).count() == labs.count()
