@@ -34,20 +34,20 @@ def unify_patient_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def chart_high_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk cohort counts in unified rows by stored sex and top sites, plus patients."""
-    i = JobInputs(spark, source_dir)
+    i = JobInputs(spark, source_dir, share=True)
     per_patient = i.unified_counts.join(i.high_risk, "patient_id", "left_semi")
     return co.cohort_summary(i.high_risk, i.refined, per_patient)
 
 
 def high_risk_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct high-risk patients per site and per consistent sex."""
-    i = JobInputs(spark, source_dir)
+    i = JobInputs(spark, source_dir, share=True)
     return co.cohort_by_site_and_sex(i.high_risk, i.refined_rows)
 
 
 def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per child table: rows, rows without a key, and rows/patients unknown to the patient table."""
-    i = JobInputs(spark, source_dir)
+    i = JobInputs(spark, source_dir, share=True)
     t = i.tables
     parts = [
         co.orphan_rows("diagnoses", t.diagnoses, "patient_id", i.known_ids),

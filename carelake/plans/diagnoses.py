@@ -59,7 +59,7 @@ def approx_patients_per_chapter(spark: SparkSession, source_dir: str) -> DataFra
 
 def chapters_by_age_group(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
     """Distinct known patients per (chapter, age band); a patient counts in each of its bands."""
-    i = JobInputs(spark, source_dir)
+    i = JobInputs(spark, source_dir, share=True)
     pairs = _pairs(i)
     bands = with_age(i.refined_rows.select("patient_id", "date_of_birth"), as_of).select(
         "patient_id", "age_group"

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.context import checkpoint_dir
 from carelake.operators import cohorts as co
 from carelake.operators import patients as pt
 from carelake.operators.genomics import pathogenic_patients
@@ -20,15 +21,28 @@ from carelake.sources.tables import Tables
 
 
 class JobInputs:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    """Shared inputs of one job.
+
+    With ``share=True`` the refined patient rows are checkpointed once to the
+    session's ``spark.checkpoint.dir`` when first used. Jobs that read them in
+    several branches then dedup the patient sources once: each branch prunes
+    different columns, so Spark could not reuse one shuffle for all of them.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, share: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.tables = Tables(spark, source_dir)
+        self.share = share
 
     @cached_property
     def refined_rows(self) -> DataFrame:
         """Refined patient rows with their file position ``line_no``."""
-        return pt.refined_patient_rows(self.tables.site_patients, self.tables.nested_patients)
+        rows = pt.refined_patient_rows(self.tables.site_patients, self.tables.nested_patients)
+        if self.share:
+            checkpoint_dir(self.spark)
+            rows = rows.checkpoint(eager=True)
+        return rows
 
     @cached_property
     def refined(self) -> DataFrame:

@@ -40,7 +40,8 @@ def convert_patient_json(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_summary(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
-    return demo.patient_summary(refined_rows(spark, source_dir), as_of)
+    """Age band, sex and site counts of the refined patient rows, stacked in one table."""
+    return demo.patient_summary(JobInputs(spark, source_dir, share=True).refined_rows, as_of)
 
 
 def age_distribution(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
