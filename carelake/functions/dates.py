@@ -26,12 +26,15 @@ _LAYOUTS = {
     "DD/MM/YYYY": (r"^\d{2}/\d{2}/\d{4}\z", _DMY),
     "YYYY-MM-DD HH:MM:SS": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", _YMDHIS),
     "YYYY-MM-DDTHH:MM:SS": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", _YMDHIS),
+    "YYYY-MM-DDTHH:MM": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z", {**_YMD, "h": (12, 2), "i": (15, 2)}),
 }
 
 # Birth-date layouts of the demographic reports: ISO first, then month-first.
 REPORT_DATE_FORMATS = ("YYYY-MM-DD", "MM/DD/YYYY", "MM-DD-YYYY", "DD-MM-YYYY", "DD/MM/YYYY")
 # Layouts of the date rewrite for patient files: ISO first, then day-first.
 DAY_FIRST_DATE_FORMATS = ("YYYY-MM-DD", "DD-MM-YYYY", "DD/MM/YYYY")
+# Admission and discharge time layouts of patient records.
+ENCOUNTER_TIME_FORMATS = ("YYYY-MM-DD HH:MM:SS", "YYYY-MM-DDTHH:MM", "YYYY-MM-DD")
 # Lab collection-time layouts.
 COLLECTION_TIME_FORMATS = ("YYYY-MM-DD", "YYYY-MM-DD HH:MM:SS", "YYYY-MM-DDTHH:MM:SS", "MM/DD/YYYY")
 

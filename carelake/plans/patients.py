@@ -10,6 +10,7 @@ from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.functions.dates import DAY_FIRST_DATE_FORMATS, format_date, parse_date
 from carelake.functions.text import null_if_token, source_system
 from carelake.operators import demographics as demo
+from carelake.operators import encounters as enc
 from carelake.operators import patients as pt
 from carelake.sources.nested import flatten_patient_records
 from carelake.plans.inputs import JobInputs
@@ -240,3 +241,8 @@ SELECT record_no, patientID AS patient_id, name.given AS first_name, name.family
        contact.phone AS contact_phone, contact.email AS contact_email, encounter.facility AS site
 FROM nested_patients
 """
+
+
+def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient: admissions, and admissions within 30 days after an earlier discharge."""
+    return enc.readmissions(JobInputs(spark, source_dir).refined_rows)
