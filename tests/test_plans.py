@@ -19,7 +19,7 @@ BATCH_JOBS = [
     genomics.variant_hotspots, genomics.patient_variant_burden, genomics.pathogenic_carriers_per_gene,
     labs.lab_flagged_data, labs.lab_statistics, labs.lab_trends, labs.chart_lab_series, labs.latest_lab_results,
     labs.lab_flag_rates_by_site, labs.critical_results_per_patient, labs.lab_result_corrections,
-    labs.late_lab_arrivals, quality.null_cells_per_column, quality.detect_anomalies,
+    labs.late_lab_arrivals, quality.null_cells_per_column, quality.detect_anomalies, patients.readmissions,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
