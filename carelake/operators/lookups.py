@@ -68,8 +68,9 @@ def with_range_label(
     """Attach the first matching range's label to every row of ``df``.
 
     Small range tables become one CASE expression (no join, no shuffle). Above
-    ``MAX_INLINE_RANGES`` the ranges are joined on the range condition and the
-    lowest ordinal per row wins, which needs a unique ``row_key``.
+    ``MAX_INLINE_RANGES`` the ranges are equi-joined on the code's first code
+    point and filtered by the range condition; the lowest ordinal per row wins,
+    which needs a unique ``row_key``.
     """
     parsed = parse_code_ranges(chapters)
     ordered = parsed.select("range_start", "range_end", label_col, "range_ordinal").orderBy("range_ordinal")
@@ -79,8 +80,18 @@ def with_range_label(
         return df.withColumn(out_col, range_label(F.col(code_col), ranges, default))
     if row_key is None:
         raise ValueError("a unique row_key is needed to map codes against a large range table")
-    r = parsed.select("range_start", "range_end", F.col(label_col).alias("_label"), "range_ordinal")
-    cond = (F.col(code_col) >= F.col("range_start")) & (F.col(code_col) <= F.col("range_end"))
+    # A code inside [start, end] starts with a code point between those of start
+    # and end, so each range is listed under each such first code point and the
+    # join gets an equality key; the exact range test stays as a residual condition.
+    r = parsed.select(
+        "range_start",
+        "range_end",
+        F.col(label_col).alias("_label"),
+        "range_ordinal",
+        F.explode(F.sequence(F.ascii("range_start"), F.ascii("range_end"))).alias("_first"),
+    )
+    code = F.col(code_col)
+    cond = (F.ascii(code) == F.col("_first")) & (code >= F.col("range_start")) & (code <= F.col("range_end"))
     best = (
         df.select(row_key, code_col)
         .join(r, cond, "inner")

@@ -126,3 +126,28 @@ def test_hotspot_gene_without_frequencies_is_kept(spark):
     assert set(got) == {"A", "B"}
     assert got["A"].variant_count == 0 and got["A"].mean_allele_frequency is None and got["A"].p25 is None
     assert got["B"].variant_count == 2
+
+
+def test_large_range_tables_use_the_join_path(spark, monkeypatch):
+    from carelake.operators import lookups
+
+    codes = ["E11.9", "E89", "E89.0", "U07.1", None, "D49", "A00"]
+    dx_rows = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "diagnosis_id bigint, icd10_code string")
+    inline = {r.diagnosis_id: r.chapter_name for r in dx.map_chapters(dx_rows, chapters(spark)).collect()}
+    monkeypatch.setattr(lookups, "MAX_INLINE_RANGES", 0)
+    joined = {r.diagnosis_id: r.chapter_name for r in dx.map_chapters(dx_rows, chapters(spark)).collect()}
+    assert joined == inline
+
+
+def test_large_range_join_has_an_equality_key(spark, monkeypatch):
+    import contextlib
+    import io
+
+    from carelake.operators import lookups
+
+    monkeypatch.setattr(lookups, "MAX_INLINE_RANGES", 0)
+    dx_rows = spark.createDataFrame([(1, "E11")], "diagnosis_id bigint, icd10_code string")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        dx.map_chapters(dx_rows, chapters(spark)).explain()
+    assert "NestedLoop" not in out.getvalue() and "CartesianProduct" not in out.getvalue()
