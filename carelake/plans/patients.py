@@ -245,4 +245,4 @@ FROM nested_patients
 
 def readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient: admissions, and admissions within 30 days after an earlier discharge."""
-    return enc.readmissions(JobInputs(spark, source_dir).refined_rows)
+    return enc.readmissions(JobInputs(spark, source_dir, share=True).refined_rows)
