@@ -62,3 +62,12 @@ def test_readmissions_on_tables(spark, sf001):
     refined = clean_and_merge_patients(spark, sf001).toPandas()
     rows = list(zip(refined.patient_id, refined.admission_dt, refined.discharge_dt))
     assert {r.patient_id: (r.admissions, r.readmissions) for r in job(spark, sf001).collect()} == brute_force(rows)
+
+
+def test_blocks_and_days_agree(spark, sf001):
+    from carelake.plans.patients import refined_rows
+
+    rows = refined_rows(spark, sf001)
+    by_day = sorted(tuple(r) for r in readmissions(rows, block_days=1).collect())
+    by_block = sorted(tuple(r) for r in readmissions(rows, block_days=7).collect())
+    assert by_day == by_block
