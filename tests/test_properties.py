@@ -42,8 +42,8 @@ def test_variant_filter_and_funnel(spark, rows, parts):
     data = [(p, g, s, a, d, "chr1", pos, "A", "T", "S", T0) for p, g, s, a, d, pos in rows]
     df = spark.createDataFrame(data, VARIANT_SCHEMA).repartition(parts)
     distinct = {key(r): r for r in data}
-    want = sorted(k for k, r in distinct.items() if all(passes(r[2], r[3], r[4])))
-    got = sorted(key(tuple(r)) for r in gx.filter_variants(df).collect())
+    want = sorted((k for k, r in distinct.items() if all(passes(r[2], r[3], r[4]))), key=repr)
+    got = sorted((key(tuple(r)) for r in gx.filter_variants(df).collect()), key=repr)
     assert got == want
     f = gx.filter_funnel(df).collect()[0]
     labels = [passes(r[2], r[3], r[4]) for r in distinct.values()]
