@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import texts
@@ -125,6 +125,10 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
+def _near(value: Column, part: int, flips: list[int]) -> Column:
+    return F.transform(F.array(*map(F.lit, flips)), lambda flip: F.struct(F.lit(part).alias("part"), value.bitwiseXOR(flip).alias("value")))
+
+
 def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     """All pairs of rows of ``prints`` (``fingerprint``, distinct, and ``id``) at ``distance`` bits or fewer: ``id``, ``other``."""
 
@@ -145,8 +149,7 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         value = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in group))))
         flips = [_signed(sum(1 << b for b in some)) for t in range(threshold + 1) for some in combinations(group, t)]
         own.append(F.struct(F.lit(k).alias("part"), value.alias("value")))
-        near = F.transform(F.array(*map(F.lit, flips)), lambda flip, v=value: v.bitwiseXOR(flip))
-        probes.append(F.transform(near, lambda v, k=k: F.struct(F.lit(k).alias("part"), v.alias("value"))))
+        probes.append(_near(value, k, flips))
     index = prints.select(F.col("fingerprint").alias("print"), F.col("id").alias("other"), F.inline(F.array(*own)))
     probe = prints.select("fingerprint", "id", F.inline(F.concat(*probes)))
     close = (F.col("id") < F.col("other")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("print"))) <= distance)
