@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import chat, decontaminate, simhash, urls
+from carelake.llm import chat, decontaminate, neighbours, quality, simhash, urls
 
 #: What the crawl keeps and leaves out, by host and path.
 URL_RULES = (
@@ -50,3 +50,26 @@ def chat_training_digests(turns: DataFrame) -> DataFrame:
     """Format conversations for training and digest what a reader of the result gets back, per conversation."""
     turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     return chat.chat_digests(chat.format_chats(chat.as_parts(turns)))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+#: Documents that score lower are left out.
+QUALITY_THRESHOLD = 0.3
+
+
+def held_out(id: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training: one in five by the CRC-32 of its id."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from the labels that aren't held out."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = quality.learn(documents, _table(spark, source_dir, "labels").where(~held_out()))
+    scored = quality.score(documents, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
