@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import chat, decontaminate, neighbours, quality, simhash, urls
+from carelake.llm import chat, decontaminate, lines, neighbours, quality, simhash, urls
 
 #: What the crawl keeps and leaves out, by host and path.
 URL_RULES = (
@@ -73,3 +73,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality.learn(documents, _table(spark, source_dir, "labels").where(~held_out()))
     scored = quality.score(documents, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how many of its lines repeat earlier ones, and a digest of what stays."""
+    found = lines.dedup_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
