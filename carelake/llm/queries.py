@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import chat, decontaminate, lines, neighbours, quality, simhash, urls
+from carelake.llm import chat, decontaminate, lines, neighbours, quality, repeats, sentencepiece, simhash, urls
 
 #: What the crawl keeps and leaves out, by host and path.
 URL_RULES = (
@@ -79,3 +81,27 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many of its lines repeat earlier ones, and a digest of what stays."""
     found = lines.dedup_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether these decode to its text."""
+    encoded = sentencepiece.encode(_table(spark, source_dir, "documents").select("doc_id", "text"), piece_model())
+    decoded = sentencepiece.decode(encoded, piece_model())
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
+def repeated_byte_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the bytes in strings of 400 bytes that the corpus has more than once, and a digest of the others."""
+    found = repeats.cut_repeated_bytes(_table(spark, source_dir, "documents").select("doc_id", "text"), window=400)
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", repeats.kept_digest().alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the words in passages of 20 words that stand earlier in the corpus, and a digest of the others."""
+    found = repeats.cut_repeated_words(_table(spark, source_dir, "documents").select("doc_id", "text"), window=20)
+    return found.select("doc_id", "cut.n_words", "cut.n_removed", repeats.kept_digest().alias("kept_sha256"))
