@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from carelake.llm import texts
 from carelake.llm.components import stored
 
-#: Up to so many documents' lists of runs are broadcast to the documents; more are joined by shuffling.
-BROADCAST_ROWS = 100_000
 RUNS = "array<struct<key:bigint,whole:bigint,start:int,n:int,inner:boolean>>"
 
 
@@ -128,11 +126,6 @@ def _find_windows(window: int, unit: str) -> Callable[[Column, Column], Column]:
     return windows
 
 
-def _beside(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Join a stored table of one row per document to the documents."""
-    return documents.join(F.broadcast(lists) if lists.count() <= BROADCAST_ROWS else lists, "doc", how)
-
-
 def with_repeats(documents: DataFrame, window: int, unit: str, keep_first: bool, text: str, id: str) -> DataFrame:
     """Add ``doc`` and ``repeats``: where windows start that stand elsewhere too, as runs of ``start`` and ``n``, or null.
 
@@ -150,14 +143,14 @@ def with_repeats(documents: DataFrame, window: int, unit: str, keep_first: bool,
 
     # One of each set of equal runs stands for all when single windows are compared.
     listed = stored(runs.where("look").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeat_edges")
-    near = _beside(source.select("doc", text), listed, "inner")
+    near = source.select("doc", text).join(listed, "doc")
     windows = near.select("doc", F.inline(_find_windows(window, unit)(F.col(text), F.col("runs"))))
     alike = Window.partitionBy("hash")
     repeated = F.min(place).over(alike) != place if keep_first else F.count("*").over(alike) > 1
     single = windows.withColumn("repeated", repeated).where("repeated").select("doc", "start", F.lit(1).alias("n"))
     found = runs.where("full").select("doc", "start", "n").unionAll(single)
     found = stored(found.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats")), "repeats")
-    return _beside(source.drop("repeats"), found, "left")
+    return source.drop("repeats").join(found, "doc", "left")
 
 
 def _covered(runs: pa.Array, borders: np.ndarray, window: int) -> np.ndarray:

@@ -8,7 +8,6 @@ from collections import Counter
 
 import pytest
 
-from carelake.llm import repeats
 from carelake.llm.repeats import cut_repeated_bytes, cut_repeated_words
 
 
@@ -33,9 +32,8 @@ def covered(n, starts, window):
     return gone
 
 
-@pytest.mark.parametrize(("seed", "window", "most"), [(1, 40, 100_000), (2, 33, 0), (3, 7, 0)])
-def test_bytes(spark, monkeypatch, seed, window, most):
-    monkeypatch.setattr(repeats, "BROADCAST_ROWS", most)
+@pytest.mark.parametrize(("seed", "window"), [(1, 40), (2, 33), (3, 7)])
+def test_bytes(spark, seed, window):
     docs = corpus(seed)
     data = [(t or "").encode() for t in docs]
     seen = Counter(d[k : k + window] for d in data for k in range(len(d) - window + 1))
