@@ -8,7 +8,7 @@ arrays as JSON text).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Medication keys that become their own columns, in column order.
@@ -36,6 +36,12 @@ def classify_payloads(records: DataFrame, payload: str = "payload") -> DataFrame
     return records.withColumn("payload_kind", kind)
 
 
+def _shortest(text: Column, value: Column) -> Column:
+    """A number as its shortest decimal text (500.0 and 5e2 as 500); anything else as ``text``."""
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(number, F.regexp_replace(F.try_variant_get(value, "$", "string"), r"\.0$", "")).otherwise(text)
+
+
 def parse_medication_payloads(records: DataFrame, keys=MEDICATION_KEYS, payload: str = "payload") -> DataFrame:
     """One row per payload that is a JSON object, with one text column per key.
 
@@ -43,7 +49,9 @@ def parse_medication_payloads(records: DataFrame, keys=MEDICATION_KEYS, payload:
     invalid payloads are dropped here; ``quarantined_payloads`` returns the invalid ones.
     """
     classified = classify_payloads(records, payload).filter(F.col("payload_kind") == "object")
-    m = F.from_json(F.col(payload), "map<string,string>")
+    texts = F.from_json(F.col(payload), "map<string,string>")
+    values = F.from_json(F.col(payload), "map<string,variant>")
+    m = F.transform_values(texts, lambda k, text: _shortest(text, F.try_element_at(values, k)))
     passthrough = [c for c in records.columns if c != payload]
     key_list = F.array(*[F.lit(k) for k in keys])
     return classified.select(

@@ -34,6 +34,11 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
+def _nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because the path has no data yet, and not for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     """Write one micro-batch's output to its own folder; a replay overwrites it."""
     df.write.mode("overwrite").parquet(f"{path}/{EPOCH_COL}={epoch_id}")
@@ -46,7 +51,9 @@ def read_epochs(spark: SparkSession, path: str, schema=None, before: int | None
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(f"{path}/{EPOCH_COL}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_there(error):
+            raise
         return None
     if before is not None:
         df = df.filter(F.col(EPOCH_COL) < before)
@@ -57,7 +64,9 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _nothing_there(error):
+            raise
         return None
 
 

@@ -33,28 +33,44 @@ def run_lab_flags(
     return run_available(writer, checkpoint, trigger)
 
 
+def _keep_bucket_count(spark, staging: str, buckets: int) -> None:
+    """Note the table's bucket count beside it on first use, and refuse another later: rows would be looked for in the wrong bucket."""
+    noted = read_parquet_or_none(spark, f"{staging}/buckets")
+    if noted is None:
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{staging}/buckets")
+    elif (used := noted.first()["buckets"]) != buckets:
+        raise ValueError(f"the lab table has {used} buckets, not {buckets}; write it anew to change their number")
+
+
 def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: int, buckets: int = LAB_BUCKETS) -> None:
     """Upsert a batch into the bucketed lab table: newest ``received_at`` per lab_id wins.
 
     Only buckets present in the batch are read and rewritten (dynamic partition
     overwrite). The merged buckets are first written to a per-epoch staging
-    folder, so the target is never read and overwritten by the same job and a
-    replayed batch produces the same table.
+    folder, and then noted as complete with a digest of the batch. If a run stops
+    while it replaces buckets of the target, the replayed batch takes the staged
+    buckets again and doesn't merge with a target that lacks some.
     """
+    _keep_bucket_count(spark, staging, buckets)
     bucket = F.pmod(F.xxhash64("lab_id"), F.lit(buckets)).cast("int")
     incoming = latest_versions(batch).withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
+    per_bucket = incoming.groupBy("bucket").agg(F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias("digest")).collect()
+    if not per_bucket:
         return
-    existing = read_parquet_or_none(spark, target)
-    if existing is None:
-        merged = incoming
-    else:
-        current = existing.filter(F.col("bucket").isin(touched)).drop("bucket")
-        merged = latest_versions(current.unionByName(incoming.drop("bucket"))).withColumn("bucket", bucket)
-    stage = f"{staging}/epoch={epoch_id}"
-    # One task writes each bucket, so a bucket is one file, not one per task.
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
+    touched = [r["bucket"] for r in per_bucket]
+    digest = str(sum(r["digest"] for r in per_bucket))
+    stage, complete = f"{staging}/epoch={epoch_id}", f"{staging}/complete/epoch={epoch_id}"
+    noted = read_parquet_or_none(spark, complete)
+    if noted is None or noted.first()["digest"] != digest:
+        existing = read_parquet_or_none(spark, target)
+        if existing is None:
+            merged = incoming
+        else:
+            current = existing.filter(F.col("bucket").isin(touched)).drop("bucket")
+            merged = latest_versions(current.unionByName(incoming.drop("bucket"))).withColumn("bucket", bucket)
+        # One task writes each bucket, so a bucket is one file, not one per task.
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
+        spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite").parquet(complete)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")

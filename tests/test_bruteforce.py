@@ -66,6 +66,8 @@ def test_medication_json_matches_json_module(spark, sf001):
             return v
         if isinstance(v, (dict, list)):
             return json.dumps(v, separators=(",", ":"))
+        if isinstance(v, float) and v.is_integer():
+            return str(int(v))
         return json.dumps(v)
 
     want, invalid = {}, set()
