@@ -24,6 +24,9 @@ MOST_BITS = 10
 #: Up to so many line numbers are broadcast (8 bytes each); more are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
+#: Most near copies differ in a few letters, which a narrow band finds at once; only the others need a wide one.
+ALIKE = "levenshtein(left, right, least(most, 16)) >= 0 or (most > 16 and levenshtein(left, right, most) >= 0)"
+
 
 def normalised(line: Column) -> Column:
     """Lower case, white space as single spaces, none at the ends."""
@@ -51,7 +54,7 @@ def with_simhash(lines: DataFrame, *keys: str) -> DataFrame:
 def _lines(documents: DataFrame, text: str) -> DataFrame:
     """``doc``, ``at`` and ``line`` (normalised) of every line with anything but white space."""
     lines = documents.select(F.col("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "raw"))
-    return lines.select("doc", "at", normalised(F.col("raw")).alias("line")).where("line != ''").withColumn("id", F.xxhash64("line"))
+    return lines.select("doc", "at", normalised(F.col("raw")).alias("line")).where("line != ''").withColumns({"id": F.xxhash64("line"), "size": F.length("line")})
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: float) -> DataFrame:
@@ -65,7 +68,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: floa
     )
     most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
     near = F.abs(F.length("left") - F.length("right")) <= most
-    return both.withColumn("most", most).where(near).where("levenshtein(left, right, most) >= 0").select("a", "b")
+    return both.withColumn("most", most).where(near).where(ALIKE).select("a", "b")
 
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -82,29 +85,31 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text
     Rows without an id come first in order.
     """
     source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
-    lines = stored(with_simhash(_lines(source, text), "doc", "at", "id"), "lines")
+    lines = stored(with_simhash(_lines(source, text), "doc", "at", "id", "size"), "lines")
 
     value = F.col("print")
     masks = [a | b for a, b in combinations(BLOCKS, 2)]
     keys = [F.xxhash64(F.lit(k), value.bitwiseAND(F.lit(m if m < 1 << 63 else m - (1 << 64)))) for k, m in enumerate(masks)]
-    alike = lines.where("print is not null").groupBy("id").agg(F.min("print").alias("print")).select("id", "print", F.explode(F.array(*keys)).alias("key"))
+    alike = lines.where("print is not null").groupBy("id").agg(F.min("print").alias("print"), F.min("size").alias("size")).select("id", "print", "size", F.explode(F.array(*keys)).alias("key"))
     shared = Window.partitionBy("key")
-    alike = alike.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "print")).over(shared)}).where("n > 1")
+    alike = alike.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "print", "size")).over(shared)}).where("n > 1")
     alike = stored(alike.drop("n"), "line_candidates")
 
-    def close(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
+    def close(print_: str, size: str) -> Column:
+        """Few bits apart, and of lengths that the similarity allows."""
+        lengths = F.least("size", size) >= F.greatest("size", size) * similarity - 1
+        return (F.bit_count(F.col("print").bitwiseXOR(F.col(print_))) <= MOST_BITS) & lengths
 
     # First each line with the least one that shares its blocks: as many pairs as lines, however large the group.
-    first = alike.where((F.col("id") != F.col("least.id")) & close("print", "least.print"))
+    first = alike.where((F.col("id") != F.col("least.id")) & close("least.print", "least.size"))
     links = stored(_similar(first.select(F.col("id").alias("a"), F.col("least.id").alias("b")), source, text, similarity), "line_links")
     groups = connect(links, "line_groups")
     # Then all pairs of lines that this left in different groups.
-    grouped = alike.join(groups, alike.id == groups.node, "left").select("key", "id", "print", F.coalesce("component", "id").alias("group"))
+    grouped = alike.join(groups, alike.id == groups.node, "left").select("key", "id", "print", "size", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     grouped = stored(grouped.join(mixed, "key"), "line_rest")
-    other = grouped.select("key", F.col("id").alias("b"), F.col("print").alias("other"), F.col("group").alias("beside"))
-    rest = grouped.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("beside")) & close("print", "other"))
+    other = grouped.select("key", F.col("id").alias("b"), F.col("print").alias("other"), F.col("size").alias("length"), F.col("group").alias("beside"))
+    rest = grouped.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("beside")) & close("other", "length"))
     more = _similar(rest.select(F.col("id").alias("a"), "b"), source, text, similarity)
     groups = connect(links.unionAll(more), "line_groups")
 
