@@ -175,6 +175,9 @@ def decode(encoded: DataFrame, model_file: str, into: str = "decoded") -> DataFr
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         data = shared.value
         for batch in batches:
-            yield pa.array([None if t is None else b"".join(map(data.__getitem__, t)).decode(errors="replace")[1:] for t in batch.to_pylist()], pa.string())
+            # Text by text: the ids of a whole batch would fill the memory as Python numbers.
+            ends, ids = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
+            parts = zip(ends[:-1], ends[1:], batch.is_valid().to_pylist(), strict=True)
+            yield pa.array([b"".join(map(data.__getitem__, ids[a:b].tolist())).decode(errors="replace")[1:] if there else None for a, b, there in parts], pa.string())
 
     return encoded.withColumn(into, texts("tokens"))
