@@ -5,7 +5,10 @@ windows of a corpus would shuffle several times its size, so windows are first
 gathered into runs: each takes the smallest hash of the short grams in it as its
 key, and neighbours with one key form a run. Equal windows have equal keys. Runs
 that are equal as a whole repeat throughout; only where runs share a key but
-differ, at the edges of a repeat, are the single windows compared.
+differ, at the edges of a repeat, is more compared. Long runs are first cut into
+parts by their distance from the key's gram. A part whose middle, which all its
+windows share, stands nowhere else has no repeats, and equal parts repeat
+throughout. That leaves few single windows to compare.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ def _word_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return texts.prefix_sums(texts.word_hashes(data, starts, ends)), borders
 
 
-UNITS: dict[str, tuple[Callable, int]] = {"byte": (_byte_units, 32), "word": (_word_units, 4)}
+#: How to cut texts into units, the units of a gram, and the windows of a part (none: runs are too short for parts).
+UNITS: dict[str, tuple[Callable, int, int | None]] = {"byte": (_byte_units, 32, 24), "word": (_word_units, 4, None)}
 
 
 def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -100,12 +104,16 @@ def _find_runs(window: int, unit: str) -> Callable[[Column], Column]:
     return runs
 
 
-def _find_windows(window: int, unit: str) -> Callable[[Column, Column], Column]:
-    """Hash and start of every window of the given runs of a text."""
+def _each_run(unit: str, names: list[str], find: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[list[np.ndarray], np.ndarray]]) -> Callable[[Column, Column], Column]:
+    """A function of a text and its runs: what ``find`` gives for the windows of these runs, and ``start``.
+
+    ``find`` takes the sums of the units, the place of each window and the number
+    of its run. It returns the columns ``names``, and the window that each row begins at.
+    """
     cut = UNITS[unit][0]
 
-    @F.arrow_udf("array<struct<hash:bigint,start:int>>")
-    def windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(f"array<struct<{','.join(f'{name}:bigint' for name in names)},start:int>>")
+    def rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for batch, runs in batches:
             parts, row = [], 0
             for data, offsets in texts.slices(batch):
@@ -116,14 +124,73 @@ def _find_windows(window: int, unit: str) -> Callable[[Column, Column], Column]:
                 flat = own.flatten()
                 begin, n = (flat.field(k).to_numpy().astype(np.int64) for k in ("start", "n"))
                 total = np.concatenate([[0], np.cumsum(n)])
-                start = np.arange(total[-1]) + np.repeat(begin - total[:-1], n)
-                at = start + np.repeat(np.repeat(borders[:-1], counts), n)
-                hashes = texts.span_hashes(sums, at, at + window).view(np.int64)
-                found = pa.StructArray.from_arrays([pa.array(hashes), pa.array(start.astype(np.int32))], ["hash", "start"])
-                parts.append(pa.ListArray.from_arrays(pa.array(total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)), found))
+                text_of_run = np.repeat(borders[:-1], counts)
+                at = np.arange(total[-1]) + np.repeat(begin - total[:-1] + text_of_run, n)
+                columns, first = find(sums, at, np.repeat(np.arange(len(n)), n))
+                start = at[first] - np.repeat(text_of_run, n)[first]
+                found = pa.StructArray.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(start.astype(np.int32))], [*names, "start"])
+                of_text = np.searchsorted(first, total[np.concatenate([[0], np.cumsum(counts)])])
+                parts.append(pa.ListArray.from_arrays(pa.array(of_text.astype(np.int32)), found))
             yield pa.concat_arrays(parts)
 
-    return windows
+    return rows
+
+
+def _find_windows(window: int, unit: str) -> Callable[[Column, Column], Column]:
+    """Hash and start of every window of the given runs of a text."""
+
+    def find(sums: np.ndarray, at: np.ndarray, _: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        return [texts.span_hashes(sums, at, at + window)], np.arange(len(at))
+
+    return _each_run(unit, ["hash"], find)
+
+
+def _find_parts(window: int, unit: str) -> Callable[[Column, Column], Column]:
+    """The given runs of a text in parts: ``key``, the hash of what all windows at such a place share, ``whole``, ``n`` and ``start``.
+
+    A window's place is its distance from the first of the least grams in it, so
+    equal windows have equal places, and parts with the same key.
+    """
+    gram = min(UNITS[unit][1], window)
+    wide = window - gram + 1
+    step = min(UNITS[unit][2], wide)
+    low = np.uint64(2**32 - 1)
+
+    def find(sums: np.ndarray, at: np.ndarray, run: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        if not len(at):
+            return [at, at, at], at
+        grams = np.arange(len(sums) - gram)
+        # The upper half of each hash with its place below it: the least of them is the first of equal ones.
+        order = texts.span_hashes(sums, grams, grams + gram) & ~low | grams.astype(np.uint64)
+        anchor = (_sliding_least(order, wide)[at] & low).astype(np.int64)
+        last = anchor - (anchor - at) // step * step  # where the last window of such a part starts
+        change = np.ones(len(at), bool)
+        change[1:] = (last[1:] != last[:-1]) | (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])
+        first = np.flatnonzero(change)
+        n = np.diff(np.append(first, len(at)))
+        begin, last = at[first], last[first]
+        key = texts.span_hashes(sums, last, last - step + 1 + window)
+        whole = texts.span_hashes(sums, begin, begin + n - 1 + window)
+        return [key, whole, n], first
+
+    return _each_run(unit, ["key", "whole", "n"], find)
+
+
+def _compared(runs: DataFrame, keep_first: bool, inner: Column) -> DataFrame:
+    """Runs (or parts) with repeats: ``full`` if all their windows repeat, ``look`` if single ones have to be compared.
+
+    One of each set of equal runs stands for all when single windows are compared.
+    """
+    same, shared = Window.partitionBy("key", "whole"), Window.partitionBy("key")
+    place = F.struct("doc", "start")
+    runs = runs.repartition("key").withColumns({"copies": F.count("*").over(same), "first": F.min(place).over(same) == place})
+    runs = runs.withColumn("differ", F.min("whole").over(shared) != F.max("whole").over(shared))
+    full = ~F.col("first") if keep_first else F.col("copies") > 1
+    return runs.where((F.col("copies") > 1) | F.col("differ") | inner).select("doc", "start", "n", full.alias("full"), ((F.col("differ") | inner) & F.col("first")).alias("look"))
+
+
+def _by_text(runs: DataFrame, name: str) -> DataFrame:
+    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias(name))
 
 
 def with_repeats(documents: DataFrame, window: int, unit: str, keep_first: bool, text: str, id: str) -> DataFrame:
@@ -133,23 +200,24 @@ def with_repeats(documents: DataFrame, window: int, unit: str, keep_first: bool,
     further up in the same text) isn't one of them.
     """
     source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
-    runs = source.select("doc", F.inline(_find_runs(window, unit)(F.col(text)))).repartition("key")
-    same, shared = Window.partitionBy("key", "whole"), Window.partitionBy("key")
-    place = F.struct("doc", "start")
-    runs = runs.withColumns({"copies": F.count("*").over(same), "first": F.min(place).over(same) == place})
-    runs = runs.withColumn("differ", F.min("whole").over(shared) != F.max("whole").over(shared))
-    runs = runs.where("copies > 1 or differ or inner").withColumn("full", ~F.col("first") if keep_first else F.col("copies") > 1)
-    runs = stored(runs.select("doc", "start", "n", "copies", "full", ((F.col("differ") | F.col("inner")) & F.col("first")).alias("look")), "repeat_runs")
-
-    # One of each set of equal runs stands for all when single windows are compared.
-    listed = stored(runs.where("look").groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeat_edges")
-    near = source.select("doc", text).join(listed, "doc")
+    runs = source.select("doc", F.inline(_find_runs(window, unit)(F.col(text))))
+    runs = stored(_compared(runs, keep_first, F.col("inner")), "repeat_runs")
+    found = runs.where("full").select("doc", "start", "n")
+
+    look = stored(_by_text(runs.where("look"), "runs"), "repeat_edges")
+    if UNITS[unit][2]:
+        # In one query with the windows below, so that the texts are shuffled once for both.
+        near = source.select("doc", text).join(look, "doc")
+        parts = near.select("doc", F.inline(_find_parts(window, unit)(F.col(text), F.col("runs")))).withColumn("n", F.col("n").cast("int"))
+        parts = _compared(parts, keep_first, F.lit(False))
+        found = found.unionAll(parts.where("full").select("doc", "start", "n"))
+        look = _by_text(parts.where("look"), "runs")
+    near = source.select("doc", text).join(look, "doc")
     windows = near.select("doc", F.inline(_find_windows(window, unit)(F.col(text), F.col("runs"))))
-    alike = Window.partitionBy("hash")
+    alike, place = Window.partitionBy("hash"), F.struct("doc", "start")
     repeated = F.min(place).over(alike) != place if keep_first else F.count("*").over(alike) > 1
     single = windows.withColumn("repeated", repeated).where("repeated").select("doc", "start", F.lit(1).alias("n"))
-    found = runs.where("full").select("doc", "start", "n").unionAll(single)
-    found = stored(found.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats")), "repeats")
+    found = stored(_by_text(found.unionAll(single), "repeats"), "repeats")
     return source.drop("repeats").join(found, "doc", "left")
 
 

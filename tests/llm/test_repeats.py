@@ -32,7 +32,7 @@ def covered(n, starts, window):
     return gone
 
 
-@pytest.mark.parametrize(("seed", "window"), [(1, 40), (2, 33), (3, 7)])
+@pytest.mark.parametrize(("seed", "window"), [(1, 40), (2, 33), (3, 7), (4, 100), (5, 180)])
 def test_bytes(spark, seed, window):
     docs = corpus(seed)
     data = [(t or "").encode() for t in docs]
