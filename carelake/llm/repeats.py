@@ -41,13 +41,11 @@ UNITS: dict[str, tuple[Callable, int, int | None]] = {"byte": (_byte_units, 32,
 
 def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
     """The least of each ``size`` neighbouring values."""
-    padded = np.full(-(-len(values) // size) * size, np.uint64(2**64 - 1))
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, size)
-    up = np.minimum.accumulate(blocks, axis=1).ravel()
-    down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    n = len(values) - size + 1
-    return np.minimum(down[:n], up[size - 1 : size - 1 + n])
+    wide = 1
+    while wide * 2 <= size:
+        values, wide = np.minimum(values[:-wide], values[wide:]), wide * 2
+    rest = size - wide
+    return np.minimum(values[: len(values) - rest], values[rest:])
 
 
 def _runs(sums: np.ndarray, borders: np.ndarray, window: int, gram: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -58,8 +56,7 @@ def _runs(sums: np.ndarray, borders: np.ndarray, window: int, gram: int) -> tupl
     n, wide = len(sums) - 1, window - gram + 1
     if n < window:
         return [np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, bool)], np.zeros(len(borders), np.int64)
-    at = np.arange(n - gram + 1)
-    grams = texts.span_hashes(sums, at, at + gram)
+    grams = texts.gram_hashes(sums, gram)
     least = _sliding_least(grams, wide)
     valid = np.zeros(len(least) + 1, np.int64)
     np.add.at(valid, np.minimum(borders[:-1], len(least)), 1)
@@ -159,9 +156,9 @@ def _find_parts(window: int, unit: str) -> Callable[[Column, Column], Column]:
     def find(sums: np.ndarray, at: np.ndarray, run: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         if not len(at):
             return [at, at, at], at
-        grams = np.arange(len(sums) - gram)
+        places = np.arange(len(sums) - gram, dtype=np.uint64)
         # The upper half of each hash with its place below it: the least of them is the first of equal ones.
-        order = texts.span_hashes(sums, grams, grams + gram) & ~low | grams.astype(np.uint64)
+        order = texts.gram_hashes(sums, gram) & ~low | places
         anchor = (_sliding_least(order, wide)[at] & low).astype(np.int64)
         last = anchor - (anchor - at) // step * step  # where the last window of such a part starts
         change = np.ones(len(at), bool)

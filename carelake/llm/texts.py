@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Texts are worked on in slices of about this many bytes; one longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Texts are worked on in slices of about this many bytes, whose arrays fit a processor's cache; one longer text is a slice of its own.
+SLICE_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(20240607)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,6 +104,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def gram_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """:func:`span_hashes` of all spans of ``size`` values."""
+    _, down = _power_table(len(sums))
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+
+
 def byte_sums(data: np.ndarray) -> np.ndarray:
     return prefix_sums(_BYTE_VALUES[data])
 
