@@ -196,7 +196,8 @@ def with_repeats(documents: DataFrame, window: int, unit: str, keep_first: bool,
     With ``keep_first``, a window that stands nowhere earlier (in a smaller id, or
     further up in the same text) isn't one of them.
     """
-    source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
+    # The hash may be null, as in stored tables: a cast between the two kinds would keep joins from sharing a shuffle of the texts.
+    source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("text")))
     runs = source.select("doc", F.inline(_find_runs(window, unit)(F.col(text))))
     runs = stored(_compared(runs, keep_first, F.col("inner")), "repeat_runs")
     found = runs.where("full").select("doc", "start", "n")
