@@ -76,7 +76,6 @@ def unify_records(
     variants: DataFrame,
     labs: DataFrame,
     rows_per_task: int = 20_000_000,
-    max_salts: int = 4096,
 ) -> DataFrame:
     """The wide unified record: refined patient rows left-joined to each child table.
 
@@ -87,8 +86,8 @@ def unify_records(
 
     A patient's rows are the product of its child rows, so one heavily tested
     patient can produce far more rows than a task can hold. Each patient gets
-    ``salts`` = ceil(unified rows / ``rows_per_task``), capped by its lab count
-    and ``max_salts``. Its lab rows are spread over the salts by hash; its
+    ``salts`` = ceil(unified rows / ``rows_per_task``), but no more than it has
+    lab rows. Its lab rows are spread over the salts by hash; its
     patient, diagnosis, medication and variant rows (small per patient) are
     copied to every salt. All joins are keyed by (patient_id, salt), so the
     product of a hot patient is built by many tasks. Empty salts of a patient
@@ -99,7 +98,7 @@ def unify_records(
     wanted = F.ceil(F.col("unified_rows") / F.lit(rows_per_task)).cast("bigint")
     salts = counts.select(
         "patient_id",
-        F.least(F.greatest(wanted, F.lit(1)), F.greatest(F.col("lab_rows"), F.lit(1)), F.lit(max_salts))
+        F.least(F.greatest(wanted, F.lit(1)), F.greatest(F.col("lab_rows"), F.lit(1)))
         .cast("int")
         .alias("_salts"),
     )

@@ -13,7 +13,7 @@ TOP_CHAPTERS = 15
 
 def map_chapters(diagnoses: DataFrame, chapters: DataFrame) -> DataFrame:
     """Every diagnosis row with ``chapter_name``: first range holding the whole code, else 'Unknown'."""
-    return with_range_label(diagnoses, "icd10_code", chapters, row_key="diagnosis_id")
+    return with_range_label(diagnoses, "icd10_code", chapters)
 
 
 def patient_chapters(diagnoses: DataFrame, chapters: DataFrame, known_ids: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.dates import parse_collection_time
-from carelake.operators.lookups import sized_broadcast
 from carelake.operators.quantiles import exact_quantiles
 
 FLAGS = ("critical", "abnormal", "normal", "unknown")
@@ -44,17 +43,15 @@ def range_flag(value, critical_low, critical_high, normal_low, normal_high, has_
 def flag_labs(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every lab row with ``collection_date`` parsed, NaN as null and a range ``flag``.
 
-    The test name is looked up by exact text. The range table is broadcast
-    after a size check, so the lab table is never shuffled for the lookup.
+    The test name is looked up by exact text. Spark broadcasts the range
+    table if it is small, so that the lab table isn't shuffled for the lookup.
     """
-    bounds = sized_broadcast(
-        ranges.select(
-            F.col("test_name").alias("_range_test"),
-            F.col("critical_low").alias("_cl"),
-            F.col("critical_high").alias("_ch"),
-            F.col("normal_low").alias("_nl"),
-            F.col("normal_high").alias("_nh"),
-        )
+    bounds = ranges.select(
+        F.col("test_name").alias("_range_test"),
+        F.col("critical_low").alias("_cl"),
+        F.col("critical_high").alias("_ch"),
+        F.col("normal_low").alias("_nl"),
+        F.col("normal_high").alias("_nh"),
     )
     joined = labs.join(bounds, labs["test_name"] == bounds["_range_test"], "left")
     value = nan_to_null(F.col("test_value"))

@@ -1,35 +1,16 @@
-"""Joins against small reference tables.
+"""Joins against reference tables such as lab ranges and diagnosis chapters.
 
-Reference tables (lab ranges, diagnosis chapters) are fixed and tiny, but the
-code never assumes that: every lookup is measured first and only broadcast (or
-compiled into an expression) when its row count is under a bound. Larger
-lookups fall back to shuffle joins.
+Every lookup is a plain join, whatever its size: Spark broadcasts the reference
+table if it is small, and shuffles otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import strip_ws
 
-# Lookups up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
-# Range lookups up to this many ranges are compiled into one CASE expression.
-MAX_INLINE_RANGES = 1_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int):
-    """The rows of ``df`` if there are at most ``max_rows`` of them, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def parse_code_ranges(chapters: DataFrame, range_col: str = "code_range") -> DataFrame:
     """Split 'A00-B99' into trimmed ``range_start`` and ``range_end``, keeping file order."""
@@ -41,21 +22,6 @@ def parse_code_ranges(chapters: DataFrame, range_col: str = "code_range") -> Dat
     )
 
 
-def range_label(code: Column, ranges, default: str = "Unknown") -> Column:
-    """Label of the first range (in the given order) with start <= code <= end.
-
-    ``ranges`` is a list of (start, end, label). Comparison is whole-string,
-    code-point order. No match or a null code gives ``default``.
-    """
-    expr = None
-    for start, end, label in ranges:
-        cond = (code >= F.lit(start)) & (code <= F.lit(end))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
-
-
 def with_range_label(
     df: DataFrame,
     code_col: str,
@@ -63,43 +29,29 @@ def with_range_label(
     out_col: str = "chapter_name",
     label_col: str = "chapter_name",
     default: str = "Unknown",
-    row_key: str | None = None,
 ) -> DataFrame:
-    """Attach the first matching range's label to every row of ``df``.
+    """Attach the label of the first range with start <= code <= end to every row of ``df``.
 
-    Small range tables become one CASE expression (no join, no shuffle). Above
-    ``MAX_INLINE_RANGES`` the ranges are equi-joined on the code's first code
-    point and filtered by the range condition; the lowest ordinal per row wins,
-    which needs a unique ``row_key``.
+    Codes compare as whole strings, by code point; a null code or one outside
+    every range gets ``default``. Each distinct code is looked up once, and the
+    rows are then joined to their codes.
     """
-    parsed = parse_code_ranges(chapters)
-    ordered = parsed.select("range_start", "range_end", label_col, "range_ordinal").orderBy("range_ordinal")
-    rows = bounded_rows(ordered, MAX_INLINE_RANGES)
-    if rows is not None:
-        ranges = [(r["range_start"], r["range_end"], r[label_col]) for r in rows]
-        return df.withColumn(out_col, range_label(F.col(code_col), ranges, default))
-    if row_key is None:
-        raise ValueError("a unique row_key is needed to map codes against a large range table")
     # A code inside [start, end] starts with a code point between those of start
     # and end, so each range is listed under each such first code point and the
     # join gets an equality key; the exact range test stays as a residual condition.
-    r = parsed.select(
+    ranges = parse_code_ranges(chapters).select(
         "range_start",
         "range_end",
         F.col(label_col).alias("_label"),
         "range_ordinal",
         F.explode(F.sequence(F.ascii("range_start"), F.ascii("range_end"))).alias("_first"),
     )
-    code = F.col(code_col)
-    cond = (F.ascii(code) == F.col("_first")) & (code >= F.col("range_start")) & (code <= F.col("range_end"))
-    best = (
-        df.select(row_key, code_col)
-        .join(r, cond, "inner")
-        .groupBy(row_key)
-        .agg(F.min_by("_label", "range_ordinal").alias("_label"))
-    )
+    codes = df.select(F.col(code_col).alias("_code")).distinct()
+    code = F.col("_code")
+    inside = (F.ascii(code) == F.col("_first")) & (code >= F.col("range_start")) & (code <= F.col("range_end"))
+    labels = codes.join(ranges, inside).groupBy("_code").agg(F.min_by("_label", "range_ordinal").alias("_label"))
     return (
-        df.join(best, row_key, "left")
+        df.join(labels, F.col(code_col) == code, "left")
         .withColumn(out_col, F.coalesce(F.col("_label"), F.lit(default)))
-        .drop("_label")
+        .drop("_code", "_label")
     )

@@ -14,11 +14,11 @@ def table_stream(
 ) -> DataFrame:
     """Stream the parquet files of table ``name`` in ``source_dir`` (``<name>.parquet``).
 
-    New files landing in the folder under the same name pattern are picked up
-    as new micro-batches.
+    New files that land in the folder as ``<name>-<number>.parquet`` are picked
+    up as new micro-batches; ``_`` or ``.`` may stand for the hyphen.
     """
     path = source_dir.rstrip("/")
-    pattern = f"{name}*.parquet"
+    pattern = f"{name}{{,[-_.][0-9]*}}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

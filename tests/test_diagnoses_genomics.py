@@ -128,24 +128,19 @@ def test_hotspot_gene_without_frequencies_is_kept(spark):
     assert got["B"].variant_count == 2
 
 
-def test_large_range_tables_use_the_join_path(spark, monkeypatch):
-    from carelake.operators import lookups
-
-    codes = ["E11.9", "E89", "E89.0", "U07.1", None, "D49", "A00"]
-    dx_rows = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "diagnosis_id bigint, icd10_code string")
-    inline = {r.diagnosis_id: r.chapter_name for r in dx.map_chapters(dx_rows, chapters(spark)).collect()}
-    monkeypatch.setattr(lookups, "MAX_INLINE_RANGES", 0)
-    joined = {r.diagnosis_id: r.chapter_name for r in dx.map_chapters(dx_rows, chapters(spark)).collect()}
-    assert joined == inline
+def test_ranges_are_tried_in_order_and_may_be_many(spark):
+    codes = ["E11.9", "E89", "E89.0", "U07.1", None, "D49", "A00", "E11.9"]
+    rows = spark.createDataFrame(list(enumerate(codes)), "diagnosis_id bigint, icd10_code string")
+    ranges = [("E00-E20", "first"), ("D00-E89", "second")] + [(f"A{k:04}-A{k:04}", "other") for k in range(2000)]
+    table = spark.createDataFrame(ranges, "code_range string, chapter_name string").coalesce(1)
+    found = [r.chapter_name for r in dx.map_chapters(rows, table).orderBy("diagnosis_id").collect()]
+    assert found == ["first", "second", "Unknown", "Unknown", "Unknown", "second", "Unknown", "first"]
 
 
-def test_large_range_join_has_an_equality_key(spark, monkeypatch):
+def test_range_join_has_an_equality_key(spark):
     import contextlib
     import io
 
-    from carelake.operators import lookups
-
-    monkeypatch.setattr(lookups, "MAX_INLINE_RANGES", 0)
     dx_rows = spark.createDataFrame([(1, "E11")], "diagnosis_id bigint, icd10_code string")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

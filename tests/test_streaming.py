@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -183,3 +184,11 @@ def test_lab_flags_run_continuously_with_a_trigger(spark, sf0001, scratch_dir):
         query.stop()
     labs = spark.read.parquet(os.path.join(sf0001, "lab_results.parquet"))
     assert spark.read.parquet(sink).count() == labs.count()
+
+
+def test_streams_leave_neighbouring_tables_alone(spark, scratch_dir):
+    for k, name in enumerate(["labs.parquet", "labs-001.parquet", "labs_old.parquet", "labs_2_old.txt"]):
+        pq.write_table(pa.table({"k": [k]}), os.path.join(scratch_dir, name))
+    query = table_stream(spark, scratch_dir, "labs").writeStream.format("memory").queryName("own_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.k for r in spark.table("own_files").collect()) == [0, 1]
