@@ -2,8 +2,8 @@
 
 Words are looked up in a lattice: all substrings of bounded length are joined to
 the piece table, the matches of a word are gathered, and a fold over them gives
-the word's pieces. For a BPE model the fold takes matches from the best score
-down and merges two neighbouring symbols into one wherever they make up a match.
+the word's pieces. For a BPE model each step of the fold merges the two
+neighbouring symbols that make up the match with the best score.
 (The path of the highest total score, as for unigram models, would give other
 pieces than such a model was made for.)
 
@@ -14,8 +14,10 @@ fold the rare rest themselves, so that no word of the running text is shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.components import stored
+
 SPACE = "▁"
 #: A word with the spaces before it. No piece has a space after another character, and none a line break.
 WORDS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
@@ -72,19 +76,44 @@ class Pieces(NamedTuple):
             out += [self.ids[part]] if part in self.ids else [self.first_byte + b for b in part.encode()]
         return out
 
-    def encode_word(self, word: str, longest: int) -> list[int]:
-        """The same fold as :func:`encode_words`, for one word."""
-        scores, n = self.scores, len(word)
-        edges = [(-scores[part], a, b) for a in range(n) for b in range(a + 2, min(n, a + longest) + 1) if (part := word[a:b]) in scores]
-        after = list(range(1, n + 2))  # of each cut, the next one; 0 where there is none any more
-        for _, a, b in sorted(edges):
+    def encode_word(self, word: str) -> list[int]:
+        """The same merges as in :func:`encode_words`, for one word."""
+        return self.symbols(word, self._long_cuts(word) if len(word) > LONGEST_WORD else self._short_cuts(word))
+
+    def _short_cuts(self, word: str) -> list[int]:
+        """Look through all pairs before each merge, which is fastest for a few."""
+        score, none = self.scores.get, float("-inf")
+        cuts = list(range(len(word) + 1))
+        pairs = [score(word[k : k + 2], none) for k in range(len(word) - 1)]
+        while pairs and (best := max(pairs)) > none:
+            k = pairs.index(best)
+            del pairs[k], cuts[k + 1]
+            if k:
+                pairs[k - 1] = score(word[cuts[k - 1] : cuts[k + 1]], none)
+            if k < len(pairs):
+                pairs[k] = score(word[cuts[k] : cuts[k + 2]], none)
+        return cuts
+
+    def _long_cuts(self, word: str) -> list[int]:
+        """Keep the pairs in a heap, so that the time hardly grows faster than the word."""
+        n, score = len(word), self.scores.get
+        before, after = list(range(-1, n)), list(range(1, n + 2))  # of each cut, the neighbouring ones; ``after`` is 0 where there is no cut any more
+        pairs = [(-s, a, a + 2) for a in range(n - 1) if (s := score(word[a : a + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, a, b = heappop(pairs)
             middle = after[a]
-            if middle and middle < b and after[middle] == b:
-                after[a], after[middle] = b, 0
+            if not middle or middle >= b or after[middle] != b:
+                continue
+            after[a], after[middle], before[b] = b, 0, a
+            if a and (s := score(word[before[a] : b])) is not None:
+                heappush(pairs, (-s, before[a], b))
+            if b < n and (s := score(word[a : after[b]])) is not None:
+                heappush(pairs, (-s, a, after[b]))
         cuts = [0]
         while cuts[-1] < n:
             cuts.append(after[cuts[-1]])
-        return self.symbols(word, cuts)
+        return cuts
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -96,15 +125,16 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     spans = spans.withColumn("part", F.substring("word", F.col("a") + 1, F.col("b") - F.col("a")))
     edges = spans.join(F.broadcast(table), "part").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("cost", "a", "b"))).alias("edges"))
 
-    def merge(cuts: Column, edge: Column) -> Column:
-        inside = F.filter(cuts, lambda c: (c > edge["a"]) & (c < edge["b"]))
-        fits = F.array_contains(cuts, edge["a"]) & F.array_contains(cuts, edge["b"]) & (F.size(inside) == 1)
-        return F.when(fits, F.array_except(cuts, inside)).otherwise(cuts)
+    def merge(cuts: Column, _: Column) -> Column:
+        # The best match that two neighbouring symbols make up now; a merge may bring up a better one than itself.
+        fits = F.filter("edges", lambda e: (F.array_position(cuts, e["a"]) > 0) & (F.get(cuts, F.array_position(cuts, e["a"]) + 1) == e["b"]))
+        middle = F.get(cuts, F.array_position(cuts, F.get(fits, F.lit(0))["a"]))
+        return F.coalesce(F.array_remove(cuts, middle), cuts)
 
-    every = F.sequence(F.lit(0), F.length("word"))
-    lattice = words.join(edges, "word", "left")
     none = F.array().cast("array<struct<cost:double,a:int,b:int>>")
-    return lattice.select("word", F.aggregate(F.coalesce("edges", none), every, merge).alias("cuts"))
+    lattice = words.join(edges, "word", "left").select("word", F.coalesce("edges", none).alias("edges"))
+    every = F.sequence(F.lit(0), F.length("word"))
+    return lattice.select("word", F.aggregate(F.sequence(F.lit(1), F.length("word")), every, merge).alias("cuts"))
 
 
 def _marked(text: str) -> str:
@@ -141,21 +171,21 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", frequent:
     null. ``model_file`` is read where the job is started.
     """
     pieces = Pieces.load(model_file)
-    rows = encode_words(frequent_words(documents, text, frequent), pieces).toLocalIterator()
+    rows = encode_words(stored(frequent_words(documents, text, frequent), "frequent_words"), pieces).toLocalIterator()
     known = {r.word: np.array(pieces.symbols(r.word, r.cuts), np.int32).tobytes() for r in rows}
     shared = documents.sparkSession.sparkContext.broadcast((known, tuple(pieces)))
 
     @F.arrow_udf("array<int>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, own = shared.value[0], Pieces(*shared.value[1])
-        longest, rare = own.longest, {}
+        rare: dict[str, bytes] = {}
 
         def look_up(word: str) -> bytes:
             found = known.get(word) or rare.get(word)
             if found is None:
                 if len(rare) > 300_000:
                     rare.clear()
-                found = rare[word] = np.array(own.encode_word(word, longest), np.int32).tobytes()
+                found = rare[word] = array("i", own.encode_word(word)).tobytes()
             return found
 
         for batch in batches:

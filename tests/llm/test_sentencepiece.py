@@ -19,7 +19,7 @@ def model_file():
 def texts():
     rng = random.Random(7)
     bits = ["the", "international", " ", "  ", "\n", "\t", "é", "ß", "梦", "😀", " ", "<s>", "1234", "(", "un", "ing", "'s", "   \n", "́"]
-    return ["", " ", "  a b ", "a", "x" * 20_000, "word " * 5000] + ["".join(rng.choices(bits, k=rng.choice([3, 30]))) for _ in range(150)]
+    return ["", " ", "  a b ", "a", "x" * 20_000, "word " * 5000, *("a" + " " * k + "b" for k in range(12, 45))] + ["".join(rng.choices(bits, k=rng.choice([3, 30]))) for _ in range(150)]
 
 
 @pytest.mark.parametrize("frequent", [0, 1000])
@@ -36,6 +36,14 @@ def test_equals_the_models_encoder(spark, model_file, frequent):
 
 def test_lattice_equals_the_fold_of_one_word(spark, model_file):
     pieces = Pieces.load(model_file)
-    words = ["▁international", "▁▁▁", "unbelievably", "é", "▁", "x😀ing", "aaaaaaaaaaaaaaaaaaaaaaa"]
+    words = ["▁international", "▁▁▁", "unbelievably", "é", "▁", "x😀ing", "aaaaaaaaaaaaaaaaaaaaaaa", "▁" * 16, "▁" * 37]
     for r in encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces).collect():
-        assert pieces.symbols(r.word, r.cuts) == pieces.encode_word(r.word, pieces.longest)
+        assert pieces.symbols(r.word, r.cuts) == pieces.encode_word(r.word)
+
+
+def test_both_ways_to_merge_one_word_agree(model_file):
+    pieces, rng = Pieces.load(model_file), random.Random(3)
+    for n in [*range(60), 300]:
+        for letters in ("▁", "abcdeinot", "é梦a"):
+            word = "".join(rng.choices(letters, k=n))
+            assert pieces._short_cuts(word) == pieces._long_cuts(word)
