@@ -18,6 +18,8 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise, repeat
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,12 @@ SPACE = "▁"
 WORDS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words that every task holds, and the characters of the longest of them.
 FREQUENT_WORDS, LONGEST_WORD = 200_000, 40
+#: Other words whose ids a task keeps, before it forgets them and starts anew.
+RARE_WORDS = 300_000
+
+
+def parts_between(word: str, cuts: list[int]) -> list[str]:
+    return [word[a:b] for a, b in pairwise(cuts)]
 
 
 class Pieces(NamedTuple):
@@ -68,33 +76,33 @@ class Pieces(NamedTuple):
     def longest(self) -> int:
         return max(map(len, self.ids))
 
-    def symbols(self, word: str, cuts: list[int]) -> list[int]:
-        """Ids of the parts of ``word`` between ``cuts``; a character that is no piece becomes its bytes."""
-        out = []
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            part = word[start:end]
-            out += [self.ids[part]] if part in self.ids else [self.first_byte + b for b in part.encode()]
-        return out
+    def symbols(self, parts: list[str]) -> list[int]:
+        """Ids of the parts of a word; a character that is no piece becomes its bytes."""
+        try:
+            return list(map(self.ids.__getitem__, parts))
+        except KeyError:
+            return [k for part in parts for k in ([self.ids[part]] if part in self.ids else [self.first_byte + b for b in part.encode()])]
 
     def encode_word(self, word: str) -> list[int]:
         """The same merges as in :func:`encode_words`, for one word."""
-        return self.symbols(word, self._long_cuts(word) if len(word) > LONGEST_WORD else self._short_cuts(word))
+        return self.symbols(self._long_parts(word) if len(word) > LONGEST_WORD else self._short_parts(word))
 
-    def _short_cuts(self, word: str) -> list[int]:
+    def _short_parts(self, word: str) -> list[str]:
         """Look through all pairs before each merge, which is fastest for a few."""
         score, none = self.scores.get, float("-inf")
-        cuts = list(range(len(word) + 1))
-        pairs = [score(word[k : k + 2], none) for k in range(len(word) - 1)]
+        parts = list(word)
+        pairs = list(map(score, map(add, parts, parts[1:]), repeat(none)))
         while pairs and (best := max(pairs)) > none:
             k = pairs.index(best)
-            del pairs[k], cuts[k + 1]
+            del pairs[k]
+            made = parts[k] = parts[k] + parts.pop(k + 1)
             if k:
-                pairs[k - 1] = score(word[cuts[k - 1] : cuts[k + 1]], none)
+                pairs[k - 1] = score(parts[k - 1] + made, none)
             if k < len(pairs):
-                pairs[k] = score(word[cuts[k] : cuts[k + 2]], none)
-        return cuts
+                pairs[k] = score(made + parts[k + 1], none)
+        return parts
 
-    def _long_cuts(self, word: str) -> list[int]:
+    def _long_parts(self, word: str) -> list[str]:
         """Keep the pairs in a heap, so that the time hardly grows faster than the word."""
         n, score = len(word), self.scores.get
         before, after = list(range(-1, n)), list(range(1, n + 2))  # of each cut, the neighbouring ones; ``after`` is 0 where there is no cut any more
@@ -113,7 +121,19 @@ class Pieces(NamedTuple):
         cuts = [0]
         while cuts[-1] < n:
             cuts.append(after[cuts[-1]])
-        return cuts
+        return parts_between(word, cuts)
+
+
+class WordIds(dict[str, bytes]):
+    """Piece ids of words, as 32-bit numbers. A word that isn't there yet is encoded when it is asked for."""
+
+    def __init__(self, known: dict[str, bytes], pieces: Pieces) -> None:
+        super().__init__(known)
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = array("i", self.pieces.encode_word(word)).tobytes()
+        return found
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -172,24 +192,19 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", frequent:
     """
     pieces = Pieces.load(model_file)
     rows = encode_words(stored(frequent_words(documents, text, frequent), "frequent_words"), pieces).toLocalIterator()
-    known = {r.word: np.array(pieces.symbols(r.word, r.cuts), np.int32).tobytes() for r in rows}
+    known = {r.word: np.array(pieces.symbols(parts_between(r.word, r.cuts)), np.int32).tobytes() for r in rows}
     shared = documents.sparkSession.sparkContext.broadcast((known, tuple(pieces)))
 
     @F.arrow_udf("array<int>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, own = shared.value[0], Pieces(*shared.value[1])
-        rare: dict[str, bytes] = {}
-
-        def look_up(word: str) -> bytes:
-            found = known.get(word) or rare.get(word)
-            if found is None:
-                if len(rare) > 300_000:
-                    rare.clear()
-                found = rare[word] = array("i", own.encode_word(word)).tobytes()
-            return found
-
+        words = WordIds(known, own)
         for batch in batches:
-            ids = [None if t is None else b"".join(map(look_up, WORDS.findall(_marked(t)))) for t in batch.to_pylist()]
+            ids: list[bytes | None] = []
+            for t in batch.to_pylist():
+                if len(words) > len(known) + RARE_WORDS:
+                    words = WordIds(known, own)
+                ids.append(None if t is None else b"".join(map(words.__getitem__, WORDS.findall(_marked(t)))))
             ends = np.cumsum([0] + [len(x or b"") // 4 for x in ids]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([x is None for x in ids]))

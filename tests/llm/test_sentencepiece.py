@@ -8,7 +8,7 @@ import random
 import pytest
 import sentencepiece as library
 
-from carelake.llm.sentencepiece import Pieces, decode, encode, encode_words
+from carelake.llm.sentencepiece import Pieces, decode, encode, encode_words, parts_between
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,7 @@ def test_lattice_equals_the_fold_of_one_word(spark, model_file):
     pieces = Pieces.load(model_file)
     words = ["▁international", "▁▁▁", "unbelievably", "é", "▁", "x😀ing", "aaaaaaaaaaaaaaaaaaaaaaa", "▁" * 16, "▁" * 37]
     for r in encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces).collect():
-        assert pieces.symbols(r.word, r.cuts) == pieces.encode_word(r.word)
+        assert pieces.symbols(parts_between(r.word, r.cuts)) == pieces.encode_word(r.word)
 
 
 def test_both_ways_to_merge_one_word_agree(model_file):
@@ -46,4 +46,4 @@ def test_both_ways_to_merge_one_word_agree(model_file):
     for n in [*range(60), 300]:
         for letters in ("▁", "abcdeinot", "é梦a"):
             word = "".join(rng.choices(letters, k=n))
-            assert pieces._short_cuts(word) == pieces._long_cuts(word)
+            assert pieces._short_parts(word) == pieces._long_parts(word)
