@@ -34,8 +34,8 @@ SPACE = "▁"
 WORDS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words that every task holds, and the characters of the longest of them.
 FREQUENT_WORDS, LONGEST_WORD = 200_000, 40
-#: Other words whose ids a task keeps, before it forgets them and starts anew.
-RARE_WORDS = 300_000
+#: Other words whose ids a task keeps, before it forgets them and starts anew. Few of them come up again.
+RARE_WORDS = 50_000
 
 
 def parts_between(word: str, cuts: list[int]) -> list[str]:
@@ -201,9 +201,10 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", frequent:
         words = WordIds(known, own)
         for batch in batches:
             ids: list[bytes | None] = []
-            for t in batch.to_pylist():
+            for value in batch:  # one text at a time, as a batch of them would stand in memory twice
                 if len(words) > len(known) + RARE_WORDS:
                     words = WordIds(known, own)
+                t = value.as_py()
                 ids.append(None if t is None else b"".join(map(words.__getitem__, WORDS.findall(_marked(t)))))
             ends = np.cumsum([0] + [len(x or b"") // 4 for x in ids]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32))
