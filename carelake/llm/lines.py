@@ -1,26 +1,33 @@
 """Drop lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are normalised and fingerprinted with SimHash. Fingerprints that agree in
-two of five blocks make their lines candidates, the edit similarity of the lines
-themselves decides, and of each connected group of lines one occurrence stays.
-All of it is built-in Spark SQL functions.
+Each line is reduced to the least hashes of its shingles. Lines that share two of
+them are candidates, the edit similarity of the lines themselves decides, and of
+each connected group of lines one occurrence stays. All of it is built-in Spark
+SQL functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connect, stored
 
-#: Bit blocks of a fingerprint; lines that agree in two of them are compared.
-BLOCKS = (0x1FFF, 0x1FFF << 13, 0x1FFF << 26, 0x1FFF << 39, 0xFFF << 52)
-#: Candidates whose fingerprints differ in more bits aren't compared.
-MOST_BITS = 10
+#: Similar lines with up to so many edited words (or letters, in lines of few words) always become candidates.
+EDITS = 3
+ANY = (1 << 31) - 1
+#: Shingles of so many characters or words, and the lengths in characters and in words of the lines that have them. An edit changes as many shingles as one is
+#: long, so short lines need short ones. Each kind reaches past the length from which the next one is certain to work.
+SHINGLES = (
+    ("letters", 2, (5, 12), (1, ANY)),
+    ("letters", 3, (10, 23), (1, ANY)),
+    ("letters", 5, (20, 39), (1, ANY)),
+    ("letters", 9, (36, ANY), (1, 15)),
+    ("words", 3, (1, ANY), (12, 27)),
+    ("words", 6, (1, ANY), (24, ANY)),
+)
 #: Up to so many line numbers are broadcast (8 bytes each); more are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
@@ -34,21 +41,38 @@ def normalised(line: Column) -> Column:
     return F.trim(F.lower(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
-def with_simhash(lines: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` of each row with the 64-bit SimHash ``print`` of its ``line``; ``keys`` name one row.
+def _least_hashes(unit: str, width: int, words: Column) -> Column:
+    """The least hashes of a line's different shingles.
 
-    Features are the words of over three characters, as the short ones are
-    much the same in all lines; a line without any has a null fingerprint. Each
-    of 32 sums counts two bits, 32 bits apart, so no line is too long for them.
+    Two lines with up to ``d`` shingles of their own each share all but ``d`` of
+    their least hashes, so two more than ``EDITS`` can change are enough. Long lines
+    have more, as they may differ in more places.
     """
-    words = lines.select(*keys, F.explode(F.split("line", " ")).alias("word"))
-    hashed = words.select(*keys, F.when(F.length("word") > 3, F.xxhash64("word")).alias("hash"))
-    two = F.lit(1 << 32 | 1)
-    sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(two)).alias(f"s{k}") for k in range(32)]
-    counted = hashed.groupBy(*keys).agg(F.count("hash").alias("n"), *sums)
-    low = [F.when(F.col(f"s{k}").bitwiseAND(F.lit((1 << 32) - 1)) * 2 > F.col("n"), F.lit(1 << k)).otherwise(F.lit(0).cast("long")) for k in range(32)]
-    high = [F.when(F.shiftright(f"s{k}", 32) * 2 > F.col("n"), F.lit(1 << k)).otherwise(F.lit(0).cast("long")) for k in range(32)]
-    return counted.select(*keys, F.when(F.col("n") > 0, F.shiftleft(reduce(add, high), 32).bitwiseOR(reduce(add, low))).alias("print"))
+    if unit == "letters":
+        hashes = F.transform(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1)), lambda part: F.xxhash64(part))
+        units = F.col("size")
+    else:
+        units = F.size(words)
+        hashes = F.transform(F.sequence(F.lit(0), units - width), lambda k: F.xxhash64(*[F.get(words, k + j) for j in range(width)]))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.greatest(F.lit(EDITS * width + 2), F.floor(units / 2).cast("int")))
+
+
+def with_keys(lines: DataFrame) -> DataFrame:
+    """``id`` and ``size`` of each line once for each ``key`` that near copies share; ``single`` if it has only one."""
+    none = F.array().cast("array<bigint>")
+
+    def keys(words: Column) -> Column:
+        kinds = [F.when(F.col("size").between(*size) & F.size(words).between(*count), _least_hashes(unit, width, words)).otherwise(none) for unit, width, size, count in SHINGLES]
+        return F.array_distinct(F.concat(*kinds))
+
+    # As arguments of functions, the words and the keys are computed once for each line, not at each use.
+    found = F.transform(F.transform(F.array(F.split("line", " ")), keys), lambda own: F.transform(own, lambda key: F.struct((F.size(own) == 1).alias("single"), key.alias("key"))))
+    return lines.select("id", "size", F.inline(found[0]))
+
+
+def _sharing(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share two keys, or one if either line has no other; ``pairs`` has a row for each shared key."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("single").alias("single")).where("n > 1 or single").select("a", "b")
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
@@ -59,7 +83,7 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: line ids) whose edit distance is small against the longer line."""
-    pairs = stored(pairs.distinct(), "line_pairs")
+    pairs = stored(pairs, "line_pairs")
     ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
     ids = F.broadcast(ids) if pairs.count() <= BROADCAST_ROWS // 2 else ids
     found = stored(_lines(documents, text).join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line_texts")
@@ -85,32 +109,29 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text
     Rows without an id come first in order.
     """
     source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
-    lines = stored(with_simhash(_lines(source, text), "doc", "at", "id", "size"), "lines")
+    lines = _lines(source, text)
 
-    value = F.col("print")
-    masks = [a | b for a, b in combinations(BLOCKS, 2)]
-    keys = [F.xxhash64(F.lit(k), value.bitwiseAND(F.lit(m if m < 1 << 63 else m - (1 << 64)))) for k, m in enumerate(masks)]
-    alike = lines.where("print is not null").groupBy("id").agg(F.min("print").alias("print"), F.min("size").alias("size")).select("id", "print", "size", F.explode(F.array(*keys)).alias("key"))
+    alike = with_keys(lines.groupBy("id", "size").agg(F.first("line").alias("line")))
     shared = Window.partitionBy("key")
-    alike = alike.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "print", "size")).over(shared)}).where("n > 1")
+    alike = alike.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "size", "single")).over(shared)}).where("n > 1")
     alike = stored(alike.drop("n"), "line_candidates")
 
-    def close(print_: str, size: str) -> Column:
-        """Few bits apart, and of lengths that the similarity allows."""
-        lengths = F.least("size", size) >= F.greatest("size", size) * similarity - 1
-        return (F.bit_count(F.col("print").bitwiseXOR(F.col(print_))) <= MOST_BITS) & lengths
+    def close(size: str) -> Column:
+        """Of lengths that the similarity allows."""
+        return F.least("size", size) >= F.greatest("size", size) * similarity - 1
 
-    # First each line with the least one that shares its blocks: as many pairs as lines, however large the group.
-    first = alike.where((F.col("id") != F.col("least.id")) & close("least.print", "least.size"))
-    links = stored(_similar(first.select(F.col("id").alias("a"), F.col("least.id").alias("b")), source, text, similarity), "line_links")
+    # First each line with the least one that shares a key: no more pairs than keys, however large the group.
+    first = alike.where((F.col("id") != F.col("least.id")) & close("least.size"))
+    first = _sharing(first.select(F.col("id").alias("a"), F.col("least.id").alias("b"), (F.col("single") | F.col("least.single")).alias("single")))
+    links = stored(_similar(first, source, text, similarity), "line_links")
     groups = connect(links, "line_groups")
     # Then all pairs of lines that this left in different groups.
-    grouped = alike.join(groups, alike.id == groups.node, "left").select("key", "id", "print", "size", F.coalesce("component", "id").alias("group"))
+    grouped = alike.join(groups, alike.id == groups.node, "left").select("key", "id", "size", "single", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     grouped = stored(grouped.join(mixed, "key"), "line_rest")
-    other = grouped.select("key", F.col("id").alias("b"), F.col("print").alias("other"), F.col("size").alias("length"), F.col("group").alias("beside"))
-    rest = grouped.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("beside")) & close("other", "length"))
-    more = _similar(rest.select(F.col("id").alias("a"), "b"), source, text, similarity)
+    other = grouped.select("key", F.col("id").alias("b"), F.col("size").alias("length"), F.col("single").alias("alone"), F.col("group").alias("beside"))
+    rest = grouped.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("beside")) & close("length"))
+    more = _similar(_sharing(rest.select(F.col("id").alias("a"), "b", (F.col("single") | F.col("alone")).alias("single"))), source, text, similarity)
     groups = connect(links.unionAll(more), "line_groups")
 
     members = lines.join(groups, lines.id == groups.node, "left").select("doc", "at", F.coalesce("component", "id").alias("group"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
-from pyspark.sql import functions as F
-
-from carelake.llm.lines import dedup_lines, with_simhash
+from carelake.llm.lines import dedup_lines
 
 
 def distance(a, b):
@@ -45,10 +44,7 @@ def test_exact_and_near_lines(spark):
         docs[d] = "\n".join([*out, " ".join(changed), "Share this page"])
     found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3)).collect()}
     expected = plain(docs)
-    kept = sum(len(t) for t in expected.values())
-    assert all(set(expected[d].split("\n")) <= set(found[d].split("\n")) for d in docs)  # nothing unlike is removed
-    # Fingerprints miss a near line now and then, but never an exact one.
-    assert kept <= sum(len(t) for t in found.values()) <= kept * 1.2
+    assert found == expected
     assert sum(t.lower().count("page") for t in found.values()) == 1
 
 
@@ -60,12 +56,19 @@ def test_odd_rows(spark):
     assert dedup_lines(docs.limit(0)).count() == 0
 
 
-def test_simhash_is_the_majority_of_the_longer_words(spark):
-    rng = random.Random(2)
-    rows = [" ".join(rng.choices(["the", "bread", "cease", "délé", "equal", "fives"], k=n)) for n in (1, 2, 3, 256, 2000)] + ["of the"]
-    table = spark.createDataFrame(list(enumerate(rows)), "k int, line string")
-    hashes = dict(spark.createDataFrame([(w,) for w in {w for t in rows for w in t.split()}], "w string").select("w", F.xxhash64("w")).collect())
-    for r in with_simhash(table, "k").collect():
-        own = [hashes[w] for w in rows[r.k].split() if len(w) > 3]
-        expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in own) * 2 > len(own)) if own else None
-        assert (r["print"] if r["print"] is None else r["print"] % 2**64) == expected
+def test_finds_every_line_with_few_edits(spark):
+    rng = random.Random(4)
+    # Words of few letters, no spaces, and few different shingles.
+    lines = [(a, a[:-3] + "é" + a[-2:]) for a in ("of the", "a b c d e f", "x" * 40, "na " * 50)]
+    for n in range(5, 31):
+        for edits, space in itertools.product((1, 2, 3), (" ", "")):
+            words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 10))) for _ in range(n)]
+            changed = list(words)
+            for at in rng.sample(range(n), edits):
+                k = rng.randrange(len(words[at]))
+                changed[at] = words[at][:k] + rng.choice(["", "é", words[at][k] + "é"]) + words[at][k + 1 :]
+            lines.append((space.join(words), space.join(changed)))
+    docs = dict(enumerate(line for pair in lines for line in pair))
+    found = dedup_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3)).where("n_removed = 1")
+    expected = plain({k: docs[k] for k in range(8)}) | {k: "" if k % 2 else docs[k] for k in range(8, len(docs))}
+    assert sorted(r.doc_id for r in found.collect()) == [k for k in docs if not expected[k]]
