@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import chat, decontaminate, lines, neighbours, quality, repeats, sentencepiece, simhash, urls
+from carelake.llm import chat, conversations, decontaminate, lines, neighbours, quality, repeats, sentencepiece, shards, simhash, urls, whitening
 
 #: What the crawl keeps and leaves out, by host and path.
 URL_RULES = (
@@ -105,3 +105,46 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the words in passages of 20 words that stand earlier in the corpus, and a digest of the others."""
     found = repeats.cut_repeated_words(_table(spark, source_dir, "documents").select("doc_id", "text"), window=20)
     return found.select("doc_id", "cut.n_words", "cut.n_removed", repeats.kept_digest().alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each conversation in ``ids``, also for those without turns."""
+    repaired, report = conversations.repair(turns)
+    found = ids.select("conv_id").distinct().join(report, "conv_id", "left").join(conversations.turn_digests(repaired), "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of every document, 16 in all with near equal numbers of bytes, and its number in the shard."""
+    placed = shards.shard_documents(_table(spark, source_dir, "documents").select("doc_id", "text"), 16)
+    return placed.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding. A deviation too large for a long is null."""
+    vectors, fit = whitening.whiten(_table(spark, source_dir, "embeddings").select("vec_id", "embedding"), 16, scale=64, shift=1_000_000)
+    share = F.array(*[F.lit(float(e)) for e in fit.explained]) if fit else F.array()
+    rows = vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(share.cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )
