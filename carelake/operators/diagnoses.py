@@ -67,3 +67,23 @@ def approx_patients_per_chapter(pairs_or_rows: DataFrame, lg_nom_entries: int =
             "approx_patient_count"
         )
     )
+
+
+def comorbidity_pairs(pairs: DataFrame, unmapped: str = "Unknown") -> DataFrame:
+    """Chapters that occur in the same patients: distinct ``patients`` with both, and the ``lift`` over chance.
+
+    ``pairs`` holds distinct (patient_id, chapter_name). A patient has at most one
+    entry per chapter, so its combinations are few however many diagnoses it has.
+    """
+    pairs = pairs.where(F.col("chapter_name") != unmapped)
+    per_patient = pairs.groupBy("patient_id").agg(F.array_sort(F.collect_set("chapter_name")).alias("chapters"))
+    chapters = F.col("chapters")
+    both = F.flatten(
+        F.transform(chapters, lambda a, k: F.transform(F.slice(chapters, k + 2, F.size(chapters)), lambda b: F.struct(a.alias("chapter_a"), b.alias("chapter_b"))))
+    )
+    together = per_patient.select(F.inline(both)).groupBy("chapter_a", "chapter_b").agg(F.count(F.lit(1)).alias("patients"))
+    alone = patients_per_chapter(pairs)
+    everyone = per_patient.agg(F.count(F.lit(1)).alias("n"))
+    counts = together.join(alone.toDF("chapter_a", "a"), "chapter_a").join(alone.toDF("chapter_b", "b"), "chapter_b")
+    lift = F.col("patients") * everyone.scalar() / (F.col("a") * F.col("b"))
+    return counts.select("chapter_a", "chapter_b", "patients", lift.alias("lift"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carelake.functions.clinical import nan_to_null
-from carelake.functions.text import PATHOGENIC_LABELS, is_pathogenic, normalize_significance
+from carelake.functions.text import PATHOGENIC_LABELS, is_pathogenic, normalize_significance, strip_ws
 from carelake.operators.quantiles import exact_quantiles
 
 MIN_ALLELE_FREQUENCY = 0.70
@@ -220,3 +220,21 @@ __all__ = [
     "top_genes",
     "variant_burden",
 ]
+
+
+def condition_carriers(confident: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per condition of the gene catalog: its ``genes`` and the distinct patients with a variant in any of them.
+
+    ``confident`` holds variants that passed :func:`filter_variants`. Genes match
+    ignoring case and white space around them. Conditions without carriers have 0.
+    """
+
+    def gene(c):
+        return F.upper(strip_ws(F.col(c))).alias("gene")
+
+    listed = catalog.select("gene_symbol", gene("gene_symbol"), F.explode("associated_conditions").alias("condition"))
+    carried = confident.where(F.col("patient_ref").isNotNull()).select("patient_ref", gene("gene")).distinct()
+    carriers = carried.join(listed.select("gene", "condition").distinct(), "gene").select("condition", "patient_ref").distinct()
+    counts = carriers.groupBy("condition").agg(F.count(F.lit(1)).alias("carriers"))
+    genes = listed.groupBy("condition").agg(F.array_sort(F.collect_set("gene_symbol")).alias("genes"))
+    return genes.join(counts, "condition", "left").select("condition", "genes", F.coalesce("carriers", F.lit(0)).alias("carriers"))

@@ -67,7 +67,7 @@ _PATHOGENIC_REF_SQL = (
     "coalesce(lower(regexp_replace(clinical_significance, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))"
     " IN ('pathogenic', 'likely pathogenic'), false)"
 )
-_HIGH_RISK_CTE = f"""cohort AS (
+HIGH_RISK_CTE = f"""cohort AS (
     SELECT DISTINCT patient_id FROM refined
     WHERE patient_id IN (SELECT patient_ref FROM lab_results
                          WHERE lower(test_name) = 'hba1c' AND test_value > 7.0 AND NOT isnan(test_value))
@@ -96,7 +96,7 @@ _COUNTS_CTE = f"""{_MEDICATIONS_CTE}, per_patient AS (
            ON p.patient_id = l.patient_ref
 )"""
 
-HIGH_RISK_PATIENTS_SQL = f"WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE} SELECT patient_id FROM cohort"
+HIGH_RISK_PATIENTS_SQL = f"WITH {REFINED_PATIENTS_CTE}, {HIGH_RISK_CTE} SELECT patient_id FROM cohort"
 
 UNIFIED_ROWS_PER_PATIENT_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_COUNTS_CTE}
 SELECT patient_id, CAST(patient_rows AS BIGINT) AS patient_rows, CAST(diagnosis_rows AS BIGINT) AS diagnosis_rows,
@@ -106,7 +106,7 @@ SELECT patient_id, CAST(patient_rows AS BIGINT) AS patient_rows, CAST(diagnosis_
             * greatest(variant_rows, 1) * greatest(lab_rows, 1) AS DECIMAL(38,0)) AS unified_rows
 FROM per_patient"""
 
-CHART_HIGH_RISK_SUMMARY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE}, {_COUNTS_CTE}, weighted AS (
+CHART_HIGH_RISK_SUMMARY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {HIGH_RISK_CTE}, {_COUNTS_CTE}, weighted AS (
     SELECT r.sex, r.site,
            CAST(greatest(p.diagnosis_rows, 1) AS DECIMAL(38,0)) * greatest(p.medication_rows, 1)
            * greatest(p.variant_rows, 1) * greatest(p.lab_rows, 1) AS w
@@ -120,7 +120,7 @@ SELECT * FROM (SELECT 'site', site, CAST(sum(w) AS DECIMAL(38,0)) AS c FROM weig
 UNION ALL
 SELECT 'patients', 'all', CAST(count(*) AS DECIMAL(38,0)) FROM cohort"""
 
-HIGH_RISK_BY_SITE_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_HIGH_RISK_CTE}, members AS (
+HIGH_RISK_BY_SITE_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {HIGH_RISK_CTE}, members AS (
     SELECT * FROM refined WHERE patient_id IN (SELECT patient_id FROM cohort)
 ), {PATIENT_SEX_CTE.replace("FROM refined", "FROM members")}
 SELECT 'site' AS type, site AS category, count(DISTINCT patient_id) AS patient_count FROM members GROUP BY site

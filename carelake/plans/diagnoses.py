@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.operators import diagnoses as dx
 from carelake.operators.demographics import with_age
+from carelake.operators.patients import FILL_VALUE
 from carelake.plans.inputs import JobInputs
 from carelake.plans.patients import AGE_BAND_SQL, AGE_SQL, REFINED_PATIENTS_CTE
 from carelake.sources.tables import Tables
@@ -72,9 +73,16 @@ def chapters_by_age_group(spark: SparkSession, source_dir: str, as_of=AS_OF_DEFA
     )
 
 
+def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnosis chapters that occur together in known patients, and how much more often than by chance."""
+    i = JobInputs(spark, source_dir)
+    known = i.known_ids.where(F.col("patient_id") != FILL_VALUE)
+    return dx.comorbidity_pairs(dx.patient_chapters(i.tables.diagnoses, i.tables.icd_chapters, known))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating each job's result.
 
-_CHAPTERS_CTE = """chapters AS (
+CHAPTERS_CTE = """chapters AS (
     SELECT trim(split_part(code_range, '-', 1)) AS range_start, trim(split_part(code_range, '-', 2)) AS range_end,
            chapter_name, row_number() OVER () AS ordinal
     FROM icd_chapters
@@ -92,18 +100,27 @@ _PAIRS_CTE = """pairs AS (
     ORDER BY patient_count DESC, chapter_name LIMIT 15
 )"""
 
-MAP_ICD_CHAPTER_SQL = f"WITH {_CHAPTERS_CTE} SELECT diagnosis_id, chapter_name FROM mapped"
+MAP_ICD_CHAPTER_SQL = f"WITH {CHAPTERS_CTE} SELECT diagnosis_id, chapter_name FROM mapped"
 
-DIAGNOSIS_FREQUENCY_SQL = f"WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE} SELECT * FROM top"
+DIAGNOSIS_FREQUENCY_SQL = f"WITH {REFINED_PATIENTS_CTE}, {CHAPTERS_CTE}, {_PAIRS_CTE} SELECT * FROM top"
 
-CHART_DIAGNOSIS_FREQUENCY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE}
+CHART_DIAGNOSIS_FREQUENCY_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {CHAPTERS_CTE}, {_PAIRS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY patient_count ASC, chapter_name DESC) AS INTEGER) AS position,
        chapter_name, patient_count
 FROM top"""
 
-CHAPTERS_BY_AGE_GROUP_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {_CHAPTERS_CTE}, {_PAIRS_CTE}, bands AS (
+CHAPTERS_BY_AGE_GROUP_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {CHAPTERS_CTE}, {_PAIRS_CTE}, bands AS (
     SELECT DISTINCT patient_id, {AGE_BAND_SQL} AS age_group
     FROM (SELECT patient_id, {AGE_SQL} AS age FROM refined)
 )
 SELECT p.chapter_name, b.age_group, count(*) AS patient_count
 FROM pairs p JOIN bands b ON p.patient_id = b.patient_id GROUP BY 1, 2"""
+
+COMORBIDITY_PAIRS_SQL = f"""WITH {REFINED_PATIENTS_CTE}, {CHAPTERS_CTE}, known_pairs AS (
+    SELECT DISTINCT patient_id, chapter_name FROM mapped
+    WHERE chapter_name != 'Unknown' AND patient_id != 'unknown' AND patient_id IN (SELECT patient_id FROM refined)
+), alone AS (SELECT chapter_name, count(*) AS n FROM known_pairs GROUP BY 1)
+SELECT p.chapter_name AS chapter_a, q.chapter_name AS chapter_b, count(*) AS patients,
+       count(*) * (SELECT count(DISTINCT patient_id) FROM known_pairs) / (any_value(a.n) * any_value(b.n)) AS lift
+FROM known_pairs p JOIN known_pairs q ON p.patient_id = q.patient_id AND p.chapter_name < q.chapter_name
+JOIN alone a ON a.chapter_name = p.chapter_name JOIN alone b ON b.chapter_name = q.chapter_name GROUP BY 1, 2"""

@@ -56,6 +56,12 @@ def patient_variant_burden(spark: SparkSession, source_dir: str) -> DataFrame:
     return gx.variant_burden(filter_genomics_variants(spark, source_dir))
 
 
+def condition_carriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients with a confident pathogenic variant in a gene associated with each catalogued condition."""
+    t = Tables(spark, source_dir)
+    return gx.condition_carriers(gx.filter_variants(t.genomic_variants), t.gene_catalog)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating each job's result.
 
 _PATHOGENIC_SQL = (
@@ -133,3 +139,9 @@ SELECT 'genomics_variants' AS dataset, CAST(sum(copies) AS BIGINT) AS rows_in,
        CAST(count(*) FILTER (WHERE sig AND af AND depth) AS BIGINT) AS rows_out
 FROM f
 """
+
+CONDITION_CARRIERS_SQL = f"""WITH {_FILTERED_CTE}, listed AS (
+    SELECT gene_symbol, unnest(associated_conditions) AS condition FROM gene_catalog
+)
+SELECT condition, list_sort(list(DISTINCT gene_symbol)) AS genes, count(DISTINCT patient_ref) AS carriers
+FROM listed LEFT JOIN filtered ON upper(trim(gene)) = upper(gene_symbol) GROUP BY condition"""

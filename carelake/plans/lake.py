@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.context import lake_root, run_folder, utc_now_text
+from carelake.context import lake_root, job_folder, utc_now_text
 from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.operators import cohorts as co
 from carelake.operators import demographics as demo
@@ -227,5 +227,5 @@ def refresh(
 
 
 def refresh_data_lake(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole lake refresh into a fresh folder and list the tables it wrote."""
-    return refresh(spark, source_dir, run_folder(spark, "refresh_data_lake"))
+    """Run the whole lake refresh into the job's folder and list the tables it wrote."""
+    return refresh(spark, source_dir, job_folder(spark, "refresh_data_lake", source_dir))

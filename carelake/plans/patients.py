@@ -149,14 +149,14 @@ REFINED_PATIENTS_CTE = f"""lines AS (
     SELECT dataset, line_no, {_FILLED} FROM kept
 )"""
 
-_REPORT_DOB_SQL = """coalesce(
+REPORT_DOB_SQL = """coalesce(
     CASE WHEN regexp_full_match(date_of_birth, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(date_of_birth, '%Y-%m-%d') END,
     CASE WHEN regexp_full_match(date_of_birth, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(date_of_birth, '%m/%d/%Y') END,
     CASE WHEN regexp_full_match(date_of_birth, '\\d{2}-\\d{2}-\\d{4}') THEN try_strptime(date_of_birth, '%m-%d-%Y') END,
     CASE WHEN regexp_full_match(date_of_birth, '\\d{2}-\\d{2}-\\d{4}') THEN try_strptime(date_of_birth, '%d-%m-%Y') END,
     CASE WHEN regexp_full_match(date_of_birth, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(date_of_birth, '%d/%m/%Y') END
 )::DATE"""
-AGE_SQL = f"CAST(floor(datediff('day', {_REPORT_DOB_SQL}, DATE '2026-01-01') / 365.0) AS BIGINT)"
+AGE_SQL = f"CAST(floor(datediff('day', {REPORT_DOB_SQL}, DATE '2026-01-01') / 365.0) AS BIGINT)"
 AGE_BAND_SQL = """CASE WHEN age > 0 AND age <= 18 THEN '0-18' WHEN age > 18 AND age <= 30 THEN '19-30'
     WHEN age > 30 AND age <= 45 THEN '31-45' WHEN age > 45 AND age <= 60 THEN '46-60'
     WHEN age > 60 AND age <= 100 THEN '60+' END"""

@@ -1,7 +1,8 @@
 """Streaming jobs run over a source folder until everything in it has been processed.
 
 Each job streams its tables from ``source_dir``, keeps checkpoint and output in
-a fresh run folder under the lake root, and returns the output table read back.
+its own folder (see ``context.job_folder``), and returns the output table read back.
+With a lake root set, a second run goes on where the first one ended.
 Running the same streams continuously against a landing folder is the
 production shape; these entry points process what is available and stop.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.context import run_folder
+from carelake.context import job_folder
 from carelake.operators.patients import known_patient_ids
 from carelake.plans.patients import refined_rows
 from carelake.sources.tables import Tables
@@ -31,7 +32,7 @@ def _epochs(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lab_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged lab rows appended once each as results are received."""
-    root = run_folder(spark, "stream_lab_flags")
+    root = job_folder(spark, "stream_lab_flags", source_dir)
     sl.run_lab_flags(
         table_stream(spark, source_dir, "lab_results"),
         Tables(spark, source_dir).lab_ranges,
@@ -43,7 +44,7 @@ def stream_lab_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_latest_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refined lab table kept current by merging batches by accession."""
-    root = run_folder(spark, "stream_latest_lab_results")
+    root = job_folder(spark, "stream_latest_lab_results", source_dir)
     target = f"{root}/refined/lab_results"
     sl.run_latest_lab_results(
         table_stream(spark, source_dir, "lab_results"), target, f"{root}/_staging/lab_results", f"{root}/_checkpoints/latest"
@@ -53,7 +54,7 @@ def stream_latest_lab_results(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_critical_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One alert per lab accession with a critical version."""
-    root = run_folder(spark, "stream_critical_alerts")
+    root = job_folder(spark, "stream_critical_alerts", source_dir)
     sink = f"{root}/consumption/critical_alerts"
     sl.run_critical_alerts(
         table_stream(spark, source_dir, "lab_results"), Tables(spark, source_dir).lab_ranges, sink, f"{root}/_checkpoints/alerts"
@@ -63,7 +64,7 @@ def stream_critical_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_lab_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running lab volume per collection day and test."""
-    root = run_folder(spark, "stream_daily_lab_volume")
+    root = job_folder(spark, "stream_daily_lab_volume", source_dir)
     target = f"{root}/consumption/daily_lab_volume"
     sl.run_daily_lab_volume(table_stream(spark, source_dir, "lab_results"), target, f"{root}/_checkpoints/volume")
     return spark.read.parquet(target)
@@ -71,7 +72,7 @@ def stream_daily_lab_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_high_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The high-risk cohort maintained as lab results and variant calls arrive."""
-    root = run_folder(spark, "stream_high_risk_patients")
+    root = job_folder(spark, "stream_high_risk_patients", source_dir)
     sink = f"{root}/consumption/high_risk_patients"
     # The refined patients are fixed for the stream: write their ids once, so
     # no micro-batch repeats the patient cleaning.
@@ -90,7 +91,7 @@ def stream_high_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_variant_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confident pathogenic variants, repeats across batches removed."""
-    root = run_folder(spark, "stream_variant_filter")
+    root = job_folder(spark, "stream_variant_filter", source_dir)
     sink = f"{root}/refined/genomics_filtered"
     sg.run_variant_filter(
         table_stream(spark, source_dir, "genomic_variants"),
@@ -104,7 +105,7 @@ def stream_variant_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_site_quality_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-dataset quality counters of site patient lines kept current as lines arrive."""
-    root = run_folder(spark, "stream_site_quality_counters")
+    root = job_folder(spark, "stream_site_quality_counters", source_dir)
     counters, received = f"{root}/_logs/site_counters", f"{root}/_logs/site_received"
     sp.run_site_quality(
         table_stream(spark, source_dir, "site_patients"),
@@ -118,7 +119,7 @@ def stream_site_quality_counters(spark: SparkSession, source_dir: str) -> DataFr
 
 def incremental_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of newly landed patient CSV files, each file processed once."""
-    root = run_folder(spark, "incremental_landing_ingest")
+    root = job_folder(spark, "incremental_landing_ingest", source_dir)
     rows = f"{root}/refined/landed_site_patients"
     sn.run_landing_ingest(
         table_stream(spark, source_dir, "landing_files"), rows, f"{root}/_logs/landing_encodings", f"{root}/_checkpoints/landing"
