@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,13 @@ def test_another_bucket_count_is_refused(spark, scratch_dir):
     with pytest.raises(ValueError, match="2 buckets"):
         merge_latest(spark, labs(spark, range(20)), target, staging, 1, buckets=3)
     assert spark.read.parquet(target).count() == 20
+
+
+def test_numbers_are_plain_decimal_text(spark):
+    numbers = ["500.0", "5e2", "1e20", "1e-7", "-1.25e-9", "-3.5e3", "1.2345e2", "0.1", "2.50", "7", "1.5e300", "-0.0", "12345678.9"]
+    payloads = [(n, f'{{"dose_mg": {n}, "drug": "{n}"}}') for n in numbers]
+    found = {r.n: r for r in parse_medication_payloads(spark.createDataFrame(payloads, "n string, payload string")).collect()}
+    for n in numbers:
+        text = found[n].dose_mg
+        assert Decimal(text) == Decimal(n) and "E" not in text and not (("." in text) and text.endswith("0")), (n, text)
+        assert found[n].drug == n  # text stays as it is
