@@ -78,3 +78,9 @@ def parse_event_time(c: Column) -> Column:
     ts = F.try_make_timestamp_ntz(parts["y"], parts["m"], parts["d"], parts["h"], parts["i"], parts["s"].cast("decimal(16,6)"))
     shape = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2})?)?\z"
     return F.when(c.rlike(shape), F.when((parts["y"] >= 1) & (parts["s"] < 60), ts))
+
+
+def rewritten_date(c: Column, layouts=DAY_FIRST_DATE_FORMATS) -> Column:
+    """``c`` as 'YYYY-MM-DD' text, day-first where it is ambiguous; a valid time after it is dropped, anything else gives null."""
+    time = F.substring(c, F.lit(11), F.length(c))
+    return F.when(time.rlike(r"^([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?\z"), format_date(parse_date(F.substring(c, 1, 10), layouts)))

@@ -28,6 +28,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# What Spark's CSV reader takes for null: not the empty text, so that quoted empty fields stay apart from missing ones.
+NO_TEXT = "\0"
+
+
 class EmptyInputError(ValueError):
     """Raised when an export would write a file with no rows."""
 
@@ -40,13 +44,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", fail_on_empty:
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read a CSV export back with every column as text, empty fields as null."""
+    """Read a CSV export back with every column as text. An empty field is null, an empty one in quotes is empty text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
         .options(header="true", quote='"', escape='"', multiLine="true", encoding="UTF-8",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                 enforceSchema="false", nullValue="")
+                 enforceSchema="false", nullValue=NO_TEXT, emptyValue="")
         .csv(path)
     )
 
@@ -119,7 +123,11 @@ def read_json_array_files(spark: SparkSession, path: str, glob: str = "*.json")
     JSON text; ``payload_kind`` is 'object', 'other' or 'invalid' (the whole file
     does not parse). Invalid files keep one row with a null element index.
     """
-    files = read_binary_files(spark, path, glob).select("path", F.decode("content", "UTF-8").alias("text"))
+    return json_elements(read_binary_files(spark, path, glob).select("path", F.decode("content", "UTF-8").alias("text")))
+
+
+def json_elements(files: DataFrame) -> DataFrame:
+    """:func:`read_json_array_files` for files that are rows of ``path`` and ``text``."""
     v = F.try_parse_json("text")
     kind = F.schema_of_variant(v)
     items = F.when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>")).when(
