@@ -6,8 +6,9 @@ Zones:
 * refined: cleaned patients (one folder per dataset, together the merged
   table), the data-quality report, filtered variants and their funnel log,
   latest lab versions, parsed medications (plus a quarantine of invalid
-  payloads and a CSV copy), flattened nested patients as CSV, rewritten
-  birth dates, and a manifest entry per refined table.
+  payloads and a CSV copy), flattened nested patients as CSV, patients,
+  diagnoses and medications with rewritten dates, and a manifest entry per
+  refined table.
 * consumption: the reports and the tables behind every chart, computed from
   the refined tables once they are written, so each report starts from a
   short lineage instead of re-running the cleaning.
@@ -23,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.context import lake_root, job_folder, utc_now_text
+from carelake.context import job_folder, lake_root, utc_now_text
 from carelake.functions.clinical import AS_OF_DEFAULT
 from carelake.operators import cohorts as co
 from carelake.operators import demographics as demo
@@ -32,8 +33,8 @@ from carelake.operators import genomics as gx
 from carelake.operators import labs as lb
 from carelake.operators import patients as pt
 from carelake.operators import quality as qa
+from carelake.plans.dates import write_rewritten
 from carelake.plans.files import land_raw, medications_as_csv_frame
-from carelake.plans.patients import normalize_dates
 from carelake.sources import files as fl
 from carelake.sources.manifest import append_manifest, dataset_manifest
 from carelake.sources.nested import flatten_patient_records
@@ -61,6 +62,9 @@ class Lake:
 
 
 def _write(df: DataFrame, path: str, written: list, zone: str, name: str, partition_by=None) -> None:
+    if partition_by:
+        # Rows of one folder go to few tasks, so that not every task writes a file into every folder.
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -108,13 +112,20 @@ def refresh(
     def write(df_fn, zone, name, path, partition_by=None):
         return lambda: _write(df_fn(), path, written, zone, name, partition_by)
 
+    patient_lines = lake.refined("_lines/patients")
+
     def refined_patients():
-        # Each refined row keeps its lineage (first source line, source lines
-        # collapsed into it, cells filled), so the quality report is an
-        # aggregate of the written table.
+        # The distinct lines are written with how many source lines each stands for, so
+        # the patient table and the quality report come from one pass over the sources.
         lines = pt.cleaned_lines(t.site_patients, t.nested_patients)
-        kept = pt.distinct_patient_rows(lines).withColumn("null_cells", pt.null_cell_count())
-        return pt.fill_unknown(kept).withColumnRenamed("copies", "source_lines")
+        pt.distinct_patient_rows(lines).write.mode("overwrite").parquet(patient_lines)
+        return pt.fill_unknown(spark.read.parquet(patient_lines).drop("copies", "line_no"))
+
+    def rewritten_dates():
+        medications = parse_medication_payloads(t.medication_records)
+        tables = {"site_patients": t.site_patients, "diagnoses": t.diagnoses, "medications": medications}
+        for name, path in write_rewritten(tables, lake.root).items():
+            written.append(("refined", f"{name}_dates", path))
 
     # Wave 1: everything read straight from the sources.
     _run_wave(
@@ -124,8 +135,7 @@ def refresh(
             write(refined_patients, "refined", "patients", lake.refined("patients"), partition_by="dataset"),
             lambda: fl.write_csv(flatten_patient_records(t.nested_patients, keep=("record_no",)),
                                  lake.refined("nested_patients_csv")),
-            write(lambda: normalize_dates(spark, source_dir), "refined", "site_patient_dates",
-                  lake.refined("site_patient_dates")),
+            rewritten_dates,
             write(lambda: gx.filter_variants(t.genomic_variants), "refined", "genomics_filtered",
                   lake.refined("genomics_filtered")),
             lambda: fl.write_json_lines(gx.filter_funnel(t.genomic_variants), lake.refined("genomics_filter_log")),
@@ -143,17 +153,19 @@ def refresh(
         parallel_writes,
     )
 
-    patients = spark.read.parquet(lake.refined("patients")).drop("source_lines", "null_cells")
+    patients = spark.read.parquet(lake.refined("patients"))
+    # With line numbers, which decide between a patient's conflicting rows.
+    numbered = pt.fill_unknown(spark.read.parquet(patient_lines).drop("copies"))
     filtered = spark.read.parquet(lake.refined("genomics_filtered"))
     medications = spark.read.parquet(lake.refined("medications"))
     flagged = spark.read.parquet(lake.consumption("lab_flagged_data"))
     known = pt.known_patient_ids(patients)
 
     def quality_report():
-        counters = spark.read.parquet(lake.refined("patients")).groupBy("dataset").agg(
-            F.sum("source_lines").cast("bigint").alias("rows_in"),
+        counters = spark.read.parquet(patient_lines).groupBy("dataset").agg(
+            F.sum("copies").cast("bigint").alias("rows_in"),
             F.count(F.lit(1)).cast("bigint").alias("rows_out"),
-            F.sum("null_cells").cast("bigint").alias("nulls_handled"),
+            F.sum(pt.null_cell_count()).cast("bigint").alias("nulls_handled"),
         ).withColumn("encoding_fixed", F.lit(0))
         report = pt.quality_report(counters, utc_now_text())
         fl.write_json_lines(report.coalesce(1), f"{lake.root}/data_quality_report")
@@ -176,7 +188,7 @@ def refresh(
                                  fail_on_empty=False),
             write(lambda: co.high_risk(known, lb.high_hba1c_patients(labs), gx.pathogenic_patients(t.genomic_variants)),
                   "consumption", "high_risk_patients", lake.consumption("high_risk_patients")),
-            write(lambda: demo.patient_summary(patients, as_of), "consumption", "patient_summary",
+            write(lambda: demo.patient_summary(numbered, as_of), "consumption", "patient_summary",
                   lake.consumption("patient_summary")),
             write(top_chapters, "consumption", "diagnosis_frequency", lake.consumption("diagnosis_frequency")),
             write(lambda: gx.hotspots(filtered), "consumption", "variant_hotspots", lake.consumption("variant_hotspots")),
@@ -213,7 +225,7 @@ def refresh(
     ]
     if write_unified:
         wave3.append(write(
-            lambda: co.unify_records(patients.drop("line_no"), t.diagnoses, medications, t.genomic_variants, labs),
+            lambda: co.unify_records(patients, t.diagnoses, medications, t.genomic_variants, labs),
             "refined", "unified_patient_records", lake.refined("unified_patient_records")))
     _run_wave(wave3, parallel_writes)
 

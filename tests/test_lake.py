@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from carelake.plans import lake, patients
+from carelake.context import LAKE_ROOT_CONF
+from carelake.plans import files, lake, patients, streams
+from carelake.sources.files import read_csv_as_text, write_csv
+from carelake.sources.tables import PATIENT_COLUMNS
 
 
 def test_refresh_fills_all_zones(spark, sf0001, scratch_dir):
@@ -15,6 +18,10 @@ def test_refresh_fills_all_zones(spark, sf0001, scratch_dir):
     assert {r.zone for r in listing.values()} == {"raw", "refined", "consumption"}
     refined_rows = spark.read.parquet(f"{root}/refined/patients").count()
     assert refined_rows == patients.clean_and_merge_patients(spark, sf0001).count()
+    assert set(spark.read.parquet(f"{root}/refined/patients").columns) == {"dataset", *PATIENT_COLUMNS}
+    dated = spark.read.parquet(f"{root}/refined/dates/site_patients")
+    assert dated.columns == spark.read.parquet(f"{sf0001}/site_patients.parquet").columns
+    assert dated.where("admission_dt is not null").count() > 0 == dated.where("length(discharge_dt) != 10").count()
     report = spark.read.json(f"{root}/data_quality_report")
     expected = {r.dataset: (r.rows_in, r.rows_out, r.issues_found.nulls_handled)
                 for r in patients.site_quality_report(spark, sf0001).collect()}
@@ -27,3 +34,23 @@ def test_refresh_fills_all_zones(spark, sf0001, scratch_dir):
     lake.refresh(spark, sf0001, root)
     assert spark.read.parquet(f"{root}/refined/patients").count() == refined_rows
     assert spark.read.json(f"{root}/refined/_manifests").count() == 2 * manifest_rows
+
+
+def test_jobs_go_on_in_a_fixed_folder(spark, sf0001, scratch_dir):
+    """With a lake root set, manifests grow, exports are replaced and streams resume."""
+    spark.conf.set(LAKE_ROOT_CONF, scratch_dir)
+    try:
+        first = files.dataset_manifest(spark, sf0001).count()
+        files.dataset_manifest(spark, sf0001)
+        assert spark.read.json(f"{scratch_dir}/jobs/dataset_manifest/*/refined/_manifests").count() == 2 * first
+        flagged = [streams.stream_lab_flags(spark, sf0001).count() for _ in range(2)]
+        assert flagged[0] == flagged[1] == spark.read.parquet(f"{sf0001}/lab_results.parquet").count()
+        assert files.export_labs_csv(spark, sf0001).count() == files.export_labs_csv(spark, sf0001).count()
+    finally:
+        spark.conf.unset(LAKE_ROOT_CONF)
+
+
+def test_empty_text_and_null_stay_apart_in_csv(spark, scratch_dir):
+    table = spark.createDataFrame([("1", "", None), ("2", None, ""), ("3", " ", '"')], "id string, a string, b string")
+    write_csv(table, f"{scratch_dir}/out")
+    assert sorted(map(tuple, read_csv_as_text(spark, f"{scratch_dir}/out", table.columns).collect())) == [("1", "", None), ("2", None, ""), ("3", " ", '"')]
