@@ -43,10 +43,14 @@ def unescape(text: str) -> str:
 
 
 class Flattener:
-    """Visits the parts of one turn in order and gathers its text and attachments."""
+    """Visits the parts of one turn in order and gathers its text and attachments.
+
+    Neighbouring texts are escaped as one, or a control string could be split between them.
+    """
 
     def __init__(self) -> None:
         self.pieces: list[str] = []
+        self.said: list[str] = []
         self.length = 0
         self.attachments: list[dict] = []
 
@@ -55,7 +59,7 @@ class Flattener:
             getattr(self, "visit_" + str(part["type"]), self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self._add(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         self._attach(part)
@@ -64,10 +68,15 @@ class Flattener:
 
     def _attach(self, part: dict) -> None:
         kind, size = part["type"], part["size"]
+        self.end_text()
         units = -(-size // 1) if size is not None and 0 < size < 1e12 else 1
         self.attachments.append({"ref": part["ref"], "type": kind, "position": self.length, "tokens": int(units) * TOKENS_PER_UNIT[kind]})
         self._add(PLACEHOLDERS[kind])
 
+    def end_text(self) -> None:
+        self._add(escape("".join(self.said)))
+        self.said = []
+
     def _add(self, piece: str) -> None:
         self.pieces.append(piece)
         self.length += len(piece)
@@ -78,6 +87,7 @@ def format_turn(role: str | None, parts: Iterable[dict] | None, learned: frozens
     flat = Flattener()
     for part in parts if parts is not None else ():
         flat.visit(part)
+    flat.end_text()
     head = TURN + escape(role or "").replace("\n", "\\\n") + "\n"
     body = "".join(flat.pieces)
     end = len(head) + len(body)

@@ -108,7 +108,7 @@ class FMIndex:
 class Phrases:
     """The distinct windows of a block of benchmark items, and the items of each."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         by_words: dict[bytes, set[str]] = defaultdict(set)
         for item, text in items:
             data = texts.LOWER[np.frombuffer(text.encode(), np.uint8)]
@@ -116,7 +116,7 @@ class Phrases:
             words = texts.word_hashes(data, starts, ends)
             for k in range(max(1, len(words) - window + 1) if len(words) else 0):
                 by_words[words[k : k + window].tobytes()].add(item)
-        self.items = [sorted(x) for x in by_words.values()]
+        self.items = [sorted(x - {None}) for x in by_words.values()]
         rows = [np.frombuffer(x, np.uint64) for x in by_words]
         self.words = np.unique(np.concatenate(rows)) if rows else np.empty(0, np.uint64)
         #: By length in words: the numbers of the phrases, and their words as codes from 2 up (1 divides runs).
@@ -196,10 +196,10 @@ def _search(text: pa.Array, before: pa.Array | None, phrases: Phrases) -> pa.Arr
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(span))]))
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str, str]]]:
+def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
     block, size = [], 0
     for row in benchmark.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
-        if row[0] is None or not row[1]:
+        if not row[1]:
             continue
         block.append((row[0], row[1]))
         size += len(row[1]) // 4
@@ -209,7 +209,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
     yield block
 
 
-def _searcher(spark: SparkSession, block: list[tuple[str, str]], window: int) -> Callable[..., Column]:
+def _searcher(spark: SparkSession, block: list[tuple[str | None, str]], window: int) -> Callable[..., Column]:
     shared = spark.sparkContext.broadcast(block)
 
     @F.arrow_udf(FOUND)
@@ -221,7 +221,7 @@ def _searcher(spark: SparkSession, block: list[tuple[str, str]], window: int) ->
     return search
 
 
-def _further_searcher(spark: SparkSession, block: list[tuple[str, str]], window: int) -> Callable[..., Column]:
+def _further_searcher(spark: SparkSession, block: list[tuple[str | None, str]], window: int) -> Callable[..., Column]:
     """Adds the hits of another block to those found before."""
     shared = spark.sparkContext.broadcast(block)
 
@@ -241,8 +241,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     whole. Words are runs of letters and digits, A-Z lower-cased. Adds the struct
     ``found``: ``n_words``, ``n_hit``, ``items`` (ids as text, sorted) and
     ``spans``, the merged byte ranges from the first to the last word of each
-    run of hit words. Null and empty texts have no words; items without an id or
-    words are skipped; items that share an id count as one.
+    run of hit words. Null and empty texts have no words. Passages of items without
+    an id are found, but not listed in ``items``; items that share an id count as one.
 
     The benchmark is read block by block, so its size is bounded by neither the
     Spark driver's memory nor one search; each block is one more pass over a

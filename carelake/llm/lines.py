@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.components import connect, stored
+from carelake.llm.components import connect, put_aside, put_back, stored
 
 #: Similar lines with up to so many edited words (or letters, in lines of few words) always become candidates.
 EDITS = 3
@@ -108,6 +108,7 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text
     copies of a row share their lines' places, and so keep the same lines.
     Rows without an id come first in order.
     """
+    documents = put_aside(documents, "doc")
     source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
     lines = _lines(source, text)
 
@@ -146,4 +147,4 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text
         "n_removed": F.size(removed).cast("long"),
     }
     out = source.join(repeats, "doc", "left")
-    return out.select(*[c for c in documents.columns if c not in made], *[c.alias(name) for name, c in made.items()])
+    return put_back(out.select(*[c for c in documents.columns if c not in made], *[c.alias(name) for name, c in made.items()]), "doc")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm import texts
-from carelake.llm.components import stored
+from carelake.llm.components import put_aside, put_back, stored
 
 RUNS = "array<struct<key:bigint,whole:bigint,start:int,n:int,inner:boolean>>"
 
@@ -262,8 +262,8 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 400, text: str = "tex
             rows.append({"n_bytes": int(b - a), "n_removed": int(b - a) - len(kept), "n_spans": int(n), "kept": kept.tobytes()})
         return rows
 
-    found = with_repeats(documents, window, "byte", False, text, id)
-    return _cut(found, "cut", "n_bytes long, n_removed long, n_spans long, kept binary", text, one)
+    found = with_repeats(put_aside(documents, "doc", "repeats"), window, "byte", False, text, id)
+    return put_back(_cut(found, "cut", "n_bytes long, n_removed long, n_spans long, kept binary", text, one), "doc", "repeats")
 
 
 def cut_repeated_words(documents: DataFrame, window: int = 20, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -286,8 +286,8 @@ def cut_repeated_words(documents: DataFrame, window: int = 20, text: str = "text
             rows.append({"n_words": int(b - a), "n_removed": int(b - a) - len(left), "kept": kept})
         return rows
 
-    found = with_repeats(documents, window, "word", True, text, id)
-    return _cut(found, "cut", "n_words long, n_removed long, kept binary", text, one)
+    found = with_repeats(put_aside(documents, "doc", "repeats"), window, "word", True, text, id)
+    return put_back(_cut(found, "cut", "n_words long, n_removed long, kept binary", text, one), "doc", "repeats")
 
 
 def kept_digest(column: str = "cut") -> Column:

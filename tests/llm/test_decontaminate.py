@@ -22,11 +22,11 @@ def plain(doc, items, window):
     own, hit, found = words(doc), set(), set()
     for item, text in items:
         w = words(text)
-        for phrase in [w[k : k + window] for k in range(max(1, len(w) - window + 1))] if w and item is not None else []:
+        for phrase in [w[k : k + window] for k in range(max(1, len(w) - window + 1))] if w else []:
             for at in range(len(own) - len(phrase) + 1):
                 if own[at : at + len(phrase)] == phrase:
                     hit.update(range(at, at + len(phrase)))
-                    found.add(str(item))
+                    found |= {str(item)} if item is not None else set()
     return len(own), len(hit), sorted(found)
 
 
