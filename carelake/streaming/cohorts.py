@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.clinical import nan_to_null
 from carelake.operators.genomics import passes_significance
-from carelake.streaming.common import read_epochs, run_available, write_epoch
+from carelake.streaming.common import run_available, write_epoch
 
 
 def run_high_risk(
@@ -20,32 +20,27 @@ def run_high_risk(
 ):
     """Append each known patient once, as soon as a high HbA1c and a pathogenic variant were seen.
 
-    Both streams are reduced to tagged patient ids and unioned; a streaming
-    aggregation keeps, per patient, whether each condition has been met (state
-    is one row per patient). Updated patients that meet both and are known are
-    appended unless an earlier batch already did.
+    Both streams are reduced to patient ids and united. The stream's state holds, per
+    patient, the times of the batches that first met each condition. A patient enters
+    in the batch that met the later one, so no batch reads what earlier ones wrote.
     """
+    batch_time, never = F.current_timestamp(), F.lit(None).cast("timestamp")
     high_lab = labs_stream.filter(
         (F.lower(F.col("test_name")) == "hba1c")
         & (nan_to_null(F.col("test_value")) > 7.0)
         & F.col("patient_ref").isNotNull()
-    ).select(F.col("patient_ref").alias("patient_id"), F.lit(1).alias("lab"), F.lit(0).alias("variant"))
+    ).select(F.col("patient_ref").alias("patient_id"), batch_time.alias("lab"), never.alias("variant"))
     pathogenic = variants_stream.filter(passes_significance() & F.col("patient_ref").isNotNull()).select(
-        F.col("patient_ref").alias("patient_id"), F.lit(0).alias("lab"), F.lit(1).alias("variant")
+        F.col("patient_ref").alias("patient_id"), never.alias("lab"), batch_time.alias("variant")
     )
     seen = (
         high_lab.unionByName(pathogenic)
         .groupBy("patient_id")
-        .agg(F.max("lab").alias("lab"), F.max("variant").alias("variant"))
+        .agg(F.min("lab").alias("lab"), F.min("variant").alias("variant"), F.greatest(F.max("lab"), F.max("variant")).alias("batch"))
     )
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        ready = batch.filter((F.col("lab") == 1) & (F.col("variant") == 1)).select("patient_id")
-        ready = ready.join(known_ids, "patient_id", "left_semi")
-        earlier = read_epochs(spark, sink, before=epoch_id)
-        if earlier is not None:
-            ready = ready.join(earlier.select("patient_id"), "patient_id", "left_anti")
-        write_epoch(ready, sink, epoch_id)
+        entering = batch.where("lab is not null and variant is not null and greatest(lab, variant) = batch").select("patient_id")
+        write_epoch(entering.join(known_ids, "patient_id", "left_semi"), sink, epoch_id)
 
     return run_available(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)

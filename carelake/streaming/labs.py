@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.dates import parse_collection_time
 from carelake.operators.labs import flag_labs, latest_versions
-from carelake.streaming.common import read_epochs, read_parquet_or_none, run_available, write_epoch
+from carelake.streaming.common import read_parquet_or_none, run_available, write_epoch
 
 # Buckets of the refined lab table; a batch rewrites only the buckets it touches.
 # Size it so one bucket holds about a gigabyte of the table (for instance 100,000
@@ -59,9 +59,10 @@ def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: i
         return
     touched = [r["bucket"] for r in per_bucket]
     digest = str(sum(r["digest"] for r in per_bucket))
-    stage, complete = f"{staging}/epoch={epoch_id}", f"{staging}/complete/epoch={epoch_id}"
+    # Two folders in turn: the last batch's stage stays until this one is merged, and none pile up.
+    stage, complete = f"{staging}/stage={epoch_id % 2}", f"{staging}/complete/stage={epoch_id % 2}"
     noted = read_parquet_or_none(spark, complete)
-    if noted is None or noted.first()["digest"] != digest:
+    if noted is None or tuple(noted.select("epoch", "digest").first()) != (epoch_id, digest):
         existing = read_parquet_or_none(spark, target)
         if existing is None:
             merged = incoming
@@ -70,7 +71,7 @@ def merge_latest(spark, batch: DataFrame, target: str, staging: str, epoch_id: i
             merged = latest_versions(current.unionByName(incoming.drop("bucket"))).withColumn("bucket", bucket)
         # One task writes each bucket, so a bucket is one file, not one per task.
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite").parquet(complete)
+        spark.createDataFrame([(epoch_id, digest)], "epoch bigint, digest string").write.mode("overwrite").parquet(complete)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")
@@ -105,23 +106,21 @@ def run_critical_alerts(
 ):
     """One alert per lab_id: its earliest-received critical version, raised once.
 
-    Within a batch the earliest critical version per lab_id is found by
-    aggregation; lab_ids already alerted in earlier batches are removed by an
-    anti-join against the alert table.
+    The stream's state holds each alerted lab_id with the time of the batch that
+    raised it. Only those raised by the current batch are written, so no batch reads
+    what earlier ones wrote. A batch that is repeated after a failure has the same time.
     """
-    critical = flag_labs(labs_stream, ranges).filter(F.col("flag") == "critical")
+    critical = flag_labs(labs_stream, ranges).filter(F.col("flag") == "critical").withColumn("batch", F.current_timestamp())
+    alerts = critical.groupBy("lab_id").agg(
+        F.min_by(F.struct("patient_ref", "test_name", "test_value", "received_at"), F.struct("batch", "received_at")).alias("a"),
+        F.min("batch").alias("raised"),
+        F.max("batch").alias("batch"),
+    )
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("lab_id").agg(
-            F.min_by(F.struct("patient_ref", "test_name", "test_value", "received_at"), "received_at").alias("a")
-        ).select("lab_id", "a.*")
-        earlier = read_epochs(spark, sink, before=epoch_id)
-        if earlier is not None:
-            first = first.join(earlier.select("lab_id"), "lab_id", "left_anti")
-        write_epoch(first, sink, epoch_id)
-
-    return run_available(critical.writeStream.foreachBatch(emit), checkpoint, trigger)
+        write_epoch(batch.where("raised = batch").select("lab_id", "a.*"), sink, epoch_id)
+
+    return run_available(alerts.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
 
 
 def run_daily_lab_volume(

@@ -7,6 +7,7 @@ output must equal the batch job's result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from carelake.streaming import labs as sl
 from carelake.streaming import landing as sn
 from carelake.streaming import patients as sp
 from carelake.streaming.common import EPOCH_COL, read_epochs, table_stream
+from tests.helpers import LAB_SCHEMA, VARIANT_SCHEMA, hba1c_range
 
 
 def split_table(src_dir, name, order_by, out_dir, parts=3):
@@ -192,3 +194,33 @@ def test_streams_leave_neighbouring_tables_alone(spark, scratch_dir):
     query = table_stream(spark, scratch_dir, "labs").writeStream.format("memory").queryName("own_files").trigger(availableNow=True).start()
     query.awaitTermination()
     assert sorted(r.k for r in spark.table("own_files").collect()) == [0, 1]
+
+
+def test_alerts_and_cohort_remember_what_they_emitted(spark, scratch_dir):
+    """Resumed into an empty folder, the streams still don't repeat anything. Results and variants are made up."""
+    src = os.path.join(scratch_dir, "src")
+    day = [dt.datetime(2024, 1, k) for k in range(1, 5)]
+
+    def lab(number, patient, value, received):
+        return (number, patient, "hba1c", value, "%", None, "L", received, None)
+
+    def variant(patient):
+        return (patient, "G", "Pathogenic", 0.1, 5, "chr1", 1, "A", "T", "S", day[0])
+
+    def land_rows(number, labs, variants):
+        spark.createDataFrame(labs, LAB_SCHEMA).coalesce(1).write.parquet(f"{src}/labs/{number}")
+        spark.createDataFrame(variants, VARIANT_SCHEMA).coalesce(1).write.parquet(f"{src}/variants/{number}")
+
+    def run(number):
+        labs, variants = (spark.readStream.schema(s).option("recursiveFileLookup", "true").parquet(f"{src}/{t}") for t, s in (("labs", LAB_SCHEMA), ("variants", VARIANT_SCHEMA)))
+        known = spark.createDataFrame([("P1",), ("P2",), ("P3",)], "patient_id string")
+        sl.run_critical_alerts(labs, hba1c_range(spark), f"{scratch_dir}/alerts{number}", f"{scratch_dir}/c1")
+        sc.run_high_risk(labs, variants, known, f"{scratch_dir}/risk{number}", f"{scratch_dir}/c2")
+        alerts = {(r.lab_id, r.received_at) for r in read_epochs(spark, f"{scratch_dir}/alerts{number}").collect()}
+        return alerts, {r.patient_id for r in read_epochs(spark, f"{scratch_dir}/risk{number}").collect()}
+
+    land_rows(1, [lab(1, "P1", 20.0, day[1]), lab(1, "P1", 21.0, day[0]), lab(2, "P2", 8.0, day[0])], [variant("P1"), variant("P9")])
+    assert run(1) == ({(1, day[0])}, {"P1"})
+    # More critical versions of a result, a result that became critical, and the missing half of a condition.
+    land_rows(2, [lab(1, "P1", 22.0, day[2]), lab(2, "P2", 25.0, day[2]), lab(3, "P9", 9.0, day[2])], [variant("P1"), variant("P2")])
+    assert run(2) == ({(2, day[2])}, {"P2"})
