@@ -84,24 +84,23 @@ def unify_records(
     (``_x``, ``_y``); the medication, variant and lab joins rename the new side
     (``_med``, ``_genom``, ``_diag``), so the lab ``site`` becomes ``site_diag``.
 
-    A patient's rows are the product of its child rows, so one heavily tested
-    patient can produce far more rows than a task can hold. Each patient gets
-    ``salts`` = ceil(unified rows / ``rows_per_task``), but no more than it has
-    lab rows. Its lab rows are spread over the salts by hash; its
-    patient, diagnosis, medication and variant rows (small per patient) are
-    copied to every salt. All joins are keyed by (patient_id, salt), so the
-    product of a hot patient is built by many tasks. Empty salts of a patient
-    with labs would add spurious lab-less rows; they are dropped. Ordinary
-    patients have one salt and follow the plain left joins.
+    A patient's rows are the product of its child rows, so one heavily recorded
+    patient can produce far more rows than a task can hold. Its product is then cut
+    along the child tables, labs first: each table's rows are dealt into as many
+    shares as are still needed, but no more than it has rows. Every combination of
+    shares is a key of its own, and rows of the other tables are copied to it, so each
+    key gives at most about ``rows_per_task`` rows. Ordinary patients have one share
+    of each table and follow the plain left joins.
     """
     counts = unified_rows_per_patient(refined, diagnoses, medications, variants, labs)
-    wanted = F.ceil(F.col("unified_rows") / F.lit(rows_per_task)).cast("bigint")
-    salts = counts.select(
-        "patient_id",
-        F.least(F.greatest(wanted, F.lit(1)), F.greatest(F.col("lab_rows"), F.lit(1)))
-        .cast("int")
-        .alias("_salts"),
-    )
+    tables = ("lab", "variant", "diagnosis", "medication")
+    needed = F.ceil(F.col("unified_rows") / F.lit(rows_per_task)).cast("bigint")
+    shares = counts.withColumn("_needed", needed)
+    for name in tables:
+        share = F.greatest(F.least("_needed", f"{name}_rows"), F.lit(1))
+        shares = shares.withColumn(f"_{name}", share.cast("int")).withColumn("_needed", F.ceil(F.col("_needed") / share).cast("bigint"))
+    keys = [f"_{name}_share" for name in tables]
+    shares = shares.select("patient_id", *[f"_{name}" for name in tables])
 
     # Clashing names: the first join suffixes both sides, later joins the new side only.
     left = refined
@@ -123,25 +122,22 @@ def unify_records(
         children.append(child.filter(F.col("patient_id").isNotNull()))
         left_cols += [c for c in child.columns if c != "patient_id"]
 
-    def copied(df: DataFrame) -> DataFrame:
-        # One row per patient in ``salts``: the join multiplies nothing.
-        return df.join(salts, "patient_id").select(
-            "*", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-        ).drop("_salts")
-
-    *others, lab = children
-    lab_cols = [c for c in lab.columns if c != "patient_id"]
-    spread = (
-        lab.join(salts, "patient_id")
-        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in lab_cols]), F.col("_salts")).cast("int"))
-        .withColumn("_lab_hit", F.lit(True))
-        .drop("_salts")
-    )
-    out = copied(left).join(salts, "patient_id")
-    for child in others:
-        out = out.join(copied(child), ["patient_id", "_salt"], "left")
-    out = out.join(spread, ["patient_id", "_salt"], "left")
-    out = out.filter(F.col("_lab_hit") | (F.col("_salts") == 1))
+    def dealt(df: DataFrame, own: str | None = None) -> DataFrame:
+        """Rows of ``df`` at every combination of shares, but only in their own share of the table ``own``."""
+        out = df.join(shares, "patient_id")
+        for name, key in zip(tables, keys):
+            if name == own:
+                row = F.xxhash64(*[c for c, kind in df.dtypes if not kind.startswith("map")])
+                out = out.withColumn(key, F.pmod(row, F.col(f"_{name}")).cast("int"))
+            else:
+                out = out.withColumn(key, F.explode(F.sequence(F.lit(0), F.col(f"_{name}") - 1)))
+        return out if own is None else out.drop(*[f"_{name}" for name in tables]).withColumn(f"_{own}_hit", F.lit(True))
+
+    out = dealt(left)
+    for child, name in zip(children, ("diagnosis", "medication", "variant", "lab")):
+        out = out.join(dealt(child, name), ["patient_id", *keys], "left")
+        # A table that is cut has rows; a share without any would add rows that lack them.
+        out = out.where(F.col(f"_{name}_hit") | (F.col(f"_{name}") == 1))
     return out.select(*left_cols)
 
 

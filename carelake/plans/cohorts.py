@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import cohorts as co
 from carelake.operators import medications as med
+from carelake.operators.graph import stored
 from carelake.plans.inputs import JobInputs
 from carelake.plans.patients import PATIENT_SEX_CTE, REFINED_PATIENTS_CTE
 
@@ -35,8 +36,18 @@ def unify_patient_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def chart_high_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-risk cohort counts in unified rows by stored sex and top sites, plus patients."""
     i = JobInputs(spark, source_dir, share=True)
-    per_patient = i.unified_counts.join(i.high_risk, "patient_id", "left_semi")
-    return co.cohort_summary(i.high_risk, i.refined, per_patient)
+    t = i.tables
+    # The cohort is small next to the tables: found once, it cuts each of them before anything is counted.
+    cohort = stored(i.high_risk, "high_risk_cohort")
+
+    def members(table: DataFrame, key: str = "patient_id") -> DataFrame:
+        return table.join(cohort.withColumnRenamed("patient_id", key), key, "left_semi")
+
+    refined = members(i.refined)
+    counts = co.unified_rows_per_patient(
+        refined, members(t.diagnoses), members(i.medications), members(t.genomic_variants, "patient_ref"), members(t.lab_results, "patient_ref")
+    )
+    return co.cohort_summary(cohort, refined, stored(counts, "high_risk_counts"))
 
 
 def high_risk_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
