@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.sources.landing import header_columns, parse_csv
+from carelake.sources.landing import lines_to_columns, split_csv_fields
 
 # ISO 8601 with microseconds and a UTC designator, e.g. 2024-01-31T08:00:00.000000Z.
 ISO_UTC_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -81,8 +81,45 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -
     return reader.load(path)
 
 
-# Distinct keys of JSON records or CSV headers collected to build a column list.
-MAX_DISCOVERED_COLUMNS = 10_000
+def scanned_path() -> Column:
+    """The file that a scanned row comes from, as :func:`read_binary_files` names it: scans URL-encode all but the plus sign."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def csv_file_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Lines of the headed CSV files under ``path``, as :func:`carelake.sources.landing.csv_lines` gives them.
+
+    Large files are read in parts by several tasks. A first pass over the parts
+    finds each file's header, whether all of it is valid UTF-8, and how many lines
+    come before each part.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
+    # Ids rise along the lines of a part, whichever task reads it.
+    lines = reader.text(path).select(
+        scanned_path().alias("path"), F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
+    )
+    parts = lines.groupBy("path", "part").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("line", "at").alias("top"), F.bool_and(F.is_valid_utf8("line")).alias("utf8")
+    )
+    of_file = Window.partitionBy("path")
+    parts = parts.select(
+        "path", "part", "first",
+        F.coalesce(F.sum("n").over(of_file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.min_by("top", "part").over(of_file).alias("top"),
+        F.bool_and("utf8").over(of_file).alias("utf8"),
+    )
+
+    def text(c: str) -> Column:
+        return F.regexp_replace(F.when(F.col("utf8"), F.col(c)).otherwise(F.decode(F.col(c).cast("binary"), "ISO-8859-1")), "\r$", "")
+
+    numbered = lines.join(parts, ["path", "part"]).withColumn("line_number", F.col("at") - F.col("first") + F.col("before"))
+    return numbered.select("path", "line_number", text("line").alias("line"), text("top").alias("top"), "utf8").where("line_number > 0 and line != ''").select(
+        "path",
+        "line_number",
+        split_csv_fields(F.col("line")).alias("fields"),
+        split_csv_fields(F.col("top")).alias("header"),
+        F.when(F.col("utf8"), 0).otherwise(1).alias("encoding_fixed"),
+    )
 
 
 def read_csv_files(
@@ -97,20 +134,15 @@ def read_csv_files(
     Each file is decoded as UTF-8, or wholly as Latin-1 when it is not valid
     UTF-8, and its own header decides the column order, so files with
     reordered or extra columns line up. ``columns`` defaults to the sorted union
-    of all header names. Cells are text with null tokens as null; ``types``
+    of the header names of files that have rows. Cells are text with null tokens as null; ``types``
     maps columns to Spark types applied with ``try_cast``. A missing ``path``
     raises. Adds ``path``, ``line_number`` and ``encoding_fixed``.
     """
-    files = read_binary_files(spark, path, glob).select("path", "content")
+    lines = csv_file_lines(spark, path, glob)
     if columns is None:
-        names = (
-            header_columns(files).select(F.explode("header").alias("c")).distinct().limit(MAX_DISCOVERED_COLUMNS + 1)
-            .collect()
-        )
-        if len(names) > MAX_DISCOVERED_COLUMNS:
-            raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} distinct header names under {path}")
-        columns = sorted(r["c"] for r in names)
-    out = parse_csv(files, columns, with_encoding_flag=True)
+        headers = lines.select("path", "header").distinct()
+        columns = sorted(r["c"] for r in headers.select(F.explode("header").alias("c")).distinct().collect())
+    out = lines_to_columns(lines, columns, with_encoding_flag=True)
     if types:
         out = out.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
     return out
@@ -151,17 +183,11 @@ def json_elements(files: DataFrame) -> DataFrame:
 def json_objects_to_columns(elements: DataFrame, payload: str = "payload", keep=("path", "element")) -> DataFrame:
     """Object payloads as one text column per key, columns in sorted key order.
 
-    Keys are discovered with one aggregation over the data (at most
-    ``MAX_DISCOVERED_COLUMNS``). Absent keys give null; nested values are JSON text.
+    Keys are discovered with one aggregation over the data. Absent keys give null; nested values are JSON text.
     """
     objects = elements.filter(F.col("payload_kind") == "object") if "payload_kind" in elements.columns else elements
     m = F.from_json(F.col(payload), "map<string,string>")
-    keys = (
-        objects.select(F.explode(F.map_keys(m)).alias("k")).distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()
-    )
-    if len(keys) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} distinct keys")
-    names = sorted(r["k"] for r in keys)
+    names = sorted(r["k"] for r in objects.select(F.explode(F.map_keys(m)).alias("k")).distinct().collect())
     kept = [c for c in keep if c in objects.columns]
     return objects.select(*kept, *[F.try_element_at(m, F.lit(k)).alias(k) for k in names])
 

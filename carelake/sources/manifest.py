@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.context import utc_now_text
-from carelake.sources.files import read_binary_files
+from carelake.sources.files import read_binary_files, scanned_path
 
 MANIFEST_SCHEMA = (
     "file_name string, path string, rows bigint, columns int, schema map<string,string>, "
@@ -23,8 +23,7 @@ def dataset_manifest(spark: SparkSession, dataset_path: str, created_at: str | N
     data = spark.read.parquet(dataset_path)
     schema_map = F.create_map(*[x for name, dtype in data.dtypes for x in (F.lit(name), F.lit(dtype))])
     n_cols = len(data.columns)
-    # The scan's file paths are URL-encoded, but for the plus sign; the binary listing's are not.
-    rows = data.select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path")).groupBy("path").agg(
+    rows = data.select(scanned_path().alias("path")).groupBy("path").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
     sums = read_binary_files(spark, dataset_path, "*.parquet").select(

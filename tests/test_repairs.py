@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.sources.files import read_csv_files
 from carelake.sources.landing import parse_csv, split_csv_fields
 from carelake.sources.manifest import dataset_manifest
 from carelake.sources.payloads import parse_medication_payloads
@@ -80,3 +81,23 @@ def test_numbers_are_plain_decimal_text(spark):
         text = found[n].dose_mg
         assert Decimal(text) == Decimal(n) and "E" not in text and not (("." in text) and text.endswith("0")), (n, text)
         assert found[n].drug == n  # text stays as it is
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch_dir):
+    """Parts of a file keep its header, its line numbers, and its encoding, which one byte near the end decides."""
+    rows = [f"{k},name {k}" for k in range(20_000)]
+    rows[1000], rows[19_000] = "", "19000,Zoë"
+    with open(f"{scratch_dir}/large+one.csv", "wb") as out:
+        out.write(("id,name\r\n" + "\r\n".join(rows) + "\r\n").encode("latin-1"))
+    with open(f"{scratch_dir}/small.csv", "w") as out:
+        out.write("name,id\nNA,1\nÉva,2")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        table = read_csv_files(spark, scratch_dir)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+        found = {(r.path.rsplit("/", 1)[1], r.line_number): (r.id, r.name, r.encoding_fixed) for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {("large+one.csv", k + 1): (*row.split(","), 1) for k, row in enumerate(rows) if row}
+    assert found == expected | {("small.csv", 1): ("1", None, 0), ("small.csv", 2): ("2", "Éva", 0)}
