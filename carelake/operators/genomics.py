@@ -222,19 +222,25 @@ __all__ = [
 ]
 
 
+def _gene_key(c: str):
+    """Gene names match ignoring case and white space around them."""
+    return F.upper(strip_ws(F.col(c))).alias("gene")
+
+
+def gene_carriers(confident: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct ``patient_id`` and ``gene_symbol`` of variants in catalogued genes."""
+    listed = catalog.select("gene_symbol", _gene_key("gene_symbol"))
+    carried = confident.select(F.col("patient_ref").alias("patient_id"), _gene_key("gene")).dropna().distinct()
+    return carried.join(listed, "gene").select("patient_id", "gene_symbol").distinct()
+
+
 def condition_carriers(confident: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per condition of the gene catalog: its ``genes`` and the distinct patients with a variant in any of them.
 
-    ``confident`` holds variants that passed :func:`filter_variants`. Genes match
-    ignoring case and white space around them. Conditions without carriers have 0.
+    ``confident`` holds variants that passed :func:`filter_variants`. Conditions without carriers have 0.
     """
-
-    def gene(c):
-        return F.upper(strip_ws(F.col(c))).alias("gene")
-
-    listed = catalog.select("gene_symbol", gene("gene_symbol"), F.explode("associated_conditions").alias("condition"))
-    carried = confident.where(F.col("patient_ref").isNotNull()).select("patient_ref", gene("gene")).distinct()
-    carriers = carried.join(listed.select("gene", "condition").distinct(), "gene").select("condition", "patient_ref").distinct()
+    listed = catalog.select("gene_symbol", F.explode("associated_conditions").alias("condition"))
+    carriers = gene_carriers(confident, catalog).join(listed, "gene_symbol").select("condition", "patient_id").distinct()
     counts = carriers.groupBy("condition").agg(F.count(F.lit(1)).alias("carriers"))
     genes = listed.groupBy("condition").agg(F.array_sort(F.collect_set("gene_symbol")).alias("genes"))
     return genes.join(counts, "condition", "left").select("condition", "genes", F.coalesce("carriers", F.lit(0)).alias("carriers"))

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.dates import parse_collection_time
+from carelake.functions.text import null_if_token, strip_ws
 from carelake.operators.quantiles import exact_quantiles
 
 FLAGS = ("critical", "abnormal", "normal", "unknown")
@@ -244,3 +245,38 @@ def late_arrivals(labs: DataFrame, late_after_days: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("_lag") > F.lit(late_after_days * 86400)).alias("late_rows"),
     ).withColumn("late_share", F.col("late_rows") / F.col("row_count"))
+
+
+def standardized_results(latest: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Current lab results with one spelling per test, and why some of them can't be used.
+
+    ``latest`` holds one row per result. ``reasons`` is empty for usable results; the
+    others lack a patient, test, collection time or value, or have a negative value.
+    A missing unit is that of the test's range. Flags use the new test names.
+    """
+
+    def known(c):
+        return null_if_token(strip_ws(F.col(c)))
+
+    rows = latest.withColumns({"patient_ref": null_if_token(F.col("patient_ref")), "test_name": F.lower(known("test_name")), "unit": known("unit")})
+    units = ranges.select("test_name", F.col("unit").alias("_unit"))
+    flagged = flag_labs(rows, ranges).join(units, "test_name", "left")
+    problems = {
+        "no patient": F.col("patient_ref").isNull(),
+        "no test": F.col("test_name").isNull(),
+        "no collection time": F.col("collection_date").isNull(),
+        "no value": F.col("test_value").isNull(),
+        "negative value": F.col("test_value") < 0,
+    }
+    return flagged.select(
+        "lab_id",
+        F.col("patient_ref").alias("patient_id"),
+        "test_name",
+        "test_value",
+        F.coalesce("unit", "_unit").alias("unit"),
+        F.col("collection_date").alias("collected_at"),
+        "site",
+        "received_at",
+        "flag",
+        F.array_compact(F.array(*[F.when(problem, reason) for reason, problem in problems.items()])).alias("reasons"),
+    )

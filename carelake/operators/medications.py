@@ -27,3 +27,17 @@ def exposure(medications: DataFrame) -> DataFrame:
             F.max("dose").alias("max_dose_mg"),
         )
     )
+
+
+def treatment_pathways(medications: DataFrame) -> DataFrame:
+    """In which order patients first start their drugs, and how many ``patients`` share each ``pathway``.
+
+    A pathway lists days in order, each with the drugs that first start on it. Every
+    drug counts once per patient, so repeated and later courses change nothing.
+    """
+    start = parse_date(F.col("start_date"), ("YYYY-MM-DD",))
+    courses = medications.select("patient_id", "drug", start.alias("day")).dropna()
+    first = courses.groupBy("patient_id", "drug").agg(F.min("day").alias("day"))
+    days = first.groupBy("patient_id", "day").agg(F.array_sort(F.collect_list("drug")).alias("drugs"))
+    lines = days.groupBy("patient_id").agg(F.array_sort(F.collect_list(F.struct("day", "drugs"))).alias("days"))
+    return lines.groupBy(F.col("days.drugs").alias("pathway")).agg(F.count(F.lit(1)).alias("patients"))

@@ -18,6 +18,17 @@ from carelake.functions.text import strip_ws
 from carelake.operators.patients import FILL_VALUE
 
 
+def hospital_stays(refined: DataFrame) -> DataFrame:
+    """``site`` (one spelling), ``patient_id``, and the ``first`` and ``last`` day of each stay with valid times and a patient."""
+    stays = refined.where(F.col("patient_id") != FILL_VALUE).select(
+        F.lower(strip_ws(F.col("site"))).alias("site"),
+        "patient_id",
+        F.to_date(parse_event_time(F.col("admission_dt"))).alias("first"),
+        F.to_date(parse_event_time(F.col("discharge_dt"))).alias("last"),
+    )
+    return stays.where("first <= last")
+
+
 def site_occupancy(refined: DataFrame) -> DataFrame:
     """Per facility and day with anyone in it: distinct ``patients`` there, and those ``admitted`` that day.
 
@@ -27,13 +38,7 @@ def site_occupancy(refined: DataFrame) -> DataFrame:
     each piece then adds one patient on its first day and takes one away after its
     last, and running sums give the days in between.
     """
-    stays = refined.where(F.col("patient_id") != FILL_VALUE).select(
-        F.lower(strip_ws(F.col("site"))).alias("site"),
-        "patient_id",
-        F.to_date(parse_event_time(F.col("admission_dt"))).alias("first"),
-        F.to_date(parse_event_time(F.col("discharge_dt"))).alias("last"),
-    )
-    stays = stays.where("first <= last").groupBy("site", "patient_id", "first").agg(F.max("last").alias("last"))
+    stays = hospital_stays(refined).groupBy("site", "patient_id", "first").agg(F.max("last").alias("last"))
 
     earlier = Window.partitionBy("site", "patient_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.max("last").over(earlier)
@@ -96,3 +101,41 @@ def patient_timeline(refined: DataFrame, diagnoses: DataFrame, medications: Data
     """Every dated event of the patients in ``refined``, in order. Ids match as exact text."""
     known = refined.where(F.col("patient_id") != FILL_VALUE).select("patient_id").distinct()
     return number_events(patient_events(refined, diagnoses, medications, labs, variants).join(known, "patient_id", "left_semi"))
+
+
+def inpatient_episodes(refined: DataFrame, diagnoses: DataFrame, medications: DataFrame, flagged_labs: DataFrame) -> DataFrame:
+    """Join each patient's overlapping stays, at any sites, into episodes, and count what happened during each.
+
+    ``flagged_labs`` holds the latest version of each result with its flag. Stays that
+    share a day belong together, over any number of stays. Events are counted per
+    day first and then placed in the last episode that had begun.
+    """
+    stays = hospital_stays(refined)
+    starts = stays.groupBy("patient_id", "first").agg(F.max("last").alias("last"), F.collect_set("site").alias("sites"))
+    in_order = Window.partitionBy("patient_id").orderBy("first")
+    covered = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = starts.withColumn("new", F.coalesce(F.col("first") > covered, F.lit(True)).cast("int"))
+    episodes = begins.withColumn("episode", F.sum("new").over(in_order)).groupBy("patient_id", "episode")
+    episodes = episodes.agg(F.min("first").alias("first_day"), F.max("last").alias("last_day"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("sites")))).alias("sites")).drop("episode")
+
+    def daily(table: DataFrame, patient: str, day: Column, **counts: Column) -> DataFrame:
+        rows = table.select(F.col(patient).alias("patient_id"), day.alias("day"), *[c.cast("int").alias(name) for name, c in counts.items()])
+        return rows.dropna(subset=["patient_id", "day"]).groupBy("patient_id", "day").agg(*[F.sum(name).alias(name) for name in counts])
+
+    def date(c: str) -> Column:
+        return F.to_date(parse_timestamp(F.col(c), ("YYYY-MM-DD",)))
+
+    one = F.lit(1)
+    events = [
+        daily(diagnoses, "patient_id", date("diagnosis_date"), diagnoses=one),
+        daily(medications, "patient_id", date("start_date"), medications=one),
+        daily(flagged_labs, "patient_ref", F.to_date("collection_date"), labs=one, critical_labs=F.col("flag") == "critical"),
+    ]
+    names = ["diagnoses", "medications", "labs", "critical_labs"]
+    line = episodes.select("patient_id", F.col("first_day").alias("day"), F.struct("first_day", "last_day").alias("begun"))
+    line = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [line, *events])
+    begun = F.last("begun", ignorenulls=True).over(Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, 0))
+    during = line.withColumn("episode", begun).where("day <= episode.last_day").groupBy("patient_id", F.col("episode.first_day").alias("first_day"))
+    return episodes.join(during.agg(*[F.sum(name).alias(name) for name in names]), ["patient_id", "first_day"], "left").select(
+        "patient_id", "first_day", "last_day", "sites", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in names]
+    )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.context import job_folder
 from carelake.operators import labs as lb
+from carelake.plans.patients import TOKENS_SQL
 from carelake.sources.tables import Tables
 
 
@@ -54,6 +57,19 @@ def critical_results_per_patient(spark: SparkSession, source_dir: str) -> DataFr
     return lb.results_per_patient(lab_flagged_data(spark, source_dir))
 
 
+def standardize_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the refined lab table, and set unusable results aside with the reasons."""
+    t = Tables(spark, source_dir)
+    root = job_folder(spark, "standardize_lab_results", source_dir)
+    results, usable = lb.standardized_results(lb.latest_versions(t.lab_results), t.lab_ranges), F.size("reasons") == 0
+    # Both outputs come from one pass over the results.
+    results.withColumn("usable", usable).write.mode("overwrite").partitionBy("usable").parquet(f"{root}/_standardized")
+    written = spark.read.schema(results.withColumn("usable", usable).schema).parquet(f"{root}/_standardized")
+    written.where("not usable").drop("usable").write.mode("overwrite").parquet(f"{root}/refined/_quarantine/lab_results")
+    written.where("usable").drop("usable", "reasons").write.mode("overwrite").parquet(f"{root}/refined/lab_results")
+    return spark.read.parquet(f"{root}/refined/lab_results")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating each job's result.
 
 _VALUE_SQL = "CASE WHEN isnan(test_value) THEN NULL ELSE test_value END"
@@ -172,3 +188,20 @@ SELECT site, collection_month, count(*) AS row_count, count(*) FILTER (WHERE lag
        count(*) FILTER (WHERE lag > 30 * 86400) / count(*) AS late_share
 FROM t WHERE collection_month IS NOT NULL GROUP BY site, collection_month
 """
+
+def _known_sql(c: str) -> str:
+    return f"CASE WHEN {c} NOT IN ({TOKENS_SQL}) THEN {c} END"
+
+
+STANDARDIZE_LAB_RESULTS_SQL = f"""WITH latest AS (
+    SELECT DISTINCT ON (lab_id) * FROM lab_results ORDER BY lab_id, received_at DESC
+), named AS (
+    SELECT lab_id, {_known_sql("patient_ref")} AS patient_id, lower({_known_sql("trim(test_name)")}) AS test_name, {_VALUE_SQL} AS test_value,
+           {_known_sql("trim(unit)")} AS unit, {_COLLECTION_TIME_SQL} AS collected_at, site, received_at
+    FROM latest
+)
+SELECT lab_id, patient_id, n.test_name, test_value, coalesce(n.unit, r.unit) AS unit, collected_at, site, received_at,
+       CASE WHEN r.test_name IS NULL THEN 'unknown' WHEN test_value < critical_low OR test_value > critical_high THEN 'critical'
+            WHEN test_value < normal_low OR test_value > normal_high THEN 'abnormal' ELSE 'normal' END AS flag
+FROM named n LEFT JOIN lab_ranges r ON r.test_name = n.test_name
+WHERE patient_id IS NOT NULL AND n.test_name IS NOT NULL AND collected_at IS NOT NULL AND test_value >= 0"""

@@ -124,13 +124,13 @@ def cross_site_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names) stating each job's result.
 
-_TOKENS_SQL = (
+TOKENS_SQL = (
     "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null', 'none'"
 )
 _COLS = ("patient_id", "first_name", "last_name", "date_of_birth", "sex", "blood_group", "admission_dt",
          "discharge_dt", "contact_phone", "contact_email", "site")
-_NULLED = ", ".join(f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in _COLS)
+_NULLED = ", ".join(f"CASE WHEN {c} IN ({TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in _COLS)
 _FILLED = ", ".join(f"coalesce({c}, 'unknown') AS {c}" for c in _COLS)
 REFINED_PATIENTS_CTE = f"""lines AS (
     SELECT regexp_replace(source_file, '\\.[^./]*$', '') AS dataset, line_id AS line_no, {", ".join(_COLS)}
@@ -218,10 +218,10 @@ SELECT line_id, age, {AGE_BAND_SQL} AS age_group FROM (SELECT line_id, {AGE_SQL}
 """
 
 _IDENTITY_CTE = f"""ident AS (
-    SELECT CASE WHEN patient_id IN ({_TOKENS_SQL}) THEN NULL ELSE patient_id END AS patient_id, sex,
+    SELECT CASE WHEN patient_id IN ({TOKENS_SQL}) THEN NULL ELSE patient_id END AS patient_id, sex,
            split_part(source_file, '/', 1) AS system FROM site_patients
     UNION ALL
-    SELECT CASE WHEN patientID IN ({_TOKENS_SQL}) THEN NULL ELSE patientID END, gender,
+    SELECT CASE WHEN patientID IN ({TOKENS_SQL}) THEN NULL ELSE patientID END, gender,
            split_part(source_file, '/', 1) FROM nested_patients
 )"""
 
