@@ -2,14 +2,16 @@
 
 Each line is reduced to the least hashes of its shingles. Lines that share two of
 them are candidates, the edit similarity of the lines themselves decides, and of
-each connected group of lines one occurrence stays. All of it is built-in Spark
-SQL functions.
+each connected group of lines one occurrence stays. All but the edit distance is
+built-in Spark SQL functions: Spark's own takes many times longer for long lines.
 """
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,43 @@ SHINGLES = (
     ("words", 3, (1, ANY), (12, 27)),
     ("words", 6, (1, ANY), (24, ANY)),
 )
-#: Up to so many line numbers are broadcast (8 bytes each); more are joined by shuffling.
-BROADCAST_ROWS = 2_000_000
 
-#: Most near copies differ in a few letters, which a narrow band finds at once; only the others need a wide one.
-ALIKE = "levenshtein(left, right, least(most, 16)) >= 0 or (most > 16 and levenshtein(left, right, most) >= 0)"
+
+def within(left: str, right: str, most: int) -> bool:
+    """Whether at most ``most`` letters have to be inserted, removed or replaced to turn one text into the other.
+
+    Whole columns of the edit distance table are held as the bits of two numbers, one
+    for steps up and one for steps down, and computed by a few operations on them.
+    """
+    start = len(os.path.commonprefix([left, right]))
+    left, right = left[start:], right[start:]
+    end = len(os.path.commonprefix([left[::-1], right[::-1]]))
+    left, right = left[: len(left) - end], right[: len(right) - end]
+    if len(left) < len(right):
+        left, right = right, left
+    if not right:
+        return len(left) <= most
+    size, distance, rest = len(left), len(left), len(right)
+    whole, last = (1 << size) - 1, 1 << (size - 1)
+    backwards = left[::-1]
+    places = {c: int("".join(["1" if x == c else "0" for x in backwards]), 2) for c in set(right) & set(left)}
+    up, down = whole, 0
+    for c in right:
+        same = places.get(c, 0)
+        level = same | down
+        across = (((same & up) + up) ^ up) | same
+        rise, fall = down | (whole & ~(across | up)), up & across
+        if rise & last:
+            distance += 1
+        elif fall & last:
+            distance -= 1
+        rest -= 1
+        if distance - rest > most:
+            return False
+        rise = (rise << 1) | 1
+        up = ((fall << 1) | ~(level | rise)) & whole
+        down = rise & level & whole
+    return distance <= most
 
 
 def normalised(line: Column) -> Column:
@@ -54,7 +88,7 @@ def _least_hashes(unit: str, width: int, words: Column) -> Column:
     else:
         units = F.size(words)
         hashes = F.transform(F.sequence(F.lit(0), units - width), lambda k: F.xxhash64(*[F.get(words, k + j) for j in range(width)]))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.greatest(F.lit(EDITS * width + 2), F.floor(units / 2).cast("int")))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.greatest(F.lit(EDITS * width + 2), F.floor(units / 8).cast("int")))
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
@@ -85,14 +119,18 @@ def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: floa
     """Those of ``pairs`` (``a``, ``b``: line ids) whose edit distance is small against the longer line."""
     pairs = stored(pairs, "line_pairs")
     ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_ROWS // 2 else ids
     found = stored(_lines(documents, text).join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line_texts")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("line").alias("left")), "a").join(
         found.select(F.col("id").alias("b"), F.col("line").alias("right")), "b"
     )
     most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
     near = F.abs(F.length("left") - F.length("right")) <= most
-    return both.withColumn("most", most).where(near).where(ALIKE).select("a", "b")
+
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series, most: pd.Series) -> pd.Series:
+        return pd.Series([within(*row) for row in zip(left, right, most, strict=True)], dtype=bool)
+
+    return both.withColumn("most", most).where(near).where(alike("left", "right", "most")).select("a", "b")
 
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text", id: str = "doc_id") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from carelake.llm.lines import dedup_lines
+from carelake.llm.lines import dedup_lines, within
 
 
 def distance(a, b):
@@ -72,3 +72,12 @@ def test_finds_every_line_with_few_edits(spark):
     found = dedup_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(3)).where("n_removed = 1")
     expected = plain({k: docs[k] for k in range(8)}) | {k: "" if k % 2 else docs[k] for k in range(8, len(docs))}
     assert sorted(r.doc_id for r in found.collect()) == [k for k in docs if not expected[k]]
+
+
+def test_edit_distance_bound():
+    rng = random.Random(5)
+    for _ in range(3000):
+        a = "".join(rng.choices("abé", k=rng.randint(0, 30)))
+        b = "".join(rng.choices("abé", k=rng.randint(0, 30))) if rng.random() < 0.5 else a[: rng.randint(0, 30)] + rng.choice(["", "b", "éa"]) + a[rng.randint(0, 30) :]
+        exact = distance(a, b)
+        assert [within(a, b, most) for most in (exact - 1, exact, exact + 1)] == [False, True, True], (a, b)
