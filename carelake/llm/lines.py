@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ SHINGLES = (
     ("letters", 5, (20, 39), (1, ANY)),
     ("letters", 9, (36, ANY), (1, 15)),
     ("words", 3, (1, ANY), (12, 27)),
-    ("words", 6, (1, ANY), (24, ANY)),
+    ("words", 4, (1, ANY), (24, ANY)),
 )
 
 
@@ -126,9 +126,10 @@ def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: floa
     most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
     near = F.abs(F.length("left") - F.length("right")) <= most
 
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series, most: pd.Series) -> pd.Series:
-        return pd.Series([within(*row) for row in zip(left, right, most, strict=True)], dtype=bool)
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array, most: pa.Array) -> pa.Array:
+        # Row by row, as a batch may hold many long lines.
+        return pa.array([within(a.as_py(), b.as_py(), n.as_py()) for a, b, n in zip(left, right, most, strict=True)], pa.bool_())
 
     return both.withColumn("most", most).where(near).where(alike("left", "right", "most")).select("a", "b")
 
