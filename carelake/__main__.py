@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from carelake.plans import cohorts, diagnoses, files, genomics, labs, lake, patients, quality, streams
+from carelake.plans import cohorts, dates, diagnoses, files, genomics, histories, labs, lake, landing, patients, quality, streams
 
-JOB_MODULES = (patients, labs, diagnoses, genomics, cohorts, quality, files, streams)
+JOB_MODULES = (patients, histories, labs, diagnoses, genomics, cohorts, quality, dates, files, landing, streams)
 
 
 def jobs() -> dict:
