@@ -1,16 +1,20 @@
 """Drop lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Each line is reduced to the least hashes of its shingles. Lines that share two of
-them are candidates, the edit similarity of the lines themselves decides, and of
-each connected group of lines one occurrence stays. All but the edit distance is
-built-in Spark SQL functions: Spark's own takes many times longer for long lines.
+Lines are first compared by their longest words, which few unrelated lines share; lines
+of few words by shingles of letters. The edit similarity of the lines themselves
+decides, and of each connected group of lines one occurrence stays. Texts are only
+shuffled for lines that have a possible partner. All but the edit distance is built-in
+Spark SQL functions: Spark's own takes many times longer for long lines.
 """
 
 from __future__ import annotations
 
 import os
+from difflib import SequenceMatcher
 from functools import reduce
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,17 +23,27 @@ from carelake.llm.components import connect, put_aside, put_back, stored
 
 #: Similar lines with up to so many edited words (or letters, in lines of few words) always become candidates.
 EDITS = 3
+#: Lines with up to so many edited words still share two of so many longest words.
+LONGEST = EDITS + 2
+#: Lines that differ in more than a few words, and in more than this share of them, aren't compared letter by letter.
+OTHER_WORDS = 2 / 3
 ANY = (1 << 31) - 1
-#: Shingles of so many characters or words, and the lengths in characters and in words of the lines that have them. An edit changes as many shingles as one is
+#: Lines of few words have shingles of so many letters, by their length. An edit changes as many shingles as one is
 #: long, so short lines need short ones. Each kind reaches past the length from which the next one is certain to work.
-SHINGLES = (
-    ("letters", 2, (5, 12), (1, ANY)),
-    ("letters", 3, (10, 23), (1, ANY)),
-    ("letters", 5, (20, 39), (1, ANY)),
-    ("letters", 9, (36, ANY), (1, 15)),
-    ("words", 3, (1, ANY), (12, 27)),
-    ("words", 4, (1, ANY), (24, ANY)),
-)
+SHINGLES = ((2, 5, 12), (3, 10, 23), (5, 20, 39), (9, 36, ANY))
+
+
+def _replacing_words(left: str, right: str) -> int:
+    """Letters to edit if words that both texts have in order stay and all others are replaced: never fewer than the edit distance."""
+    a, b = left.split(" "), right.split(" ")
+    changes = SequenceMatcher(None, a, b).get_opcodes()
+    return sum(max(sum(map(len, a[i:j])) + j - i, sum(map(len, b[k:m])) + m - k) for tag, i, j, k, m in changes if tag != "equal")
+
+
+def _least_end(up: int, down: int, size: int, done: int, rest: int) -> int:
+    """The least distance that a column of the edit distance table can still end with, ``rest`` columns later."""
+    steps = [np.unpackbits(np.frombuffer(x.to_bytes((size + 7) // 8, "little"), np.uint8), bitorder="little")[:size].astype(np.int64) for x in (up, down)]
+    return min(done + abs(size - rest), int((done + np.cumsum(steps[0] - steps[1]) + np.abs(np.arange(size - 1, -1, -1) - rest)).min()))
 
 
 def within(left: str, right: str, most: int) -> bool:
@@ -47,6 +61,11 @@ def within(left: str, right: str, most: int) -> bool:
     if not right:
         return len(left) <= most
     size, distance, rest = len(left), len(left), len(right)
+    if size - rest > most:
+        return False
+    if size > 1000 and _replacing_words(left, right) <= most:
+        return True
+    pause = max(rest // 8, 32)
     whole, last = (1 << size) - 1, 1 << (size - 1)
     backwards = left[::-1]
     places = {c: int("".join(["1" if x == c else "0" for x in backwards]), 2) for c in set(right) & set(left)}
@@ -66,6 +85,8 @@ def within(left: str, right: str, most: int) -> bool:
         rise = (rise << 1) | 1
         up = ((fall << 1) | ~(level | rise)) & whole
         down = rise & level & whole
+        if rest and rest % pause == 0 and _least_end(up, down, size, len(right) - rest, rest) > most:
+            return False
     return distance <= most
 
 
@@ -75,38 +96,44 @@ def normalised(line: Column) -> Column:
     return F.trim(F.lower(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
-def _least_hashes(unit: str, width: int, words: Column) -> Column:
-    """The least hashes of a line's different shingles.
+def _word_marks(line: Column) -> Column:
+    """A number for each different word, longer words first."""
+    words = F.transform(F.split(line, " "), lambda word: F.shiftrightunsigned(F.xxhash64(word), 8) - F.shiftleft(F.octet_length(word).cast("long"), 56))
+    return F.sort_array(F.array_distinct(words))
+
+
+def _least_hashes(width: int) -> Column:
+    """The least hashes of a line's different shingles of ``width`` letters.
 
     Two lines with up to ``d`` shingles of their own each share all but ``d`` of
     their least hashes, so two more than ``EDITS`` can change are enough. Long lines
     have more, as they may differ in more places.
     """
-    if unit == "letters":
-        hashes = F.transform(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1)), lambda part: F.xxhash64(part))
-        units = F.col("size")
-    else:
-        units = F.size(words)
-        hashes = F.transform(F.sequence(F.lit(0), units - width), lambda k: F.xxhash64(*[F.get(words, k + j) for j in range(width)]))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.greatest(F.lit(EDITS * width + 2), F.floor(units / 8).cast("int")))
+    hashes = F.transform(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{width}}}))"), F.lit(1)), lambda part: F.xxhash64(part))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.greatest(F.lit(EDITS * width + 2), F.floor(F.col("size") / 8).cast("int")))
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
-    """``id`` and ``size`` of each line once for each ``key`` that near copies share; ``single`` if it has only one."""
-    none = F.array().cast("array<bigint>")
+    """``id`` and ``size`` of each different line once for each ``key`` that near copies share.
 
-    def keys(words: Column) -> Column:
-        kinds = [F.when(F.col("size").between(*size) & F.size(words).between(*count), _least_hashes(unit, width, words)).otherwise(none) for unit, width, size, count in SHINGLES]
-        return F.array_distinct(F.concat(*kinds))
-
-    # As arguments of functions, the words and the keys are computed once for each line, not at each use.
-    found = F.transform(F.transform(F.array(F.split("line", " ")), keys), lambda own: F.transform(own, lambda key: F.struct((F.size(own) == 1).alias("single"), key.alias("key"))))
-    return lines.select("id", "size", F.inline(found[0]))
+    ``enough`` says that sharing this one key makes lines candidates; of others they share two.
+    """
+    none = F.array().cast("array<bigint>")
+    marked = lines.select("id", "size", "line", _word_marks(F.col("line")).alias("marks"))
+    few = F.size("marks") < LONGEST + EDITS
+    letters = [F.when(few & F.col("size").between(low, high), _least_hashes(width)).otherwise(none) for width, low, high in SHINGLES]
+    # Repeated lines go before their keys are multiplied, and no text is shuffled.
+    marked = marked.select("id", "size", F.slice("marks", 1, LONGEST).alias("longest"), F.array_distinct(F.concat(*letters)).alias("letters"))
+    marked = marked.groupBy("id", "size").agg(F.first("longest").alias("longest"), F.first("letters").alias("letters"))
+    pairs = F.array(*[F.xxhash64(F.get("longest", F.lit(i)), F.get("longest", F.lit(j))) for i, j in combinations(range(LONGEST), 2)])
+    by_words = F.transform(F.when(F.size("longest") == LONGEST, pairs).otherwise(none), lambda key: F.struct(F.lit(True).alias("enough"), key.alias("key")))
+    by_letters = F.transform("letters", lambda key: F.struct((F.size("letters") == 1).alias("enough"), key.alias("key")))
+    return marked.select("id", "size", F.inline(F.concat(by_words, by_letters)))
 
 
 def _sharing(pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that share two keys, or one if either line has no other; ``pairs`` has a row for each shared key."""
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("single").alias("single")).where("n > 1 or single").select("a", "b")
+    """The pairs ``a``, ``b`` that share two keys, or one that is enough; ``pairs`` has a row for each shared key."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("enough").alias("enough")).where("n > 1 or enough").select("a", "b")
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
@@ -115,23 +142,55 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
     return lines.select("doc", "at", normalised(F.col("raw")).alias("line")).where("line != ''").withColumns({"id": F.xxhash64("line"), "size": F.length("line")})
 
 
+def _from_difference(pairs: DataFrame) -> DataFrame:
+    """The different arrays ``left`` and ``right`` of each pair without their common start."""
+    start = F.array_position(F.zip_with("left", "right", lambda a, b: ~a.eqNullSafe(b)), True).cast("int")
+    pairs = pairs.withColumn("start", start)
+    return pairs.withColumns({side: F.slice(side, F.col("start"), F.size(side)) for side in ("left", "right")}).drop("start")
+
+
+def alike(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose texts ``left`` and ``right``, which differ, have an edit distance small against the longer one.
+
+    Equal words at both ends don't count, so they are cut off first. Replacing whole
+    words in place is one way to edit a text: where that is few enough letters, the
+    least distance isn't computed.
+    """
+    most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
+    pairs = pairs.withColumn("most", most).where(F.abs(F.length("left") - F.length("right")) <= F.col("most"))
+    pairs = pairs.withColumns({"left": F.split("left", " "), "right": F.split("right", " ")})
+    # Lines that merely share a passage.
+    words = F.least(F.size(F.array_distinct("left")), F.size(F.array_distinct("right")))
+    other = words - F.size(F.array_intersect("left", "right"))
+    pairs = _from_difference(pairs.where((other < LONGEST + EDITS) | (other <= words * OTHER_WORDS)))
+    pairs = _from_difference(pairs.withColumns({"left": F.reverse("left"), "right": F.reverse("right")}))
+
+    def letters(a: Column, b: Column) -> Column:
+        """Edits that make one word of another; a word without a partner takes its space with it."""
+        return F.when(a.eqNullSafe(b), 0).when(a.isNull() | b.isNull(), F.length(F.coalesce(a, b)) + 1).otherwise(F.greatest(F.length(a), F.length(b)))
+
+    def rest(side: str) -> Column:
+        return F.array_join(F.transform(F.reverse(side), lambda word: F.concat(word, F.lit(" "))), "")
+
+    @F.arrow_udf("boolean")
+    def near(left: pa.Array, right: pa.Array, most: pa.Array) -> pa.Array:
+        # Row by row, as a batch may hold many long lines.
+        return pa.array([a.as_py() is None or within(a.as_py(), b.as_py(), n.as_py()) for a, b, n in zip(left, right, most, strict=True)], pa.bool_())
+
+    replaced = F.aggregate(F.zip_with("left", "right", letters), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.withColumn("open", replaced > F.col("most"))
+    return pairs.where(near(F.when(F.col("open"), rest("left")), F.when(F.col("open"), rest("right")), "most"))
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, text: str, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``: line ids) whose edit distance is small against the longer line."""
+    """Those of ``pairs`` (``a``, ``b``: line ids) that are alike."""
     pairs = stored(pairs, "line_pairs")
     ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
     found = stored(_lines(documents, text).join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line_texts")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("line").alias("left")), "a").join(
         found.select(F.col("id").alias("b"), F.col("line").alias("right")), "b"
     )
-    most = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - similarity) + 1e-9).cast("int")
-    near = F.abs(F.length("left") - F.length("right")) <= most
-
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array, most: pa.Array) -> pa.Array:
-        # Row by row, as a batch may hold many long lines.
-        return pa.array([within(a.as_py(), b.as_py(), n.as_py()) for a, b, n in zip(left, right, most, strict=True)], pa.bool_())
-
-    return both.withColumn("most", most).where(near).where(alike("left", "right", "most")).select("a", "b")
+    return alike(both, similarity).select("a", "b")
 
 
 def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -151,27 +210,27 @@ def dedup_lines(documents: DataFrame, similarity: float = 0.8, text: str = "text
     source = documents.withColumn("doc", F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("text")))
     lines = _lines(source, text)
 
-    alike = with_keys(lines.groupBy("id", "size").agg(F.first("line").alias("line")))
+    keyed = with_keys(lines)
     shared = Window.partitionBy("key")
-    alike = alike.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "size", "single")).over(shared)}).where("n > 1")
-    alike = stored(alike.drop("n"), "line_candidates")
+    keyed = keyed.withColumns({"n": F.count("*").over(shared), "least": F.min(F.struct("id", "size", "enough")).over(shared)}).where("n > 1")
+    keyed = stored(keyed.drop("n"), "line_candidates")
 
     def close(size: str) -> Column:
         """Of lengths that the similarity allows."""
         return F.least("size", size) >= F.greatest("size", size) * similarity - 1
 
     # First each line with the least one that shares a key: no more pairs than keys, however large the group.
-    first = alike.where((F.col("id") != F.col("least.id")) & close("least.size"))
-    first = _sharing(first.select(F.col("id").alias("a"), F.col("least.id").alias("b"), (F.col("single") | F.col("least.single")).alias("single")))
+    first = keyed.where((F.col("id") != F.col("least.id")) & close("least.size"))
+    first = _sharing(first.select(F.col("id").alias("a"), F.col("least.id").alias("b"), (F.col("enough") | F.col("least.enough")).alias("enough")))
     links = stored(_similar(first, source, text, similarity), "line_links")
     groups = connect(links, "line_groups")
     # Then all pairs of lines that this left in different groups.
-    grouped = alike.join(groups, alike.id == groups.node, "left").select("key", "id", "size", "single", F.coalesce("component", "id").alias("group"))
+    grouped = keyed.join(groups, keyed.id == groups.node, "left").select("key", "id", "size", "enough", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     grouped = stored(grouped.join(mixed, "key"), "line_rest")
-    other = grouped.select("key", F.col("id").alias("b"), F.col("size").alias("length"), F.col("single").alias("alone"), F.col("group").alias("beside"))
+    other = grouped.select("key", F.col("id").alias("b"), F.col("size").alias("length"), F.col("enough").alias("alone"), F.col("group").alias("beside"))
     rest = grouped.join(other, "key").where((F.col("id") < F.col("b")) & (F.col("group") != F.col("beside")) & close("length"))
-    more = _similar(_sharing(rest.select(F.col("id").alias("a"), "b", (F.col("single") | F.col("alone")).alias("single"))), source, text, similarity)
+    more = _similar(_sharing(rest.select(F.col("id").alias("a"), "b", (F.col("enough") | F.col("alone")).alias("enough"))), source, text, similarity)
     groups = connect(links.unionAll(more), "line_groups")
 
     members = lines.join(groups, lines.id == groups.node, "left").select("doc", "at", F.coalesce("component", "id").alias("group"))

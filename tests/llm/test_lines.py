@@ -81,3 +81,29 @@ def test_edit_distance_bound():
         b = "".join(rng.choices("abé", k=rng.randint(0, 30))) if rng.random() < 0.5 else a[: rng.randint(0, 30)] + rng.choice(["", "b", "éa"]) + a[rng.randint(0, 30) :]
         exact = distance(a, b)
         assert [within(a, b, most) for most in (exact - 1, exact, exact + 1)] == [False, True, True], (a, b)
+
+
+def test_edit_distance_bound_of_long_lines():
+    rng = random.Random(6)
+    for n in [*range(60, 260, 4), 1100, 1300]:
+        a = "".join(rng.choices("abcdé ", k=n))
+        b = list(a)
+        for _ in range(rng.randint(0, n // 2)):
+            b[rng.randrange(n)] = rng.choice(["", "x", "ab", " "])
+        b = "".join(b)
+        exact = distance(a, b)
+        assert [within(a, b, most) for most in (exact - 1, exact, exact + 1)] == [False, True, True], (a, b)
+
+
+def test_finds_long_lines_with_a_tenth_of_their_words_replaced(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 10))) for _ in range(2000)]
+    lines = []
+    for _ in range(100):
+        line = rng.sample(words, rng.randint(40, 80))
+        changed = list(line)
+        for at in rng.sample(range(len(line)), len(line) // 10):
+            changed[at] = rng.choice(words)
+        lines += [" ".join(line), " ".join(changed)]
+    found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)).where("n_removed = 1")
+    assert {r.doc_id for r in found.collect()} == set(range(1, 200, 2))
