@@ -12,15 +12,13 @@ EPOCH_COL = "epoch"
 def table_stream(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the parquet files of table ``name`` in ``source_dir`` (``<name>.parquet``).
+    """Stream the parquet files of table ``name`` in ``source_dir``: ``<name>.parquet``, a file or a folder of files.
 
-    New files that land in the folder as ``<name>-<number>.parquet`` are picked
+    New ones that land beside it as ``<name>-<number>.parquet`` are picked
     up as new micro-batches; ``_`` or ``.`` may stand for the hyphen.
     """
-    path = source_dir.rstrip("/")
-    pattern = f"{name}{{,[-_.][0-9]*}}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{source_dir.rstrip('/')}/{name}{{,[-_.][0-9]*}}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -8,24 +8,29 @@ output must equal the batch job's result.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import tempfile
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import genomics as gx
 from carelake.operators import labs as lb
 from carelake.operators import patients as pt
+from carelake.plans import streams
 from carelake.sources.landing import parse_patient_csv
+from carelake.sources.tables import PATIENT_COLUMNS
 from carelake.streaming import cohorts as sc
 from carelake.streaming import genomics as sg
 from carelake.streaming import labs as sl
 from carelake.streaming import landing as sn
 from carelake.streaming import patients as sp
 from carelake.streaming.common import EPOCH_COL, read_epochs, table_stream
-from tests.helpers import LAB_SCHEMA, VARIANT_SCHEMA, hba1c_range
+from tests.helpers import LAB_SCHEMA, VARIANT_SCHEMA, hba1c_range, no_nested, site_rows
 
 
 def split_table(src_dir, name, order_by, out_dir, parts=3):
@@ -196,6 +201,44 @@ def test_streams_leave_neighbouring_tables_alone(spark, scratch_dir):
     assert sorted(r.k for r in spark.table("own_files").collect()) == [0, 1]
 
 
+FOLDER_JOBS = [
+    "incremental_landing_ingest",
+]
+
+
+@pytest.fixture(scope="module")
+def both_layouts(spark):
+    """The same made-up tables twice: each table as one file, and as a folder of several."""
+    root = tempfile.mkdtemp(prefix="run-test-")
+    at = dt.datetime(2024, 1, 2, 3, 4, 5)
+    header = ",".join(PATIENT_COLUMNS)
+    labs = [(k, f"P{k % 3}", "hba1c", 6.0 + 4 * k, "%", "2024-01-01 08:00:00", "alpha", at, None) for k in range(4)]
+    variants = [(f"P{k}", "BRCA1", "Pathogenic", 0.9, 150, "17", k, "A", "G", f"S{k}", at) for k in range(4)]
+    lines = [(k, "site_alpha/a.csv", {"patient_id": f"P{k % 3}", "sex": "F"}) for k in range(4)]
+    files = [(k, f"raw/{k}.csv", "site_patients_csv", bytearray(f"{header}\nP{k}\n".encode()), at) for k in range(4)]
+    tables = {
+        "lab_results": spark.createDataFrame(labs, LAB_SCHEMA),
+        "lab_ranges": hba1c_range(spark),
+        "genomic_variants": spark.createDataFrame(variants, VARIANT_SCHEMA),
+        "site_patients": site_rows(spark, lines),
+        "nested_patients": no_nested(spark),
+        "landing_files": spark.createDataFrame(files, "file_id bigint, path string, kind string, content binary, modified_at timestamp"),
+    }
+    os.makedirs(f"{root}/files")
+    for name, table in tables.items():
+        table.repartition(2).write.parquet(f"{root}/folders/{name}.parquet")
+        table.coalesce(1).write.parquet(f"{root}/staged/{name}")
+        os.link(glob.glob(f"{root}/staged/{name}/part-*")[0], f"{root}/files/{name}.parquet")
+    return f"{root}/files", f"{root}/folders"
+
+
+@pytest.mark.parametrize("job", FOLDER_JOBS)
+def test_streams_read_tables_that_are_folders(spark, both_layouts, job):
+    one_file, folder = (getattr(streams, job)(spark, source) for source in both_layouts)
+    rows = rows_set(folder, one_file.columns)
+    assert rows and rows == rows_set(one_file, one_file.columns)
+
+
 def test_alerts_and_cohort_remember_what_they_emitted(spark, scratch_dir):
     """Resumed into an empty folder, the streams still don't repeat anything. Results and variants are made up."""
     src = os.path.join(scratch_dir, "src")
