@@ -204,6 +204,7 @@ def test_streams_leave_neighbouring_tables_alone(spark, scratch_dir):
 FOLDER_JOBS = [
     "incremental_landing_ingest",
     "stream_critical_alerts",
+    "stream_high_risk_patients",
 ]
 
 
