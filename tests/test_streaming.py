@@ -205,6 +205,7 @@ FOLDER_JOBS = [
     "incremental_landing_ingest",
     "stream_critical_alerts",
     "stream_high_risk_patients",
+    "stream_daily_lab_volume",
 ]
 
 
