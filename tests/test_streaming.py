@@ -206,6 +206,7 @@ FOLDER_JOBS = [
     "stream_critical_alerts",
     "stream_high_risk_patients",
     "stream_daily_lab_volume",
+    "stream_lab_flags",
 ]
 
 
