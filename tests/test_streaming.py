@@ -207,6 +207,7 @@ FOLDER_JOBS = [
     "stream_high_risk_patients",
     "stream_daily_lab_volume",
     "stream_lab_flags",
+    "stream_latest_lab_results",
 ]
 
 
