@@ -208,6 +208,7 @@ FOLDER_JOBS = [
     "stream_daily_lab_volume",
     "stream_lab_flags",
     "stream_latest_lab_results",
+    "stream_site_quality_counters",
 ]
 
 
