@@ -209,6 +209,7 @@ FOLDER_JOBS = [
     "stream_lab_flags",
     "stream_latest_lab_results",
     "stream_site_quality_counters",
+    "stream_variant_filter",
 ]
 
 
