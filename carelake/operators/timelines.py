@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carelake.functions.clinical import nan_to_null
 from carelake.functions.dates import parse_event_time, parse_timestamp
 from carelake.functions.text import strip_ws
+from carelake.operators.graph import stored
 from carelake.operators.patients import FILL_VALUE
 
 
@@ -100,7 +101,8 @@ def number_events(events: DataFrame) -> DataFrame:
 def patient_timeline(refined: DataFrame, diagnoses: DataFrame, medications: DataFrame, labs: DataFrame, variants: DataFrame) -> DataFrame:
     """Every dated event of the patients in ``refined``, in order. Ids match as exact text."""
     known = refined.where(F.col("patient_id") != FILL_VALUE).select("patient_id").distinct()
-    return number_events(patient_events(refined, diagnoses, medications, labs, variants).join(known, "patient_id", "left_semi"))
+    events = patient_events(refined, diagnoses, medications, labs, variants).join(known, "patient_id", "left_semi")
+    return number_events(stored(events, "timeline_events"))
 
 
 def inpatient_episodes(refined: DataFrame, diagnoses: DataFrame, medications: DataFrame, flagged_labs: DataFrame) -> DataFrame:

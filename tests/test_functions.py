@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from carelake.functions import (
     parse_date,
     strip_ws,
 )
+from carelake.functions.dates import parse_event_time
 
 
 def one_col(spark, values, dtype="string"):
@@ -97,3 +99,23 @@ def test_age_bands_are_right_closed(spark):
 def test_dates_reject_trailing_line_breaks(spark):
     out = one_col(spark, ["2024-01-01\n", "2024-01-01"]).select(parse_date(F.col("v")).alias("o"))
     assert [r.o for r in out.collect()] == [None, dt.date(2024, 1, 1)]
+
+
+def test_event_times(spark):
+    vals = ["2024-02-29", "2024-02-29 10:11", "2024-02-29T10:11:12", "2023-02-29", "0000-01-01", "2024-02-29 10:11:60", "2024-02-29 10", "", None]
+    out = [r.o for r in one_col(spark, vals).select(parse_event_time(F.col("v")).alias("o")).collect()]
+    assert out == [dt.datetime(2024, 2, 29), dt.datetime(2024, 2, 29, 10, 11), dt.datetime(2024, 2, 29, 10, 11, 12), *[None] * 6]
+
+
+def test_event_times_without_a_time_of_day_are_as_fast(spark):
+    def seconds(ending):
+        text = F.concat(F.lit("2024-01-"), F.lpad((F.col("id") % 28 + 1).cast("string"), 2, "0"), F.lit(ending))
+        times = spark.range(0, 100_000, 1, 1).select(parse_event_time(text).alias("t")).agg(F.max("t"))
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert times.first()[0].day == 28
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds("") < 4 * seconds(" 10:11:12")
