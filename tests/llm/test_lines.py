@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import random
 
-from carelake.llm.lines import dedup_lines, within
+from pyspark.sql import functions as F
+
+from carelake.llm.lines import _word_edits, alike, dedup_lines, within
 
 
 def distance(a, b):
@@ -107,3 +109,24 @@ def test_finds_long_lines_with_a_tenth_of_their_words_replaced(spark):
         lines += [" ".join(line), " ".join(changed)]
     found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)).where("n_removed = 1")
     assert {r.doc_id for r in found.collect()} == set(range(1, 200, 2))
+
+
+def test_comparison_of_pairs_is_exact_and_settles_moved_words_by_words(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choices("abcdeé", k=rng.randint(1, 8))) for _ in range(60)]
+    pairs = []
+    for n in [*range(1, 60), 90, 120]:
+        left = rng.choices(words, k=n)
+        right = list(left)
+        for _ in range(rng.randint(1, 1 + n // 5)):
+            at = rng.randrange(len(right) + 1)
+            right[at : at + rng.randint(0, 2)] = rng.choices(words, k=rng.randint(0, 2))
+        if right and left != right:
+            pairs.append((len(pairs), " ".join(left), " ".join(right)))
+    pairs.append((-1, " ".join(words[:40]), " ".join([*words[:5], "new", *words[5:30], *words[31:40]])))
+    table = spark.createDataFrame(pairs, "a int, left string, right string")
+    bounds = {r.a: r.n for r in table.select("a", _word_edits(F.split("left", " "), F.split("right", " ")).alias("n")).collect()}
+    exact = {k: distance(a, b) for k, a, b in pairs}
+    assert all(bounds[k] >= exact[k] for k in exact)
+    assert bounds[-1] <= 4 + len(words[30]) + 1
+    assert {r.a for r in alike(table, 0.8).collect()} == {k for k, a, b in pairs if exact[k] <= max(len(a), len(b)) * 0.2}
