@@ -7,8 +7,9 @@ import random
 
 import pytest
 import sentencepiece as library
+from pyspark.sql import functions as F
 
-from carelake.llm.sentencepiece import Pieces, decode, encode, encode_words, parts_between
+from carelake.llm.sentencepiece import RESULT_BYTES, Pieces, decode, encode, encode_words, parts_between
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,12 @@ def test_both_ways_to_merge_one_word_agree(model_file):
         for letters in ("▁", "abcdeinot", "é梦a"):
             word = "".join(rng.choices(letters, k=n))
             assert pieces._short_parts(word) == pieces._long_parts(word)
+
+
+def test_texts_keep_their_ids_when_a_batch_leaves_in_parts(spark, model_file):
+    long = "word " * (RESULT_BYTES // 8)  # two of them are more than leaves at once
+    rows = [(0, "a b"), (1, long), (2, None), (3, long), (4, ""), (5, "the end")]
+    found = decode(encode(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), model_file, frequent=10), model_file)
+    same = found.select("doc_id", F.col("text").eqNullSafe(F.col("decoded")).alias("same"), F.size("tokens").alias("n")).collect()
+    assert [r.doc_id for r in same] == [0, 1, 2, 3, 4, 5] and all(r.same for r in same)
+    assert same[1].n == same[3].n > RESULT_BYTES // 8 // 5
