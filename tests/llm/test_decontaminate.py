@@ -54,6 +54,15 @@ def test_removed_spans_leave_the_rest(spark):
     assert dict(found.collect()) == {1: "Keep é this. ! And that.", 2: None, 3: ""}
 
 
+def test_search_and_removal_hold_texts_in_one_python_worker(spark, capsys):
+    docs = spark.createDataFrame([(1, "A b, c")], "doc_id long, text string")
+    found = find_benchmark(docs, spark.createDataFrame([(1, "a b c")], "item_id long, text string"))
+    cut = found.select("doc_id", without_spans("text", "found.spans").alias("text"))
+    # Each such step keeps a batch of texts in a worker of its own, beside those of the other steps.
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_benchmark_and_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
