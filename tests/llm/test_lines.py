@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from carelake.llm.lines import _word_edits, alike, dedup_lines, within
+from carelake.llm import lines as module
+from carelake.llm.lines import _letter_edits, _word_edits, alike, dedup_lines, within
 
 
 def distance(a, b):
@@ -130,3 +131,34 @@ def test_comparison_of_pairs_is_exact_and_settles_moved_words_by_words(spark):
     assert all(bounds[k] >= exact[k] for k in exact)
     assert bounds[-1] <= 4 + len(words[30]) + 1
     assert {r.a for r in alike(table, 0.8).collect()} == {k for k, a, b in pairs if exact[k] <= max(len(a), len(b)) * 0.2}
+
+
+def test_lines_that_share_a_phrase_elsewhere_are_not_compared(spark, monkeypatch):
+    rng = random.Random(12)
+    phrase = "extraordinarily comprehensive internationalisation responsibilities notwithstanding"
+    lines = []
+    for k in range(30):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60)]
+        words.insert(k * 2, phrase)
+        lines.append(" ".join(words))
+    lines.append(lines[7].replace(" ", " a ", 3))
+    pairs, keep = [], module.stored
+
+    def stored(table, name):
+        out = keep(table, name)
+        if name == "line_pairs":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(module, "stored", stored)
+    found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert [r.doc_id for r in found.where("n_removed = 1").collect()] == [30]
+    assert sum(pairs) < 31 * 30 / 2 * 0.6
+
+
+def test_counts_of_letters_never_exceed_the_edit_distance(spark):
+    rng = random.Random(13)
+    texts = ["".join(rng.choices("etaé zn", k=rng.randint(0, 25))) for _ in range(200)]
+    table = spark.createDataFrame(list(zip(texts[::2], texts[1::2], strict=True)), "a string, b string")
+    rows = table.select("a", "b", _letter_edits(F.col("a"), F.col("b")).alias("n")).collect()
+    assert all(r.n <= distance(r.a, r.b) for r in rows) and max(r.n for r in rows) > 5
