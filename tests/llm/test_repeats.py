@@ -65,6 +65,15 @@ def test_words(spark, seed, window):
         assert tuple(r.cut) == (len(w), sum(gone), " ".join(x for x, g in zip(w, gone, strict=True) if not g).encode()), r.doc_id
 
 
+def test_passages_of_many_words_go_from_400_bytes_on(spark):
+    rng = random.Random(7)
+    short, long = (" ".join("".join(rng.choices("abcdefgh", k=n)) for _ in range(55)) for n in (5, 8))
+    assert len(short) < 400 < len(long)
+    docs = [(0, f"One {short} 1"), (1, f"Two {short} 2"), (2, f"Three {long} 3"), (3, f"Four {long} 4")]
+    found = {r.doc_id: r.cut.n_removed for r in cut_repeated_bytes(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {0: 0, 1: 0, 2: len(long) + 2, 3: len(long) + 2}  # with the spaces around it
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert cut_repeated_bytes(none).count() == cut_repeated_words(none).count() == 0
